@@ -1,11 +1,39 @@
-"""Building the models from the input tables, lazily or as stored tables."""
+"""Building the models from the input tables, lazily or as stored tables.
+
+``build_warehouse`` materialises the models in dependency order and checks each
+one before anything is built on it: the fact table is written only when the
+staging and dimension checks all pass, so a bad upstream never replaces a good
+fact table.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+
+from fareway.operators.quality import (
+    DIMENSION_CHECKS,
+    FACT_CHECKS,
+    STAGING_CHECKS,
+    model_check_counts,
+)
+from fareway.plans.models import dim_areas, fact_trips, stage_trips, with_fact_partition
+from fareway.session import configure
+from fareway.sources.schemas import DIMENSION_COLUMNS, FACT_COLUMNS, FACT_PARTITION_COLUMN, STAGING_COLUMNS
+from fareway.sources.tables import (
+    read_community_areas,
+    read_company_spellings,
+    read_raw_trips,
+    register_table,
+    write_table,
+)
+
 
-from fareway.plans.models import dim_areas, fact_trips, stage_trips
-from fareway.sources.tables import read_community_areas, read_company_spellings, read_raw_trips
+class CheckFailed(RuntimeError):
+    """A model failed a blocking data check."""
 
 
 def staged_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -21,3 +49,118 @@ def dimension_from_tables(spark: SparkSession, root: str) -> DataFrame:
 def fact_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """The trip fact as one lazy plan over the tables in ``root`` (no shuffle)."""
     return fact_trips(staged_from_tables(spark, root), dimension_from_tables(spark, root))
+
+
+# ------------------------------------------------------------------ lookups
+
+
+def validate_company_mapping(mapping: DataFrame) -> DataFrame:
+    """Violations of the company lookup: NULL fields or repeated raw spellings.
+    Returns one row per problem: ``company_name_old, problem``."""
+    nulls = mapping.where(F.col("company_name_old").isNull() | F.col("company_name_new").isNull()).select(
+        "company_name_old", F.lit("null field").alias("problem")
+    )
+    dups = (
+        mapping.where(F.col("company_name_old").isNotNull())
+        .groupBy("company_name_old")
+        .count()
+        .where(F.col("count") > 1)
+        .select("company_name_old", F.lit("repeated spelling").alias("problem"))
+    )
+    return nulls.unionByName(dups)
+
+
+def load_company_mapping(mapping: DataFrame, path: str, name: str = "company_mapping") -> DataFrame:
+    """Validate the spelling lookup (unique, non-NULL raw spelling; non-NULL canonical
+    name) and store it as a lookup table. Nothing is written when validation fails."""
+    problems = validate_company_mapping(mapping).limit(20).collect()
+    if problems:
+        raise CheckFailed(f"company lookup is invalid: {[tuple(r) for r in problems]}")
+    write_table(mapping.select("company_name_old", "company_name_new").coalesce(1), path, name)
+    return mapping.sparkSession.table(name)
+
+
+# ------------------------------------------------------------------ stored models
+
+
+def write_dimension(dim: DataFrame, path: str, name: str = "dim_community_areas") -> DataFrame:
+    """Rebuild the area dimension table in full (a few dozen rows: one file)."""
+    write_table(dim.select(*DIMENSION_COLUMNS).coalesce(1), path, name)
+    return dim.sparkSession.table(name)
+
+
+def write_fact(fact: DataFrame, path: str, name: str = "fact_trips") -> DataFrame:
+    """Rebuild the fact table in full, partitioned by the first day of the pickup
+    month. ``rebalance`` lets adaptive execution split a heavy month over several
+    tasks and files instead of sending it to one writer."""
+    out = with_fact_partition(fact.select(*FACT_COLUMNS)).hint("rebalance", FACT_PARTITION_COLUMN)
+    out = out.sortWithinPartitions(FACT_PARTITION_COLUMN, "pickup_datetime")
+    write_table(out, path, name, partition_by=[FACT_PARTITION_COLUMN])
+    return fact.sparkSession.table(name)
+
+
+def read_fact(spark: SparkSession, path: str, keep_partition: bool = True) -> DataFrame:
+    """Read a stored fact table; the month partition column lets year filters prune."""
+    df = spark.read.parquet(path)
+    return df if keep_partition else df.select(*FACT_COLUMNS)
+
+
+# ------------------------------------------------------------------ the full build
+
+WAREHOUSE_SCHEMA = StructType(
+    [
+        StructField("model", StringType(), False),
+        StructField("written", BooleanType(), False),
+        StructField("failed_checks", LongType(), True),
+    ]
+)
+
+
+@dataclass
+class WarehouseBuild:
+    summary: DataFrame  # model, written, failed_checks
+    checks: DataFrame  # the check report of every model that was checked
+    root: str
+
+
+def build_warehouse(spark: SparkSession, raw: DataFrame, mapping: DataFrame, areas: DataFrame, root: str, *, raise_on_failure: bool = False) -> WarehouseBuild:
+    """Build lookups, staging, dimension and fact in order, checking each model.
+
+    Staging and the dimension are always written. The fact is written only when
+    both have no failed check; otherwise the previous fact table (if any) stays in
+    place. With ``raise_on_failure`` a failed check also fails the run.
+    """
+    configure(spark)
+    lookup = load_company_mapping(mapping, f"{root}/company_mapping", "company_mapping")
+    staged_path, dim_path, fact_path = f"{root}/staging", f"{root}/dimension", f"{root}/fact"
+    # Staging is stored so that its checks and the fact build read it once.
+    write_table(stage_trips(raw, lookup), staged_path, "stg_trips")
+    staged = spark.table("stg_trips")
+    dim = write_dimension(dim_areas(areas), dim_path)
+    parents = {"dimension": dim}
+    staging_checks = model_check_counts("staging", staged, STAGING_CHECKS, parents).collect()
+    dim_checks = model_check_counts("dimension", dim, DIMENSION_CHECKS).collect()
+    failed = {
+        "staging": sum(1 for r in staging_checks if not r["passed"]),
+        "dimension": sum(1 for r in dim_checks if not r["passed"]),
+    }
+    all_checks = list(staging_checks) + list(dim_checks)
+    rows = [("staging", True, failed["staging"]), ("dimension", True, failed["dimension"])]
+    if failed["staging"] == 0 and failed["dimension"] == 0:
+        fact = write_fact(fact_trips(staged.select(*STAGING_COLUMNS), dim), fact_path)
+        fact_checks = model_check_counts("fact", fact, FACT_CHECKS, parents).collect()
+        all_checks += list(fact_checks)
+        rows.append(("fact", True, sum(1 for r in fact_checks if not r["passed"])))
+    else:
+        rows.append(("fact", False, None))
+    summary = spark.createDataFrame(rows, WAREHOUSE_SCHEMA)
+    checks = spark.createDataFrame(all_checks, "model string, column_name string, check_name string, failures long, passed boolean")
+    failed_total = sum(r[2] or 0 for r in rows) + (1 if rows[-1][2] is None else 0)
+    if raise_on_failure and failed_total:
+        raise CheckFailed(f"warehouse checks failed: {rows}")
+    return WarehouseBuild(summary=summary, checks=checks, root=root)
+
+
+def register_fact(spark: SparkSession, path: str, name: str = "fact_trips") -> DataFrame:
+    """Register an existing stored fact table by name."""
+    return register_table(spark, name, path)
