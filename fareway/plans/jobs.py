@@ -33,8 +33,10 @@ from fareway.session import configure, run_folder
 from fareway.sources import ingest
 from fareway.sources.extracts import file_manifest, malformed_lines, parse_extract_lines, split_lines
 from fareway.sources.schemas import FACT_COLUMNS
+from fareway.streaming import jobs as streams
 from fareway.sources.tables import (
     long_keys,
+    stream_location,
     read_community_areas,
     read_company_spellings,
     read_extract_lines,
@@ -378,3 +380,65 @@ def quality_report(spark, root):
 def refresh_reports(spark, root):
     configure(spark)
     return _refresh_reports(_fact(spark, root), run_folder(spark, "reports"))
+
+
+# ------------------------------------------------------------------ streams
+#
+# Each stream job reads its input table as a file stream, runs until every file
+# present has been processed (an available-now trigger), and returns the stored
+# result read back. Checkpoints live beside the output, so calling the start_*
+# functions again with the same folders resumes where the last run stopped.
+
+
+def _raw_stream(spark, root, max_files_per_trigger=None):
+    path, glob = stream_location(spark, root, "taxi_trips")
+    return streams.read_raw_stream(spark, path, glob=glob, max_files_per_trigger=max_files_per_trigger)
+
+
+def _fact_stream(spark, root):
+    return streams.staged_fact_stream(_raw_stream(spark, root), read_company_spellings(spark, root), read_community_areas(spark, root))
+
+
+def stream_stage_trips(spark, root):
+    base = run_folder(spark, "stream_stage_trips")
+    q = streams.start_stage_trips(_raw_stream(spark, root), read_company_spellings(spark, root), f"{base}/staged", f"{base}/checkpoint")
+    streams.run_to_end(q)
+    return spark.read.parquet(f"{base}/staged")
+
+
+def stream_trips_per_month(spark, root):
+    base = run_folder(spark, "stream_trips_per_month")
+    streams.run_to_end(streams.start_trips_per_month(_fact_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/result")
+
+
+def stream_active_taxis_per_day(spark, root):
+    base = run_folder(spark, "stream_active_taxis_per_day")
+    streams.run_to_end(streams.start_active_taxis_per_day(_fact_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/result")
+
+
+def stream_route_counts(spark, root):
+    base = run_folder(spark, "stream_route_counts")
+    streams.run_to_end(streams.start_route_counts(_fact_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/result")
+
+
+def stream_raw_null_counts(spark, root):
+    base = run_folder(spark, "stream_raw_null_counts")
+    streams.run_to_end(streams.start_raw_null_counts(_raw_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/result")
+
+
+def stream_hourly_trips_watermarked(spark, root):
+    base = run_folder(spark, "stream_hourly_trips")
+    streams.run_to_end(streams.start_hourly_trips_watermarked(_fact_stream(spark, root), f"{base}/hourly", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/hourly")
+
+
+def stream_ingest_extracts(spark, root):
+    base = run_folder(spark, "stream_ingest_extracts")
+    path, glob = stream_location(spark, root, "extract_lines")
+    lines = streams.read_extract_stream(spark, path, glob=glob)
+    streams.run_to_end(streams.start_ingest_extracts(lines, f"{base}/raw", f"{base}/checkpoint"))
+    return streams.read_ingested(spark, f"{base}/raw")

@@ -31,7 +31,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from fareway.session import checkpoint_root, configure
 from fareway.sources.extracts import file_month, malformed_lines, parse_records, split_lines
 from fareway.sources.schemas import EXTRACT_TRIP_FIELDS
-from fareway.sources.tables import long_keys, register_table
+from fareway.sources.tables import long_keys, path_exists, register_table
 
 # Rows the source delivers at most per monthly extract.
 DEFAULT_CAP = 3_000_000
@@ -219,10 +219,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return path_exists(spark, path)
 
 
 def windows_in_span(start: dt.date, end: dt.date) -> list[tuple[int, int]]:

@@ -108,3 +108,28 @@ def long_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def col_or_null(df: DataFrame, name: str, dtype) -> Column:
     """A column of ``df`` if present, else a typed NULL (for optional extract columns)."""
     return F.col(name).cast(dtype) if name in df.columns else F.lit(None).cast(dtype)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def stream_location(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Where to point a file stream at table ``name`` in ``root``: the table's folder
+    when it is a folder of files, else ``root`` with a glob matching the one file."""
+    path = table_path(root, name)
+    if is_directory(spark, path):
+        return path, None
+    return root, f"{name}.parquet"
