@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -208,14 +209,23 @@ def _read_back(spark: SparkSession, name: str, path: str, columns: list[str]) ->
         from fareway.sources.schemas import EXTRACT_TRIP_SCHEMA
 
         return spark.createDataFrame([], EXTRACT_TRIP_SCHEMA)
-    table = register_table(spark, name, path)
+    try:
+        table = register_table(spark, name, path)
+    except AnalysisException:  # the span produced no rows, so no files exist
+        from fareway.sources.schemas import EXTRACT_TRIP_SCHEMA
+
+        return spark.createDataFrame([], EXTRACT_TRIP_SCHEMA)
     return long_keys(table, ["year", "month"]).select(*columns)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return long_keys(spark.read.parquet(path), ["year", "month"])
+    """Read a partitioned side table; a run that wrote no rows leaves no files."""
+    if _exists(spark, path):
+        try:
+            return long_keys(spark.read.parquet(path), ["year", "month"])
+        except AnalysisException:
+            pass
+    return spark.createDataFrame([], schema)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
