@@ -1,3 +1 @@
-"""Column expressions built from Spark's built-in functions only."""
-
-from fareway.functions.expressions import *  # noqa: F401,F403
+"""Column expressions built from Spark's built-in functions only (see ``expressions``)."""

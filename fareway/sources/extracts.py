@@ -3,8 +3,10 @@
 Input is one row per line (``file_name, line_number, line``); line 1 of each file is
 its header. Parsing runs entirely on built-in expressions:
 
-* a line is split on commas outside double quotes (a regular expression that looks
-  ahead for an even number of quotes); a doubled quote inside quotes is a literal;
+* a line is split on commas outside double quotes: with a comma put in front of the
+  line, every field is one forward match of "a comma, then any run of characters
+  other than comma and quote, or of quoted segments"; a doubled quote inside quotes
+  is a literal. Matching runs once over each line;
 * a line whose quote count is odd ends inside an open quote and does not parse;
 * each data line is joined to its file's header, so fields are read by header name
   and files with extra or reordered columns all land in one raw schema;
@@ -25,8 +27,11 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from fareway.sources.schemas import EXTRACT_TRIP_FIELDS, TEXT_COLUMNS
 from fareway.sources.tables import checked_broadcast
 
-# Split on a comma only when an even number of quotes follows it, i.e. outside quotes.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field of a line that has a comma put in front: the comma, then a run of plain
+# characters and quoted segments (inside which commas and doubled quotes are text).
+# Possessive quantifiers: once a run is matched it is never re-split, so a line costs
+# one forward pass.
+FIELD_PATTERN = r',((?:[^,"]++|"(?:[^"]++|"")*+")*+)'
 
 # Extract file names: taxi_trips_YYYY_MM_<batch>.csv, YYYY-MM being the month requested.
 EXTRACT_NAME_PATTERN = r"^taxi_trips_(\d{4})_(\d{2})_[^/]+\.csv$"
@@ -49,8 +54,10 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a CSV line, or NULL when the line ends inside a quote."""
-    fields = F.transform(F.split(line, FIELD_SEPARATOR, -1), _unquote)
-    return F.when(quote_count(line) % 2 == 0, fields)
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1), _unquote)
+    # Lines without any quote (most lines of files that quote only where needed)
+    # take a plain split on commas.
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).when(quote_count(line) % 2 == 0, quoted)
 
 
 def file_month(file_name: Column) -> tuple[Column, Column]:
@@ -61,14 +68,25 @@ def file_month(file_name: Column) -> tuple[Column, Column]:
     return year, month
 
 
+def _position_column(name: str) -> str:
+    return f"_pos_{name}"
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its fields and its file's header fields.
+    """Every data line with its fields and its file's header.
 
-    Columns: ``file_name, line_number, line, fields, header``. ``fields`` is NULL for
-    a line ending inside an open quote.
+    Columns: ``file_name, line_number, line, fields, header`` plus, per raw column,
+    its 1-based position in the file's header (0 when absent). Positions are
+    worked out once per file on the header side, so each data line only indexes
+    its field array. ``fields`` is NULL for a line ending inside an open quote.
     """
     parsed = lines.select("file_name", "line_number", "line", split_fields(F.col("line")).alias("fields"))
     headers = parsed.where(F.col("line_number") == 1).select("file_name", F.col("fields").alias("header"))
+    headers = headers.select(
+        "file_name",
+        "header",
+        *[F.array_position(F.col("header"), F.lit(name)).cast("int").alias(_position_column(name)) for name, _ in EXTRACT_TRIP_FIELDS],
+    )
     headers = checked_broadcast(headers, MAX_BROADCAST_FILES)
     data = parsed.where(F.col("line_number") != 1)
     return data.join(headers, "file_name", "inner")
@@ -90,8 +108,8 @@ def malformed_lines(split: DataFrame) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), F.greatest(pos, F.lit(1)).cast("int")))
+    pos = F.col(_position_column(name))
+    return F.when(pos > 0, F.element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
 
 
 def _typed(name: str, dtype) -> Column:
