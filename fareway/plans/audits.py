@@ -161,3 +161,24 @@ def approx_distinct_trip_ids_per_month(raw: DataFrame, rsd: float = 0.01) -> Dat
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("trip_id", rsd).cast("double").alias("trip_ids_estimate"),
     )
+
+
+def revised_trip_versions(raw: DataFrame) -> DataFrame:
+    """Trip ids delivered in more than one version (rows that differ in any column).
+
+    Per such trip id: ``versions`` (distinct rows), ``rows``, the first and last
+    partition month that delivered it (``year * 100 + month``), and the spread of
+    fare and trip total across its rows. Exact copies alone do not make a revision.
+    """
+    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_id = distinct_rows.groupBy("trip_id").agg(
+        F.count(F.lit(1)).cast(LongType()).alias("versions"),
+        F.sum("_copies").cast(LongType()).alias("rows"),
+        F.min(F.col("year") * 100 + F.col("month")).cast(LongType()).alias("first_filed"),
+        F.max(F.col("year") * 100 + F.col("month")).cast(LongType()).alias("last_filed"),
+        F.min("fare").alias("fare_min"),
+        F.max("fare").alias("fare_max"),
+        F.min("trip_total").alias("total_min"),
+        F.max("trip_total").alias("total_max"),
+    )
+    return per_id.where(F.col("versions") >= 2)

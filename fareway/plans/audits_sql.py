@@ -97,3 +97,14 @@ SELECT file_name,
        count_if(line_number <> 1) AS data_lines
 FROM extract_lines WHERE regexp_matches(file_name, '^taxi_trips_(\d{4})_(\d{2})_[^/]+\.csv$') GROUP BY 1
 """
+
+REVISED_TRIP_VERSIONS_SQL = """
+WITH d AS (
+    SELECT taxi_trips AS t, trip_id, year, month, fare, trip_total, count(*) AS copies
+    FROM taxi_trips GROUP BY ALL
+)
+SELECT trip_id, count(*) AS versions, CAST(sum(copies) AS BIGINT) AS rows,
+       min(year * 100 + month) AS first_filed, max(year * 100 + month) AS last_filed,
+       min(fare) AS fare_min, max(fare) AS fare_max, min(trip_total) AS total_min, max(trip_total) AS total_max
+FROM d GROUP BY trip_id HAVING count(*) >= 2
+"""

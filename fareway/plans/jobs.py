@@ -205,6 +205,14 @@ def active_taxis_rolling_by_company(spark, root):
     return reports.active_taxis_rolling_by_company(_fact(spark, root))
 
 
+def taxi_utilisation(spark, root):
+    return reports.taxi_utilisation(_fact(spark, root))
+
+
+def revised_trip_versions(spark, root):
+    return audits.revised_trip_versions(read_raw_trips(spark, root))
+
+
 # ------------------------------------------------------------------ approximate reports
 
 

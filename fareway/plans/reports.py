@@ -406,3 +406,19 @@ STANDARD_REPORTS = {
     "pickup_heatmap": pickup_heatmap,
     "payment_mix": payment_mix,
 }
+
+
+def taxi_utilisation(fact: DataFrame, since: int = 2019) -> DataFrame:
+    """Per taxi and calendar month: days with trips, trips, hours on trips, exact
+    distance and revenue, to spot idle or overloaded taxis.
+
+    ``trip_hours`` sums reported trip seconds (NULLs skipped) over 3600.
+    """
+    kept = filter_years(fact, since)
+    return kept.groupBy(month_first_day("pickup_datetime").alias("month"), "taxi_id").agg(
+        F.count_distinct(to_day("pickup_datetime")).alias("active_days"),
+        F.count("trip_id").alias("trips"),
+        (F.sum("trip_seconds").cast(DoubleType()) / F.lit(3600.0)).alias("trip_hours"),
+        F.sum("trip_miles").alias("miles_sum"),
+        F.sum("total_amount").alias("total_sum"),
+    )

@@ -59,13 +59,28 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+# Row counts of lookups already measured in this process, by semantic plan hash.
+_LOOKUP_ROWS: dict[int, int] = {}
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup for broadcast only when its row count is proven small.
 
-    The count runs once over the (small) lookup. Above the bound the DataFrame is
-    returned unchanged, and the planner picks a shuffle join instead.
+    The count reads at most ``max_rows + 1`` rows of the (small) lookup and is
+    remembered per semantic plan, so a lookup used by many jobs of one process is
+    counted once. Above the bound the DataFrame is returned unchanged and the planner
+    picks a shuffle join instead. The remembered count only steers the join strategy,
+    never the result.
     """
-    n = df.limit(max_rows + 1).count()
+    try:
+        key = df.semanticHash()
+    except Exception:
+        key = None
+    n = _LOOKUP_ROWS.get(key) if key is not None else None
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+        if key is not None:
+            _LOOKUP_ROWS[key] = n
     return F.broadcast(df) if n <= max_rows else df
 
 
