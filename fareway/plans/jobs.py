@@ -386,8 +386,14 @@ def quality_report(spark, root):
 
 
 def refresh_reports(spark, root):
+    """Store the fact once (partitioned by pickup month), then rebuild the ten standard
+    reports over the stored copy, so each report reads only its months and columns."""
+    from fareway.plans.warehouse import read_fact
+
     configure(spark)
-    return _refresh_reports(_fact(spark, root), run_folder(spark, "reports"))
+    base = run_folder(spark, "reports")
+    write_fact(fact_from_tables(spark, root), f"{base}/fact", name="fact_trips_reporting")
+    return _refresh_reports(read_fact(spark, f"{base}/fact"), f"{base}/reports")
 
 
 # ------------------------------------------------------------------ streams

@@ -109,7 +109,8 @@ def malformed_lines(split: DataFrame) -> DataFrame:
 
 def _field(name: str) -> Column:
     pos = F.col(_position_column(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
+    # try_element_at: a malformed line may be shorter than its header.
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
 
 
 def _typed(name: str, dtype) -> Column:
@@ -134,6 +135,20 @@ def parse_records(split: DataFrame, keep: tuple[str, ...] = ("file_name", "line_
     return good.select(*keep, *[_typed(name, dtype) for name, dtype in EXTRACT_TRIP_FIELDS])
 
 
+def parse_all(split: DataFrame, keep: tuple[str, ...] = ("file_name", "line_number")) -> DataFrame:
+    """Every data line once: typed columns for well-formed lines, and the quarantine
+    columns ``malformed``, ``fields`` and ``expected_fields`` for all of them, so one
+    pass over the text feeds both the records and the quarantine."""
+    bad = malformed_condition()
+    return split.select(
+        *keep,
+        *[F.when(~bad, _typed(name, dtype)).alias(name) for name, dtype in EXTRACT_TRIP_FIELDS],
+        bad.alias("malformed"),
+        F.when(F.col("fields").isNotNull(), F.size("fields")).cast(LongType()).alias("fields"),
+        F.size("header").cast(LongType()).alias("expected_fields"),
+    )
+
+
 def parse_extract_lines(lines: DataFrame) -> DataFrame:
     """All well-formed data lines of all files as typed records, without month
     windows or caps; ``file_name`` and ``line_number`` identify the source line."""

@@ -13,6 +13,10 @@ One lazy plan parses every requested month at once (no per-month loop):
    rerun replaces exactly the span's months and leaves every other month untouched,
    and a restart after a failed run rewrites each window once.
 
+The text is parsed once: every line of the span's files, with its typed columns
+and its quarantine columns, is written as Parquet into the run's folder, and the
+cap, the raw table and the quarantine read that copy.
+
 The cap never sorts a whole month. A per-window count decides which windows are
 over the cap at all; for those, a histogram of rows per start instant (one row per
 distinct instant) finds the boundary instant with a running sum, and only the rows
@@ -22,6 +26,7 @@ at that single instant are ranked by trip id.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -29,8 +34,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from fareway.session import checkpoint_root, configure
-from fareway.sources.extracts import file_month, malformed_lines, parse_records, split_lines
+from fareway.session import configure
+from fareway.sources.extracts import file_month, parse_all, split_lines
 from fareway.sources.schemas import EXTRACT_TRIP_FIELDS
 from fareway.sources.tables import long_keys, path_exists, register_table
 
@@ -91,18 +96,32 @@ def extract_range(df: DataFrame, start_col: str = "trip_start_timestamp") -> Dat
     return df.where((ts >= F.col("window_start").cast("timestamp")) & (ts < F.col("window_end").cast("timestamp")))
 
 
-def window_records(lines: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed records of the windows' files that start inside their window, and the
-    malformed lines of those files. ``windows`` is a small relation (one row per
-    month of the span) and is broadcast."""
+def window_lines(lines: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every data line of the windows' files, parsed once: typed columns, the window
+    (``year, month, window_start, window_end``) and the quarantine columns
+    (``malformed, fields, expected_fields``). ``windows`` is a small relation (one
+    row per month of the span) and is broadcast."""
     year, month = file_month(F.col("file_name"))
     tagged = lines.withColumns({"year": year, "month": month}).join(F.broadcast(windows), ["year", "month"], "left_semi")
     split = split_lines(tagged.drop("year", "month"))
     split = split.withColumns({"year": file_month(F.col("file_name"))[0], "month": file_month(F.col("file_name"))[1]})
-    records = parse_records(split, keep=("file_name", "line_number", "year", "month"))
-    inside = extract_range(records.join(F.broadcast(windows), ["year", "month"], "inner"))
-    bad = malformed_lines(split).withColumns({"year": file_month(F.col("file_name"))[0], "month": file_month(F.col("file_name"))[1]})
-    return inside.drop("window_start", "window_end"), bad
+    parsed = parse_all(split, keep=("file_name", "line_number", "year", "month"))
+    return parsed.join(F.broadcast(windows), ["year", "month"], "inner")
+
+
+def split_window_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records starting inside their window, and the malformed lines, of parsed lines."""
+    records = extract_range(parsed.where(~F.col("malformed"))).select(*RAW_OUTPUT_COLUMNS, "file_name", "line_number")
+    bad = parsed.where(F.col("malformed")).select(
+        "file_name", "line_number", "fields", "expected_fields", "year", "month"
+    )
+    return records, bad
+
+
+def window_records(lines: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed records of the windows' files that start inside their window, and the
+    malformed lines of those files (lazy; the text is parsed by each consumer)."""
+    return split_window_lines(window_lines(lines, windows))
 
 
 def cap_rows_per_window(records: DataFrame, cap: int = DEFAULT_CAP) -> tuple[DataFrame, DataFrame]:
@@ -175,11 +194,11 @@ def ingest_trip_extracts(
     data_path, bad_path, report_path = f"{root}/data", f"{root}/quarantine", f"{root}/cap_report"
     if windows:
         wdf = windows_frame(spark, windows)
-        records, bad = window_records(lines, wdf)
-        # Parse the text once: the per-window count and the write both read this copy,
-        # kept in the shared checkpoint folder rather than recomputed from the text.
-        checkpoint_root(spark)
-        records = records.checkpoint(eager=True)
+        # Parse the text once into a Parquet copy in this run's folder; the window
+        # counts, the cap, the raw table and the quarantine all read that copy.
+        parsed_path = f"{root}/_parsed/{uuid.uuid4().hex}"
+        window_lines(lines, wdf).write.mode("overwrite").parquet(parsed_path)
+        records, bad = split_window_lines(spark.read.parquet(parsed_path))
         kept, report = cap_rows_per_window(records, cap)
         out = kept.select(*RAW_OUTPUT_COLUMNS)
         # Spread each month over several files; adaptive execution splits hot months.
@@ -197,6 +216,7 @@ def ingest_trip_extracts(
             .parquet(bad_path)
         )
         report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(report_path)
+        _remove_own_folder(spark, parsed_path)
     else:
         report = spark.createDataFrame([], CAP_REPORT_SCHEMA)
     table = _read_back(spark, table_name, data_path, RAW_OUTPUT_COLUMNS)
@@ -228,6 +248,13 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (never a path given by the caller)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
@@ -243,6 +270,8 @@ __all__ = [
     "month_windows",
     "windows_frame",
     "extract_range",
+    "window_lines",
+    "split_window_lines",
     "window_records",
     "cap_rows_per_window",
     "ingest_trip_extracts",
