@@ -32,6 +32,7 @@ from fareway.plans.warehouse import (
 from fareway.session import configure, run_folder
 from fareway.sources import ingest
 from fareway.sources.extracts import file_manifest, malformed_lines, parse_extract_lines, split_lines
+from fareway.sources.files import write_partitioned
 from fareway.sources.schemas import FACT_COLUMNS
 from fareway.streaming import jobs as streams
 from fareway.sources.tables import (
@@ -322,7 +323,7 @@ def land_raw_partitions(spark, root):
     """Write the raw trips as year=/month= folders, register them, and read them back."""
     raw = read_raw_trips(spark, root)
     path = f"{run_folder(spark, 'raw')}/taxi_trips"
-    raw.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    write_partitioned(raw, path)
     table = register_table(spark, "taxi_trips_landed", path)
     return long_keys(table, ["year", "month"]).select(*raw.columns)
 

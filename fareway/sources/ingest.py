@@ -36,6 +36,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from fareway.session import configure
 from fareway.sources.extracts import file_month, parse_all, split_lines
+from fareway.sources.files import write_partitioned
 from fareway.sources.schemas import EXTRACT_TRIP_FIELDS
 from fareway.sources.tables import long_keys, path_exists, register_table
 
@@ -200,22 +201,9 @@ def ingest_trip_extracts(
         window_lines(lines, wdf).write.mode("overwrite").parquet(parsed_path)
         records, bad = split_window_lines(spark.read.parquet(parsed_path))
         kept, report = cap_rows_per_window(records, cap)
-        out = kept.select(*RAW_OUTPUT_COLUMNS)
-        # Spread each month over several files; adaptive execution splits hot months.
-        out = out.hint("rebalance", "year", "month")
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month")
-            .parquet(data_path)
-        )
-        (
-            bad.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month")
-            .parquet(bad_path)
-        )
-        report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(report_path)
+        write_partitioned(kept.select(*RAW_OUTPUT_COLUMNS), data_path)
+        write_partitioned(bad, bad_path)
+        write_partitioned(report, report_path)
         _remove_own_folder(spark, parsed_path)
     else:
         report = spark.createDataFrame([], CAP_REPORT_SCHEMA)
