@@ -17,10 +17,10 @@ The text is parsed once: every line of the span's files, with its typed columns
 and its quarantine columns, is written as Parquet into the run's folder, and the
 cap, the raw table and the quarantine read that copy.
 
-The cap never sorts a whole month. A per-window count decides which windows are
-over the cap at all; for those, a histogram of rows per start instant (one row per
-distinct instant) finds the boundary instant with a running sum, and only the rows
-at that single instant are ranked by trip id.
+The cap never sorts a whole month in one task. A per-window count decides which
+windows are over the cap at all; rows of those windows are ranked by a range
+partitioning on (start, trip id), a sort inside each partition and per-partition
+offsets, so the work spreads evenly however the rows of a month are distributed.
 """
 
 from __future__ import annotations
@@ -125,12 +125,22 @@ def window_records(lines: DataFrame, windows: DataFrame) -> tuple[DataFrame, Dat
     return split_window_lines(window_lines(lines, windows))
 
 
-def cap_rows_per_window(records: DataFrame, cap: int = DEFAULT_CAP) -> tuple[DataFrame, DataFrame]:
+# Rows per range partition when ranking the rows of months over the cap.
+RANK_PARTITION_ROWS = 2_000_000
+
+
+def cap_rows_per_window(records: DataFrame, cap: int = DEFAULT_CAP, rows_per_partition: int = RANK_PARTITION_ROWS) -> tuple[DataFrame, DataFrame]:
     """Apply the per-window row cap; returns ``(kept rows, report)``.
 
     The report has one row per window holding rows: ``year, month, rows, kept,
     overflow``. Rows are counted per window first (a tiny result, one row per month);
     windows under the cap pass untouched and nothing is sorted.
+
+    Rows of windows over the cap get their exact rank by start time, then trip id,
+    without gathering a window in one task: they are range-partitioned on that order
+    (about ``rows_per_partition`` rows per task), sorted within each partition and
+    numbered there; the first number and row count of every (partition, window) form
+    a small table whose running sums turn local numbers into ranks in the window.
     """
     spark = records.sparkSession
     counts = [(r["year"], r["month"], r["rows"]) for r in records.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")).collect()]
@@ -141,24 +151,22 @@ def cap_rows_per_window(records: DataFrame, cap: int = DEFAULT_CAP) -> tuple[Dat
     if not over:
         return records, report
 
+    over_rows = sum(n for _, _, n in counts if n > cap)
     over_df = F.broadcast(spark.createDataFrame(over, "year long, month long"))
-    start = "trip_start_timestamp"
+    order = [F.col("year"), F.col("month"), F.asc_nulls_last("trip_start_timestamp"), F.asc_nulls_last("trip_id")]
     in_over = records.join(over_df, ["year", "month"], "left_semi")
-    # Rows per start instant, then a running total over the instants of each window.
-    per_instant = in_over.groupBy("year", "month", start).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("year", "month").orderBy(F.asc_nulls_last(start)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = per_instant.withColumn("_cum", F.sum("_n").over(w))
-    boundary = cum.where((F.col("_cum") >= cap) & (F.col("_cum") - F.col("_n") < cap)).select(
-        "year", "month", F.col(start).alias("_boundary"), (F.lit(cap) - (F.col("_cum") - F.col("_n"))).alias("_need")
+    parts = max(1, -(-over_rows // rows_per_partition))
+    numbered = (
+        in_over.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    marked = in_over.join(F.broadcast(boundary), ["year", "month"], "inner")
-    before = marked.where(F.col(start) < F.col("_boundary"))
-    at = marked.where(F.col(start) == F.col("_boundary"))
-    at_ranked = at.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("year", "month").orderBy(F.asc_nulls_last("trip_id")))
-    ).where(F.col("_rn") <= F.col("_need"))
-    cols = records.columns
-    kept_over = before.select(*cols).unionByName(at_ranked.select(*cols))
+    per_part = numbered.groupBy("_part", "year", "month").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("year", "month").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ranked = numbered.join(F.broadcast(offsets.select("_part", "year", "month", "_first", "_offset")), ["_part", "year", "month"])
+    rank = F.col("_offset") + (F.col("_id") - F.col("_first")) + 1
+    kept_over = ranked.where(rank <= cap).select(*records.columns)
     under = records.join(over_df, ["year", "month"], "left_anti")
     return under.unionByName(kept_over), report
 

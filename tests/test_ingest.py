@@ -90,3 +90,29 @@ def test_reingest_replaces_only_its_months_and_is_idempotent(spark, workdir):
         result = ingest_trip_extracts(spark, _lines(spark, second), dt.date(2019, 2, 1), dt.date(2019, 3, 1), root)
         got = sorted(r["trip_id"] for r in result.table.collect())
         assert got == ["f-new", "f-new2", "j1"]
+
+
+def test_cap_rank_spans_many_range_partitions(spark):
+    """Ranks stay exact when a capped month is spread over many range partitions,
+    including one start instant that holds most of the month."""
+    import random
+
+    from fareway.sources.ingest import cap_rows_per_window
+    from fareway.sources.schemas import EXTRACT_TRIP_SCHEMA
+
+    rng = random.Random(7)
+    base = dt.datetime(2019, 1, 1)
+    rows = []
+    for i in range(3000):
+        hot = i % 3 != 0
+        start = base + dt.timedelta(hours=5) if hot else base + dt.timedelta(minutes=rng.randrange(40_000))
+        rows.append({"trip_id": f"{rng.randrange(10**6):06d}", "trip_start_timestamp": start, "year": 2019, "month": 1})
+    rows += [{"trip_id": f"f{i}", "trip_start_timestamp": base.replace(month=2), "year": 2019, "month": 2} for i in range(10)]
+    names = EXTRACT_TRIP_SCHEMA.fieldNames()
+    df = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], EXTRACT_TRIP_SCHEMA)
+    kept, report = cap_rows_per_window(df, cap=1234, rows_per_partition=97)
+    got = sorted((r["trip_start_timestamp"], r["trip_id"]) for r in kept.where("month = 1").collect())
+    want = sorted((r["trip_start_timestamp"], r["trip_id"]) for r in rows if r["month"] == 1)[:1234]
+    assert got == want
+    assert kept.where("month = 2").count() == 10
+    assert sorted(tuple(r) for r in report.collect()) == [(2019, 1, 3000, 1234, 1766), (2019, 2, 10, 10, 0)]
