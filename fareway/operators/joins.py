@@ -32,12 +32,20 @@ def attach_area_names(
     ),
 ) -> DataFrame:
     """Left-join the area dimension once per (id column, name column) pair. An id
-    without a dimension row keeps its trip with a NULL name."""
+    without a dimension row keeps its trip with a NULL name.
+
+    Every join broadcasts the same dimension relation, so the plan builds one
+    broadcast and reuses it for the pickup and the dropoff side.
+    """
     dim = checked_broadcast(areas.select("community_area_id", "community_area_name"))
     out = trips
-    for id_col, name_col in pairs:
-        side = dim.select(F.col("community_area_id").alias(f"_{id_col}_key"), F.col("community_area_name").alias(name_col))
-        out = out.join(side, F.col(id_col) == F.col(f"_{id_col}_key"), "left").drop(f"_{id_col}_key")
+    for i, (id_col, name_col) in enumerate(pairs):
+        side = dim.alias(f"_dim{i}")
+        out = (
+            out.join(side, F.col(id_col) == F.col(f"_dim{i}.community_area_id"), "left")
+            .withColumnRenamed("community_area_name", name_col)
+            .drop(F.col(f"_dim{i}.community_area_id"))
+        )
     return out
 
 

@@ -38,9 +38,10 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a folder is made under the
-    system temp directory and registered as the checkpoint directory, so that the
-    same code path runs everywhere.
+    When a local-mode session (tests, a laptop) names none, a folder is made under
+    the system temp directory and registered as the checkpoint directory, so that the
+    same code path runs everywhere. A cluster session must name a shared folder: a
+    machine-local folder would not survive the loss of the machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -51,6 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         import tempfile
 
+        master = spark.conf.get("spark.master", "") or ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (e.g. on HDFS or object storage)")
         root = tempfile.mkdtemp(prefix="fareway-")
         try:
             spark.sparkContext.setCheckpointDir(root)
