@@ -94,7 +94,6 @@ def write_fact(fact: DataFrame, path: str, name: str = "fact_trips") -> DataFram
     month. ``rebalance`` lets adaptive execution split a heavy month over several
     tasks and files instead of sending it to one writer."""
     out = with_fact_partition(fact.select(*FACT_COLUMNS)).hint("rebalance", FACT_PARTITION_COLUMN)
-    out = out.sortWithinPartitions(FACT_PARTITION_COLUMN, "pickup_datetime")
     write_table(out, path, name, partition_by=[FACT_PARTITION_COLUMN])
     return fact.sparkSession.table(name)
 
