@@ -60,42 +60,52 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trips_per_month(spark, root):
+    """Monthly trip volume: ``month`` (first instant, timestamp), ``trips``."""
     return reports.trips_per_month(_fact(spark, root))
 
 
 def active_taxis_per_day(spark, root):
+    """Distinct taxis per day (exact) with a trailing ``rows``-row mean."""
     return reports.active_taxis_per_day(_fact(spark, root))
 
 
 def trips_per_taxi_per_day(spark, root):
+    """Unweighted mean of trips per active taxi per day, with a trailing mean."""
     return reports.trips_per_taxi_per_day(_fact(spark, root))
 
 
 def fleet_size_distribution(spark, root):
+    """Companies of one year bucketed by their number of distinct taxis."""
     return reports.fleet_size_distribution(_fact(spark, root))
 
 
 def company_trip_share(spark, root):
+    """Monthly trip share of the listed companies, all others folded into ``Others``."""
     return reports.company_trip_share(_fact(spark, root))
 
 
 def company_year_comparison(spark, root):
+    """Fleet and trips of listed companies active in both years (one scan, no join)."""
     return reports.company_year_comparison(_fact(spark, root))
 
 
 def top_routes(spark, root):
+    """The ``k`` busiest dropoff areas per pickup area, with route and area totals."""
     return reports.top_routes(_fact(spark, root))
 
 
 def area_yoy_growth(spark, root):
+    """Pickup trips per named area in two years with whole-percent growth."""
     return reports.area_yoy_growth(_fact(spark, root))
 
 
 def pickup_heatmap(spark, root):
+    """Trips by pickup area, weekday and hour; empty cells are absent."""
     return reports.pickup_heatmap(_fact(spark, root))
 
 
 def payment_mix(spark, root):
+    """Trips by pickup area and payment type; NULL name and NULL payment are groups."""
     return reports.payment_mix(_fact(spark, root))
 
 
@@ -103,114 +113,142 @@ def payment_mix(spark, root):
 
 
 def trips_per_month_by_company(spark, root):
+    """Monthly trip volume per canonical company."""
     return reports.trips_per_month_by_company(_fact(spark, root))
 
 
 def monthly_active_taxis(spark, root):
+    """Distinct taxis and trips per calendar month, and trips per taxi."""
     return reports.monthly_active_taxis(_fact(spark, root))
 
 
 def active_taxis_by_company_year(spark, root):
+    """Distinct taxis and trips per company and pickup year."""
     return reports.active_taxis_by_company_year(_fact(spark, root))
 
 
 def company_yoy_growth(spark, root):
+    """Trips per company in two years with whole-percent growth, largest first."""
     return reports.company_yoy_growth(_fact(spark, root))
 
 
 def fleet_size_distribution_by_year(spark, root):
+    """Fleet-size buckets for every pickup year."""
     return reports.fleet_size_distribution_by_year(_fact(spark, root))
 
 
 def daily_trips_rolling(spark, root):
+    """Daily trips with a trailing ``rows``-row mean."""
     return reports.daily_trips_rolling(_fact(spark, root))
 
 
 def route_matrix(spark, root):
+    """Trips for every pickup/dropoff area pair in every pickup year."""
     return reports.route_matrix(_fact(spark, root))
 
 
 def top_routes_by_month(spark, root):
+    """The ``k`` busiest dropoff areas per pickup area in every month."""
     return reports.top_routes_by_month(_fact(spark, root))
 
 
 def top_pickup_areas_per_year(spark, root):
+    """The ``k`` busiest named pickup areas per year; share is of all the year's trips."""
     return reports.top_pickup_areas_per_year(_fact(spark, root))
 
 
 def top_companies_per_year(spark, root):
+    """The ``k`` companies with most trips per pickup year, with taxis and share."""
     return reports.top_companies_per_year(_fact(spark, root))
 
 
 def dropoff_heatmap(spark, root):
+    """Trips by dropoff area, weekday and hour of pickup."""
     return reports.dropoff_heatmap(_fact(spark, root))
 
 
 def citywide_hourly_profile(spark, root):
+    """Trips by weekday and hour for the whole city, with each cell's share."""
     return reports.citywide_hourly_profile(_fact(spark, root))
 
 
 def payment_mix_by_month(spark, root):
+    """Monthly trips per payment type, with each type's share of the month."""
     return reports.payment_mix_by_month(_fact(spark, root))
 
 
 def payment_mix_by_company(spark, root):
+    """Trips per company and payment type in one year; NULL payment is a group."""
     return reports.payment_mix_by_company(_fact(spark, root))
 
 
 def revenue_per_month(spark, root):
+    """Monthly exact decimal money totals."""
     return reports.revenue_per_month(_fact(spark, root))
 
 
 def company_revenue_by_year(spark, root):
+    """Exact yearly trip totals and money per company."""
     return reports.company_revenue_by_year(_fact(spark, root))
 
 
 def area_trip_averages(spark, root):
+    """Mean distance, duration and fare per pickup area and year (NULLs skipped)."""
     return reports.area_trip_averages(_fact(spark, root))
 
 
 def taxis_in_multiple_companies(spark, root):
+    """Taxis that drove for two or more companies within a pickup year."""
     return reports.taxis_in_multiple_companies(_fact(spark, root))
 
 
 def busiest_taxis_per_month(spark, root):
+    """The ``k`` taxis with most trips per month (ties by taxi id, byte order)."""
     return reports.busiest_taxis_per_month(_fact(spark, root))
 
 
 def outside_city_share_per_month(spark, root):
+    """Monthly share of trips starting or ending outside the city (area 0)."""
     return reports.outside_city_share_per_month(_fact(spark, root))
 
 
 def same_area_trips(spark, root):
+    """Per pickup area and year, trips ending in the area where they began."""
     return reports.same_area_trips(_fact(spark, root))
 
 
 def area_yoy_growth_all_years(spark, root):
+    """Growth per named pickup area for every pair of consecutive years."""
     return reports.area_yoy_growth_all_years(_fact(spark, root))
 
 
 def dropoff_area_yoy_growth(spark, root):
+    """Dropoff trips per named area in two years with whole-percent growth."""
     return reports.dropoff_area_yoy_growth(_fact(spark, root))
 
 
 def area_trip_share_per_month(spark, root):
+    """Each pickup area's share of the month's trips in one year."""
     return reports.area_trip_share_per_month(_fact(spark, root))
 
 
 def company_trip_share_all_months(spark, root):
+    """Monthly listed-company shares for every month from ``since`` on."""
     return reports.company_trip_share_all_months(_fact(spark, root))
 
 
 def active_taxis_rolling_by_company(spark, root):
+    """Daily distinct taxis per company with a trailing mean within each company."""
     return reports.active_taxis_rolling_by_company(_fact(spark, root))
 
 
 def taxi_utilisation(spark, root):
+    """Per taxi and calendar month: days with trips, trips, hours on trips, exact"""
     return reports.taxi_utilisation(_fact(spark, root))
 
 
 def revised_trip_versions(spark, root):
+    """Trip ids delivered in more than one version (rows that differ in any column)."""
     return audits.revised_trip_versions(read_raw_trips(spark, root))
 
 
@@ -218,22 +256,27 @@ def revised_trip_versions(spark, root):
 
 
 def approx_active_taxis_per_day(spark, root):
+    """Estimated distinct taxis per day; the set of dates is exact."""
     return approx.approx_active_taxis_per_day(_fact(spark, root))
 
 
 def approx_active_taxis_by_company_year(spark, root):
+    """Exact trips and estimated distinct taxis per company and pickup year."""
     return approx.approx_active_taxis_by_company_year(_fact(spark, root))
 
 
 def approx_fleet_size_distribution(spark, root):
+    """Fleet-size buckets from estimated distinct taxis per company."""
     return approx.approx_fleet_size_distribution(_fact(spark, root))
 
 
 def approx_top_routes(spark, root):
+    """The ``k`` busiest dropoff areas per pickup area from a frequent-items sketch."""
     return approx.approx_top_routes(_fact(spark, root), dimension_from_tables(spark, root))
 
 
 def approx_distinct_trip_ids_per_month(spark, root):
+    """Per raw partition month: exact rows and an estimate of distinct trip ids"""
     return audits.approx_distinct_trip_ids_per_month(read_raw_trips(spark, root))
 
 
@@ -241,26 +284,32 @@ def approx_distinct_trip_ids_per_month(spark, root):
 
 
 def raw_null_counts(spark, root):
+    """NULLs per raw column, and the total row count, from a single scan."""
     return audits.raw_null_counts(read_raw_trips(spark, root))
 
 
 def raw_duplicate_trip_ids(spark, root):
+    """Trip ids held by two or more rows, with how many of those rows differ."""
     return audits.raw_duplicate_trip_ids(read_raw_trips(spark, root))
 
 
 def exact_duplicate_raw_rows(spark, root):
+    """Per partition month: rows, distinct rows and the repeats between them."""
     return audits.exact_duplicate_raw_rows(read_raw_trips(spark, root))
 
 
 def raw_unknown_payment_types(spark, root):
+    """Non-NULL payment types outside the accepted set (exact case), with row counts."""
     return audits.raw_unknown_payment_types(read_raw_trips(spark, root))
 
 
 def unmapped_company_spellings(spark, root):
+    """Non-NULL raw company spellings the lookup does not map (exact, no trimming)."""
     return audits.unmapped_company_spellings(read_raw_trips(spark, root), read_company_spellings(spark, root))
 
 
 def unknown_area_ids(spark, root):
+    """Non-NULL pickup and dropoff area numbers without a lookup entry, per role."""
     return audits.unknown_area_ids(read_raw_trips(spark, root), read_community_areas(spark, root))
 
 
@@ -273,14 +322,17 @@ def staging_rejects(spark, root):
 
 
 def month_cap_overflow(spark, root):
+    """Per raw partition month: rows, how many a per-extract cap keeps, and the overflow."""
     return audits.month_cap_overflow(read_raw_trips(spark, root))
 
 
 def misfiled_trips(spark, root):
+    """Raw rows filed under a partition month other than their start month."""
     return audits.misfiled_trips(read_raw_trips(spark, root))
 
 
 def monthly_load_reconciliation(spark, root):
+    """Raw, staged and fact rows per raw partition month, and staging's rejects."""
     configure(spark)
     raw = read_raw_trips(spark, root)
     return audits.monthly_load_reconciliation(raw, staged_from_tables(spark, root), fact_from_tables(spark, root))
@@ -290,14 +342,17 @@ def monthly_load_reconciliation(spark, root):
 
 
 def extract_file_manifest(spark, root):
+    """Every landed extract file with the month it covers and its data line count."""
     return file_manifest(read_extract_lines(spark, root))
 
 
 def malformed_extract_lines(spark, root):
+    """Extract lines that do not parse as a record of their file's header."""
     return malformed_lines(split_lines(read_extract_lines(spark, root)))
 
 
 def parse_extract_csv(spark, root):
+    """All well-formed extract lines as typed trip records, read by header name."""
     return parse_extract_lines(read_extract_lines(spark, root))
 
 
@@ -332,16 +387,19 @@ def land_raw_partitions(spark, root):
 
 
 def load_company_mapping(spark, root):
+    """Validate the company spelling lookup and store it as a lookup table."""
     path = f"{run_folder(spark, 'lookups')}/company_mapping"
     return _load_company_mapping(read_company_spellings(spark, root), path)
 
 
 def stage_trips(spark, root):
+    """Filter, type and canonicalise raw trips into the 21 staging columns."""
     configure(spark)
     return staged_from_tables(spark, root)
 
 
 def dev_sample_staging(spark, root, enabled: bool = False, n: int = 100):
+    """Staging, or only its ``n`` smallest trip ids when the development limit is enabled."""
     configure(spark)
     return dev_sample(staged_from_tables(spark, root), enabled, n)
 
@@ -367,6 +425,7 @@ def build_trip_fact(spark, root):
 
 
 def build_warehouse(spark, root):
+    """Build lookups, staging, dimension and fact in order with their checks; one row per model."""
     configure(spark)
     build = _build_warehouse(
         spark,
@@ -382,6 +441,7 @@ def build_warehouse(spark, root):
 
 
 def quality_report(spark, root):
+    """The 40 declared checks of staging, dimension and fact, with failures per check."""
     configure(spark)
     return _quality_report(staged_from_tables(spark, root), dimension_from_tables(spark, root), fact_from_tables(spark, root))
 
@@ -415,6 +475,7 @@ def _fact_stream(spark, root):
 
 
 def stream_stage_trips(spark, root):
+    """Stage raw trips as they arrive, appending to an exactly-once file sink."""
     base = run_folder(spark, "stream_stage_trips")
     q = streams.start_stage_trips(_raw_stream(spark, root), read_company_spellings(spark, root), f"{base}/staged", f"{base}/checkpoint")
     streams.run_to_end(q)
@@ -422,36 +483,42 @@ def stream_stage_trips(spark, root):
 
 
 def stream_trips_per_month(spark, root):
+    """Monthly trip counts from 2019 on, kept current over a stream of raw trips."""
     base = run_folder(spark, "stream_trips_per_month")
     streams.run_to_end(streams.start_trips_per_month(_fact_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/result")
 
 
 def stream_active_taxis_per_day(spark, root):
+    """Exact distinct taxis per day from 2019 on, kept current over a stream of raw trips."""
     base = run_folder(spark, "stream_active_taxis_per_day")
     streams.run_to_end(streams.start_active_taxis_per_day(_fact_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/result")
 
 
 def stream_route_counts(spark, root):
+    """Route counts of 2023 per pickup and dropoff area, kept current over a stream."""
     base = run_folder(spark, "stream_route_counts")
     streams.run_to_end(streams.start_route_counts(_fact_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/result")
 
 
 def stream_raw_null_counts(spark, root):
+    """NULLs per raw column, kept current over a stream of raw trips."""
     base = run_folder(spark, "stream_raw_null_counts")
     streams.run_to_end(streams.start_raw_null_counts(_raw_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/result")
 
 
 def stream_hourly_trips_watermarked(spark, root):
+    """Trips per pickup hour, finalised behind a 2-hour watermark; later rows are dropped."""
     base = run_folder(spark, "stream_hourly_trips")
     streams.run_to_end(streams.start_hourly_trips_watermarked(_fact_stream(spark, root), f"{base}/hourly", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/hourly")
 
 
 def stream_ingest_extracts(spark, root):
+    """Ingest landed extract files as they arrive; each file lands once across restarts."""
     base = run_folder(spark, "stream_ingest_extracts")
     path, glob = stream_location(spark, root, "extract_lines")
     lines = streams.read_extract_stream(spark, path, glob=glob)
