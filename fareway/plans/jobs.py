@@ -247,6 +247,16 @@ def taxi_utilisation(spark, root):
     return reports.taxi_utilisation(_fact(spark, root))
 
 
+def company_active_days(spark, root):
+    """Per company and pickup year: active days, trips and trips per active day."""
+    return reports.company_active_days(_fact(spark, root))
+
+
+def trip_anomalies_per_month(spark, root):
+    """Per pickup month: trips with zero distance, odd fares, zero or inconsistent duration."""
+    return reports.trip_anomalies_per_month(_fact(spark, root))
+
+
 def revised_trip_versions(spark, root):
     """Trip ids delivered in more than one version (rows that differ in any column)."""
     return audits.revised_trip_versions(read_raw_trips(spark, root))

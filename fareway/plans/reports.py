@@ -422,3 +422,35 @@ def taxi_utilisation(fact: DataFrame, since: int = 2019) -> DataFrame:
         F.sum("trip_miles").alias("miles_sum"),
         F.sum("total_amount").alias("total_sum"),
     )
+
+
+def company_active_days(fact: DataFrame) -> DataFrame:
+    """Per company and pickup year: days with at least one trip, trips, and trips per
+    active day (how evenly a company operates through the year)."""
+    out = fact.groupBy("company_name", _year().alias("year")).agg(
+        F.count_distinct(to_day("pickup_datetime")).alias("active_days"),
+        F.count("trip_id").alias("trips"),
+    )
+    return out.withColumn("trips_per_active_day", ratio("trips", "active_days"))
+
+
+# Thresholds of the trip anomaly counts: a fare at or above this many dollars is
+# extreme, and reported seconds may differ from the timestamps by up to one
+# 15-minute grid step before they count as disagreeing.
+EXTREME_FARE = 1000
+DURATION_TOLERANCE_SECONDS = 900
+
+
+def trip_anomalies_per_month(fact: DataFrame, since: int = 2019, extreme_fare: int = EXTREME_FARE, tolerance: int = DURATION_TOLERANCE_SECONDS) -> DataFrame:
+    """Per pickup month: trips, and how many look wrong in each way — zero distance,
+    negative fare, extreme fare, zero duration (dropoff at pickup), and reported
+    seconds disagreeing with the timestamps by more than ``tolerance``. One scan."""
+    elapsed = F.col("dropoff_datetime").cast("long") - F.col("pickup_datetime").cast("long")
+    return filter_years(fact, since).groupBy(month_first_day("pickup_datetime").alias("month")).agg(
+        F.count("trip_id").alias("trips"),
+        F.count_if(F.col("trip_miles") == 0).alias("zero_miles"),
+        F.count_if(F.col("fare_amount") < 0).alias("negative_fare"),
+        F.count_if(F.col("fare_amount") >= extreme_fare).alias("extreme_fare"),
+        F.count_if(F.col("dropoff_datetime") == F.col("pickup_datetime")).alias("zero_duration"),
+        F.count_if(F.abs(F.col("trip_seconds") - elapsed) > tolerance).alias("duration_mismatch"),
+    )
