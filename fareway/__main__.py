@@ -5,7 +5,7 @@
 
 ``TABLES_ROOT`` is the folder holding the input tables (``taxi_trips.parquet``,
 ``extract_lines.parquet``, ``community_areas.parquet``, ``company_spellings.parquet``).
-With ``--out`` the job's result is written there as Parquet; with ``--show`` its
+With ``--out`` the job's result is written to that new path as Parquet; with ``--show`` its
 first rows are printed. Submit it with ``spark-submit -m fareway`` or run it where
 ``pyspark`` can start a session.
 """
@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m fareway", description="Run one fareway job.")
     parser.add_argument("job", nargs="?", help="job name, e.g. trips_per_month")
     parser.add_argument("tables_root", nargs="?", help="folder holding the input tables")
-    parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
+    parser.add_argument("--out", help="write the result here as Parquet (a new path)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"fareway-{args.job}").getOrCreate()
     result = registry[args.job](spark, args.tables_root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

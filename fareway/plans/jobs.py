@@ -327,7 +327,7 @@ def staging_rejects(spark, root):
     """Rejected raw rows, written where an operator can inspect them, read back."""
     rejects = audits.staging_rejects(read_raw_trips(spark, root), read_company_spellings(spark, root))
     path = f"{run_folder(spark, 'staging_rejects')}/rejects"
-    rejects.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    rejects.write.partitionBy("year", "month").parquet(path)
     return long_keys(spark.read.parquet(path), ["year", "month"]).select("trip_id", "year", "month", "reason")
 
 
@@ -496,28 +496,28 @@ def stream_trips_per_month(spark, root):
     """Monthly trip counts from 2019 on, kept current over a stream of raw trips."""
     base = run_folder(spark, "stream_trips_per_month")
     streams.run_to_end(streams.start_trips_per_month(_fact_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/result")
+    return streams.read_result(spark, f"{base}/result")
 
 
 def stream_active_taxis_per_day(spark, root):
     """Exact distinct taxis per day from 2019 on, kept current over a stream of raw trips."""
     base = run_folder(spark, "stream_active_taxis_per_day")
     streams.run_to_end(streams.start_active_taxis_per_day(_fact_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/result")
+    return streams.read_result(spark, f"{base}/result")
 
 
 def stream_route_counts(spark, root):
     """Route counts of 2023 per pickup and dropoff area, kept current over a stream."""
     base = run_folder(spark, "stream_route_counts")
     streams.run_to_end(streams.start_route_counts(_fact_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/result")
+    return streams.read_result(spark, f"{base}/result")
 
 
 def stream_raw_null_counts(spark, root):
     """NULLs per raw column, kept current over a stream of raw trips."""
     base = run_folder(spark, "stream_raw_null_counts")
     streams.run_to_end(streams.start_raw_null_counts(_raw_stream(spark, root), f"{base}/result", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/result")
+    return streams.read_result(spark, f"{base}/result")
 
 
 def stream_hourly_trips_watermarked(spark, root):

@@ -1,21 +1,20 @@
 """Rebuilding the standard reports as stored tables.
 
-Each report is written to a new versioned folder and the table name is pointed at
-it only after the write succeeded, so a report that fails keeps its earlier stored
-version readable under the same name.
+Each report is written to a new version folder and the table name is pointed at it
+only after the write succeeded, so a report that fails keeps its earlier stored
+version readable under the same name; nothing is deleted.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fareway.plans.reports import STANDARD_REPORTS
-from fareway.sources.tables import register_table
+from fareway.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +36,8 @@ def refresh_reports(
     rows = []
     for name, build in reports.items():
         table = f"{table_prefix}{name}"
-        path = f"{root}/{name}/version={uuid.uuid4().hex}"
         try:
-            build(fact).write.mode("overwrite").parquet(path)
-            register_table(spark, table, path, recover_partitions=False)
+            write_table(build(fact), f"{root}/{name}", table)
         except Exception as exc:  # keep the earlier version and go on with the rest
             log.error("report %s failed, keeping the stored version: %s", name, exc)
         rows.append((name, spark.table(table).count() if spark.catalog.tableExists(table) else None))

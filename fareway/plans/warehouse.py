@@ -27,6 +27,7 @@ from fareway.sources.tables import (
     read_community_areas,
     read_company_spellings,
     read_raw_trips,
+    read_table_version,
     register_table,
     write_table,
 )
@@ -80,6 +81,13 @@ def load_company_mapping(mapping: DataFrame, path: str, name: str = "company_map
     return mapping.sparkSession.table(name)
 
 
+def read_fact(spark: SparkSession, path: str, keep_partition: bool = True) -> DataFrame:
+    """Read the newest version of a stored fact table (``write_fact``); the month
+    partition column lets year filters prune whole months."""
+    df = read_table_version(spark, path)
+    return df if keep_partition else df.select(*FACT_COLUMNS)
+
+
 # ------------------------------------------------------------------ stored models
 
 
@@ -98,12 +106,6 @@ def write_fact(fact: DataFrame, path: str, name: str = "fact_trips") -> DataFram
     return fact.sparkSession.table(name)
 
 
-def read_fact(spark: SparkSession, path: str, keep_partition: bool = True) -> DataFrame:
-    """Read a stored fact table; the month partition column lets year filters prune."""
-    df = spark.read.parquet(path)
-    return df if keep_partition else df.select(*FACT_COLUMNS)
-
-
 # ------------------------------------------------------------------ the full build
 
 WAREHOUSE_SCHEMA = StructType(

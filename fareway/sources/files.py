@@ -78,12 +78,13 @@ def write_partitioned(df: DataFrame, root: str, keys: tuple[str, ...] = ("year",
 
 def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: StructType | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
     """Convert headed CSV files to Parquet, keeping every column; returns the written
-    data read back. With ``keys`` the output is partitioned by them."""
+    data read back. Without ``keys`` ``dst`` must not exist yet; with ``keys`` the
+    output is partitioned by them and only the partitions present are replaced."""
     df = read_csv(spark, src, schema)
     if keys:
         write_partitioned(df, dst, keys)
         return long_keys(spark.read.parquet(dst), list(keys))
-    df.write.mode("overwrite").parquet(dst)
+    df.write.parquet(dst)
     return spark.read.parquet(dst)
 
 

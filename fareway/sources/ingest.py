@@ -206,7 +206,7 @@ def ingest_trip_extracts(
         # Parse the text once into a Parquet copy in this run's folder; the window
         # counts, the cap, the raw table and the quarantine all read that copy.
         parsed_path = f"{root}/_parsed/{uuid.uuid4().hex}"
-        window_lines(lines, wdf).write.mode("overwrite").parquet(parsed_path)
+        window_lines(lines, wdf).write.parquet(parsed_path)
         records, bad = split_window_lines(spark.read.parquet(parsed_path))
         kept, report = cap_rows_per_window(records, cap)
         write_partitioned(kept.select(*RAW_OUTPUT_COLUMNS), data_path)

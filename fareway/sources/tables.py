@@ -84,21 +84,70 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def write_table(df: DataFrame, path: str, name: str | None = None, *, partition_by: list[str] | None = None) -> None:
-    """Rebuild a stored table in full at ``path`` and (optionally) register it by name."""
+VERSION_PREFIX = "version-"
+
+
+def new_version_path(root: str) -> str:
+    """A new version folder under ``root``; names sort by creation time."""
+    import time
+    import uuid
+
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
+def write_table(df: DataFrame, root: str, name: str | None = None, *, partition_by: list[str] | None = None) -> str:
+    """Rebuild a stored table in full: write it as a new version under ``root`` and,
+    once the write has succeeded, point the table name at that version.
+
+    Nothing is deleted: a failed rebuild leaves the earlier version in place and
+    registered, and readers by path pick the newest complete version
+    (``latest_version``). Returns the version's path.
+    """
     configure(df.sparkSession)
-    writer = df.write.mode("overwrite").format("parquet")
+    path = new_version_path(root)
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     if name:
         register_table(df.sparkSession, name, path, recover_partitions=bool(partition_by))
+    return path
+
+
+def latest_version(spark: SparkSession, root: str) -> str:
+    """The newest complete version folder of a table written by ``write_table``, or
+    ``root`` itself when it holds no versions (a plain Parquet folder)."""
+    fs, hpath = _fs_path(spark, root)
+    if not fs.exists(hpath):
+        return root
+    versions = sorted(
+        st.getPath().getName()
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)
+    )
+    for name in reversed(versions):
+        candidate = f"{root.rstrip('/')}/{name}"
+        if path_exists(spark, f"{candidate}/_SUCCESS"):
+            return candidate
+    return root
+
+
+def read_table_version(spark: SparkSession, root: str) -> DataFrame:
+    """Read the newest complete version of a table written by ``write_table``."""
+    return spark.read.parquet(latest_version(spark, root))
 
 
 def register_table(spark: SparkSession, name: str, path: str, *, recover_partitions: bool = True) -> DataFrame:
-    """Register Parquet folders in place as a table; partition keys come from the
-    ``key=value`` folder names, and every partition present on disk is discovered."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Register Parquet folders in place as an external table; partition keys come
+    from the ``key=value`` folder names, and every partition present on disk is
+    discovered. Re-registering a name only replaces the catalog entry of an external
+    table; a managed table of that name is refused, since dropping it would delete
+    its data."""
+    if spark.catalog.tableExists(name):
+        kind = (spark.catalog.getTable(name).tableType or "").upper()
+        if kind == "MANAGED":
+            raise ValueError(f"table {name} is a managed table; choose another name")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     if recover_partitions:
         try:

@@ -5,8 +5,9 @@ folder, so a stop and restart neither loses nor repeats input:
 
 * staging appends to a file sink, which commits each micro-batch exactly once
   through its own log;
-* running counters run in complete mode; each micro-batch replaces the stored
-  result in full, so replaying a batch after a restart writes the same result;
+* running counters run in complete mode; each micro-batch stores the whole current
+  result as a new snapshot named by its batch id, and readers take the newest
+  complete one, so replaying a batch after a restart changes nothing;
 * extract ingest writes each micro-batch under ``year=Y/month=M/batch=N`` with
   dynamic partition overwrite, so a replayed batch replaces its own folders only;
 * the watermarked hourly count appends finished hours to a file sink and drops
@@ -66,14 +67,46 @@ def _start(writer, checkpoint: str, trigger: Trigger | None) -> StreamingQuery:
     return writer.start()
 
 
-def _overwrite_result(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+SNAPSHOT_PREFIX = "snapshot-"
+
+
+def _snapshot_result(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """foreachBatch writer of complete-mode results: each micro-batch stores the whole
+    current result as a new snapshot folder named by its batch id. A batch replayed
+    after a restart finds its complete snapshot and skips it (complete results are
+    the same for the same batch), or writes beside a partial one; nothing is deleted."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        from fareway.sources.tables import path_exists
+
+        spark = batch.sparkSession
+        target = f"{path}/{SNAPSHOT_PREFIX}{batch_id:012d}"
+        if path_exists(spark, f"{target}/_SUCCESS"):
+            return
+        if path_exists(spark, target):
+            import uuid
+
+            target = f"{target}-{uuid.uuid4().hex[:8]}"
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(path)
+        out.write.parquet(target)
 
     return write
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete snapshot written by a running counter at ``path``."""
+    from fareway.sources.tables import _fs_path, path_exists
+
+    fs, hpath = _fs_path(spark, path)
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith(SNAPSHOT_PREFIX)
+    )
+    for name in reversed(names):
+        if path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{path}/{name}")
+    raise FileNotFoundError(f"no complete result snapshot under {path}")
+
+
 # ------------------------------------------------------------------ staging
 
 
@@ -97,7 +130,7 @@ def start_trips_per_month(fact_stream: DataFrame, out: str, checkpoint: str, sin
     counts = filter_years(fact_stream, since).groupBy(month_start("pickup_datetime").alias("month")).agg(
         F.count("trip_id").alias("trips")
     )
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_result(out)), checkpoint, trigger)
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(_snapshot_result(out)), checkpoint, trigger)
 
 
 def start_active_taxis_per_day(fact_stream: DataFrame, out: str, checkpoint: str, since: int = 2019, trigger: Trigger | None = None) -> StreamingQuery:
@@ -105,7 +138,7 @@ def start_active_taxis_per_day(fact_stream: DataFrame, out: str, checkpoint: str
     (day, taxi) pair once and counts pairs per day; late rows still count."""
     pairs = filter_years(fact_stream, since).select(to_day("pickup_datetime").alias("date"), "taxi_id").dropDuplicates(["date", "taxi_id"])
     counts = pairs.groupBy("date").agg(F.count(F.lit(1)).alias("taxis"))
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_result(out)), checkpoint, trigger)
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(_snapshot_result(out)), checkpoint, trigger)
 
 
 def start_route_counts(fact_stream: DataFrame, out: str, checkpoint: str, year: int = 2023, trigger: Trigger | None = None) -> StreamingQuery:
@@ -113,7 +146,7 @@ def start_route_counts(fact_stream: DataFrame, out: str, checkpoint: str, year:
     counts = filter_years(fact_stream, year, year).groupBy("pickup_community_area_name", "dropoff_community_area_name").agg(
         F.count("trip_id").alias("route_trips")
     )
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_result(out)), checkpoint, trigger)
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(_snapshot_result(out)), checkpoint, trigger)
 
 
 def start_raw_null_counts(raw_stream: DataFrame, out: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
@@ -131,7 +164,7 @@ def start_raw_null_counts(raw_stream: DataFrame, out: str, checkpoint: str, trig
             "column_name", F.col("null_rows").cast(LongType()), F.col("total_rows").cast(LongType())
         )
 
-    return _start(counters.writeStream.outputMode("complete").foreachBatch(_overwrite_result(out, unpivot)), checkpoint, trigger)
+    return _start(counters.writeStream.outputMode("complete").foreachBatch(_snapshot_result(out, unpivot)), checkpoint, trigger)
 
 
 def start_hourly_trips_watermarked(fact_stream: DataFrame, out: str, checkpoint: str, lateness: str = "2 hours", trigger: Trigger | None = None) -> StreamingQuery:
@@ -209,4 +242,5 @@ __all__ = [
     "start_ingest_extracts",
     "read_ingested",
     "run_to_end",
+    "read_result",
 ]

@@ -52,11 +52,11 @@ def test_streams_survive_restart_and_match_batch(spark, odd, workdir):
 
     fact = warehouse.fact_from_tables(spark, odd)
     assert _rows(spark.read.parquet(f"{workdir}/staged")) == _rows(warehouse.staged_from_tables(spark, odd))
-    assert _rows(spark.read.parquet(f"{workdir}/tpm")) == _rows(reports.trips_per_month(fact))
-    assert _rows(spark.read.parquet(f"{workdir}/atd")) == _rows(reports.active_taxis_per_day(fact).drop("rolling_avg_taxis_30"))
+    assert _rows(S.read_result(spark, f"{workdir}/tpm")) == _rows(reports.trips_per_month(fact))
+    assert _rows(S.read_result(spark, f"{workdir}/atd")) == _rows(reports.active_taxis_per_day(fact).drop("rolling_avg_taxis_30"))
     routes = reports.route_matrix(fact).where("year = 2023").drop("year").withColumnRenamed("trips", "route_trips")
-    assert _rows(spark.read.parquet(f"{workdir}/routes")) == _rows(routes)
-    assert _rows(spark.read.parquet(f"{workdir}/nulls")) == _rows(raw_null_counts(read_raw_trips(spark, odd)))
+    assert _rows(S.read_result(spark, f"{workdir}/routes")) == _rows(routes)
+    assert _rows(S.read_result(spark, f"{workdir}/nulls")) == _rows(raw_null_counts(read_raw_trips(spark, odd)))
 
 
 def test_watermark_drops_rows_arriving_after_their_hour_closed(spark, workdir):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareway.operators.quality import quality_report
 from fareway.plans import approx, jobs, reports
 from fareway.plans.refresh import refresh_reports
-from fareway.plans.warehouse import CheckFailed, build_warehouse, fact_from_tables, load_company_mapping
+from fareway.plans.warehouse import CheckFailed, build_warehouse, fact_from_tables, load_company_mapping, read_fact
 from tests.rows import areas_frame, mapping_frame, raw_frame, trip
 
 
@@ -16,7 +16,7 @@ def test_clean_build_writes_fact(spark, workdir):
     raw = raw_frame(spark, [trip(), trip(), trip(pickup_community_area=None)])
     build = build_warehouse(spark, raw, mapping_frame(spark), areas_frame(spark), workdir)
     assert sorted(tuple(r) for r in build.summary.collect()) == [("dimension", True, 0), ("fact", True, 0), ("staging", True, 0)]
-    assert spark.read.parquet(f"{workdir}/fact").count() == 3
+    assert read_fact(spark, f"{workdir}/fact").count() == 3
     assert build.checks.count() == 40
 
 
@@ -27,8 +27,9 @@ def test_failed_staging_check_blocks_fact(spark, workdir):
     build = build_warehouse(spark, dirty, mapping_frame(spark), areas_frame(spark), workdir)
     summary = {r["model"]: (r["written"], r["failed_checks"]) for r in build.summary.collect()}
     assert summary == {"staging": (True, 2), "dimension": (True, 0), "fact": (False, None)}
-    # the earlier fact table stays in place
-    assert spark.read.parquet(f"{workdir}/fact").count() == 1
+    # the earlier fact table stays in place, by path and by name
+    assert read_fact(spark, f"{workdir}/fact").count() == 1
+    assert spark.table("fact_trips").count() == 1
     with pytest.raises(CheckFailed):
         build_warehouse(spark, dirty, mapping_frame(spark), areas_frame(spark), workdir, raise_on_failure=True)
 
