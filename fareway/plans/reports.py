@@ -51,10 +51,6 @@ def _year() -> Column:
     return time_part("pickup_datetime", "year")
 
 
-def _as_long(df: DataFrame, *cols: str) -> DataFrame:
-    return df.withColumns({c: F.col(c).cast(LongType()) for c in cols})
-
-
 # --------------------------------------------------------------------------- volume
 
 
