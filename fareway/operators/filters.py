@@ -75,3 +75,31 @@ def filter_years(df: DataFrame, first: int, last: int | None = None, ts: str = "
 def filter_companies(df: DataFrame, companies: Iterable[str], col: str = "company_name") -> DataFrame:
     """Keep rows of the listed companies (exact match)."""
     return df.where(F.col(col).isin(list(companies)))
+
+
+def raw_start_in_years(df: DataFrame, first: int, last: int | None = None, col: str = "trip_start_timestamp") -> DataFrame:
+    """Keep raw trips whose start falls in pickup years ``first``..``last``, stated on
+    the raw column itself so the Parquet scan can skip row groups.
+
+    Raw starts are epoch nanoseconds (or parsed timestamps). Staging turns nanoseconds
+    into microseconds by dividing toward zero, so for years after 1970 ``year(pickup)``
+    lies in the range exactly when the nanosecond value does; for earlier years the
+    rows pass unfiltered and the report's own filter decides.
+    """
+    import calendar
+    import datetime as _dt
+
+    from pyspark.sql.types import TimestampType
+
+    if first <= 1970:
+        return df
+    if isinstance(df.schema[col].dataType, TimestampType):
+        return df.where(year_range(col, first, last))
+
+    def nanos(year: int) -> int:
+        return calendar.timegm(_dt.datetime(year, 1, 1).timetuple()) * 1_000_000_000
+
+    cond = F.col(col) >= F.lit(nanos(first))
+    if last is not None:
+        cond = cond & (F.col(col) < F.lit(nanos(last + 1)))
+    return df.where(cond)

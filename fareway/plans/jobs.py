@@ -51,9 +51,15 @@ log = logging.getLogger(__name__)
 FULL_SPAN = (dt.date(2018, 1, 1), dt.date(2024, 1, 1))
 
 
-def _fact(spark: SparkSession, root: str) -> DataFrame:
+# Pickup years the year-bounded reports read; stated on the raw scan as well.
+SINCE_2019 = (2019, None)
+YEAR_2023 = (2023, 2023)
+YEARS_2022_2023 = (2022, 2023)
+
+
+def _fact(spark: SparkSession, root: str, years: tuple[int, int | None] | None = None) -> DataFrame:
     configure(spark)
-    return fact_from_tables(spark, root)
+    return fact_from_tables(spark, root, years)
 
 
 # ------------------------------------------------------------------ standard reports
@@ -61,52 +67,52 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 def trips_per_month(spark, root):
     """Monthly trip volume: ``month`` (first instant, timestamp), ``trips``."""
-    return reports.trips_per_month(_fact(spark, root))
+    return reports.trips_per_month(_fact(spark, root, SINCE_2019))
 
 
 def active_taxis_per_day(spark, root):
     """Distinct taxis per day (exact) with a trailing ``rows``-row mean."""
-    return reports.active_taxis_per_day(_fact(spark, root))
+    return reports.active_taxis_per_day(_fact(spark, root, SINCE_2019))
 
 
 def trips_per_taxi_per_day(spark, root):
     """Unweighted mean of trips per active taxi per day, with a trailing mean."""
-    return reports.trips_per_taxi_per_day(_fact(spark, root))
+    return reports.trips_per_taxi_per_day(_fact(spark, root, SINCE_2019))
 
 
 def fleet_size_distribution(spark, root):
     """Companies of one year bucketed by their number of distinct taxis."""
-    return reports.fleet_size_distribution(_fact(spark, root))
+    return reports.fleet_size_distribution(_fact(spark, root, YEAR_2023))
 
 
 def company_trip_share(spark, root):
     """Monthly trip share of the listed companies, all others folded into ``Others``."""
-    return reports.company_trip_share(_fact(spark, root))
+    return reports.company_trip_share(_fact(spark, root, YEAR_2023))
 
 
 def company_year_comparison(spark, root):
     """Fleet and trips of listed companies active in both years (one scan, no join)."""
-    return reports.company_year_comparison(_fact(spark, root))
+    return reports.company_year_comparison(_fact(spark, root, YEARS_2022_2023))
 
 
 def top_routes(spark, root):
     """The ``k`` busiest dropoff areas per pickup area, with route and area totals."""
-    return reports.top_routes(_fact(spark, root))
+    return reports.top_routes(_fact(spark, root, YEAR_2023))
 
 
 def area_yoy_growth(spark, root):
     """Pickup trips per named area in two years with whole-percent growth."""
-    return reports.area_yoy_growth(_fact(spark, root))
+    return reports.area_yoy_growth(_fact(spark, root, YEARS_2022_2023))
 
 
 def pickup_heatmap(spark, root):
     """Trips by pickup area, weekday and hour; empty cells are absent."""
-    return reports.pickup_heatmap(_fact(spark, root))
+    return reports.pickup_heatmap(_fact(spark, root, YEAR_2023))
 
 
 def payment_mix(spark, root):
     """Trips by pickup area and payment type; NULL name and NULL payment are groups."""
-    return reports.payment_mix(_fact(spark, root))
+    return reports.payment_mix(_fact(spark, root, YEAR_2023))
 
 
 # ------------------------------------------------------------------ further reports
@@ -114,12 +120,12 @@ def payment_mix(spark, root):
 
 def trips_per_month_by_company(spark, root):
     """Monthly trip volume per canonical company."""
-    return reports.trips_per_month_by_company(_fact(spark, root))
+    return reports.trips_per_month_by_company(_fact(spark, root, SINCE_2019))
 
 
 def monthly_active_taxis(spark, root):
     """Distinct taxis and trips per calendar month, and trips per taxi."""
-    return reports.monthly_active_taxis(_fact(spark, root))
+    return reports.monthly_active_taxis(_fact(spark, root, SINCE_2019))
 
 
 def active_taxis_by_company_year(spark, root):
@@ -129,7 +135,7 @@ def active_taxis_by_company_year(spark, root):
 
 def company_yoy_growth(spark, root):
     """Trips per company in two years with whole-percent growth, largest first."""
-    return reports.company_yoy_growth(_fact(spark, root))
+    return reports.company_yoy_growth(_fact(spark, root, YEARS_2022_2023))
 
 
 def fleet_size_distribution_by_year(spark, root):
@@ -139,7 +145,7 @@ def fleet_size_distribution_by_year(spark, root):
 
 def daily_trips_rolling(spark, root):
     """Daily trips with a trailing ``rows``-row mean."""
-    return reports.daily_trips_rolling(_fact(spark, root))
+    return reports.daily_trips_rolling(_fact(spark, root, SINCE_2019))
 
 
 def route_matrix(spark, root):
@@ -149,7 +155,7 @@ def route_matrix(spark, root):
 
 def top_routes_by_month(spark, root):
     """The ``k`` busiest dropoff areas per pickup area in every month."""
-    return reports.top_routes_by_month(_fact(spark, root))
+    return reports.top_routes_by_month(_fact(spark, root, SINCE_2019))
 
 
 def top_pickup_areas_per_year(spark, root):
@@ -164,27 +170,27 @@ def top_companies_per_year(spark, root):
 
 def dropoff_heatmap(spark, root):
     """Trips by dropoff area, weekday and hour of pickup."""
-    return reports.dropoff_heatmap(_fact(spark, root))
+    return reports.dropoff_heatmap(_fact(spark, root, YEAR_2023))
 
 
 def citywide_hourly_profile(spark, root):
     """Trips by weekday and hour for the whole city, with each cell's share."""
-    return reports.citywide_hourly_profile(_fact(spark, root))
+    return reports.citywide_hourly_profile(_fact(spark, root, SINCE_2019))
 
 
 def payment_mix_by_month(spark, root):
     """Monthly trips per payment type, with each type's share of the month."""
-    return reports.payment_mix_by_month(_fact(spark, root))
+    return reports.payment_mix_by_month(_fact(spark, root, SINCE_2019))
 
 
 def payment_mix_by_company(spark, root):
     """Trips per company and payment type in one year; NULL payment is a group."""
-    return reports.payment_mix_by_company(_fact(spark, root))
+    return reports.payment_mix_by_company(_fact(spark, root, YEAR_2023))
 
 
 def revenue_per_month(spark, root):
     """Monthly exact decimal money totals."""
-    return reports.revenue_per_month(_fact(spark, root))
+    return reports.revenue_per_month(_fact(spark, root, SINCE_2019))
 
 
 def company_revenue_by_year(spark, root):
@@ -204,12 +210,12 @@ def taxis_in_multiple_companies(spark, root):
 
 def busiest_taxis_per_month(spark, root):
     """The ``k`` taxis with most trips per month (ties by taxi id, byte order)."""
-    return reports.busiest_taxis_per_month(_fact(spark, root))
+    return reports.busiest_taxis_per_month(_fact(spark, root, SINCE_2019))
 
 
 def outside_city_share_per_month(spark, root):
     """Monthly share of trips starting or ending outside the city (area 0)."""
-    return reports.outside_city_share_per_month(_fact(spark, root))
+    return reports.outside_city_share_per_month(_fact(spark, root, SINCE_2019))
 
 
 def same_area_trips(spark, root):
@@ -224,27 +230,27 @@ def area_yoy_growth_all_years(spark, root):
 
 def dropoff_area_yoy_growth(spark, root):
     """Dropoff trips per named area in two years with whole-percent growth."""
-    return reports.dropoff_area_yoy_growth(_fact(spark, root))
+    return reports.dropoff_area_yoy_growth(_fact(spark, root, YEARS_2022_2023))
 
 
 def area_trip_share_per_month(spark, root):
     """Each pickup area's share of the month's trips in one year."""
-    return reports.area_trip_share_per_month(_fact(spark, root))
+    return reports.area_trip_share_per_month(_fact(spark, root, YEAR_2023))
 
 
 def company_trip_share_all_months(spark, root):
     """Monthly listed-company shares for every month from ``since`` on."""
-    return reports.company_trip_share_all_months(_fact(spark, root))
+    return reports.company_trip_share_all_months(_fact(spark, root, SINCE_2019))
 
 
 def active_taxis_rolling_by_company(spark, root):
     """Daily distinct taxis per company with a trailing mean within each company."""
-    return reports.active_taxis_rolling_by_company(_fact(spark, root))
+    return reports.active_taxis_rolling_by_company(_fact(spark, root, SINCE_2019))
 
 
 def taxi_utilisation(spark, root):
     """Per taxi and calendar month: days with trips, trips, hours on trips, exact"""
-    return reports.taxi_utilisation(_fact(spark, root))
+    return reports.taxi_utilisation(_fact(spark, root, SINCE_2019))
 
 
 def company_active_days(spark, root):
@@ -254,7 +260,7 @@ def company_active_days(spark, root):
 
 def trip_anomalies_per_month(spark, root):
     """Per pickup month: trips with zero distance, odd fares, zero or inconsistent duration."""
-    return reports.trip_anomalies_per_month(_fact(spark, root))
+    return reports.trip_anomalies_per_month(_fact(spark, root, SINCE_2019))
 
 
 def revised_trip_versions(spark, root):
@@ -267,7 +273,7 @@ def revised_trip_versions(spark, root):
 
 def approx_active_taxis_per_day(spark, root):
     """Estimated distinct taxis per day; the set of dates is exact."""
-    return approx.approx_active_taxis_per_day(_fact(spark, root))
+    return approx.approx_active_taxis_per_day(_fact(spark, root, SINCE_2019))
 
 
 def approx_active_taxis_by_company_year(spark, root):
@@ -277,12 +283,12 @@ def approx_active_taxis_by_company_year(spark, root):
 
 def approx_fleet_size_distribution(spark, root):
     """Fleet-size buckets from estimated distinct taxis per company."""
-    return approx.approx_fleet_size_distribution(_fact(spark, root))
+    return approx.approx_fleet_size_distribution(_fact(spark, root, YEAR_2023))
 
 
 def approx_top_routes(spark, root):
     """The ``k`` busiest dropoff areas per pickup area from a frequent-items sketch."""
-    return approx.approx_top_routes(_fact(spark, root), dimension_from_tables(spark, root))
+    return approx.approx_top_routes(_fact(spark, root, YEAR_2023), dimension_from_tables(spark, root))
 
 
 def approx_distinct_trip_ids_per_month(spark, root):

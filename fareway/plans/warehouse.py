@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from fareway.operators.filters import raw_start_in_years
 from fareway.operators.quality import (
     DIMENSION_CHECKS,
     FACT_CHECKS,
@@ -37,9 +38,17 @@ class CheckFailed(RuntimeError):
     """A model failed a blocking data check."""
 
 
-def staged_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Staging over the raw trips and company lookup found in ``root``."""
-    return stage_trips(read_raw_trips(spark, root), read_company_spellings(spark, root))
+def staged_from_tables(spark: SparkSession, root: str, years: tuple[int, int | None] | None = None) -> DataFrame:
+    """Staging over the raw trips and company lookup found in ``root``.
+
+    ``years`` (first, last or None) restricts the raw scan to trips starting in those
+    pickup years; reports that filter by year anyway pass it so the scan skips the
+    rest of the raw table.
+    """
+    raw = read_raw_trips(spark, root)
+    if years is not None:
+        raw = raw_start_in_years(raw, *years)
+    return stage_trips(raw, read_company_spellings(spark, root))
 
 
 def dimension_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -47,9 +56,10 @@ def dimension_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return dim_areas(read_community_areas(spark, root))
 
 
-def fact_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The trip fact as one lazy plan over the tables in ``root`` (no shuffle)."""
-    return fact_trips(staged_from_tables(spark, root), dimension_from_tables(spark, root))
+def fact_from_tables(spark: SparkSession, root: str, years: tuple[int, int | None] | None = None) -> DataFrame:
+    """The trip fact as one lazy plan over the tables in ``root`` (no shuffle),
+    optionally restricted to trips starting in ``years`` (see ``staged_from_tables``)."""
+    return fact_trips(staged_from_tables(spark, root, years), dimension_from_tables(spark, root))
 
 
 # ------------------------------------------------------------------ lookups

@@ -39,3 +39,11 @@ def test_stored_fact_prunes_partitions(spark, sf001):
     assert "PartitionFilters: [isnotnull(pickup_month_start" in plan
     assert "pickup_month_start#" in plan and ">= 2023-01-01)" in plan
     assert "GreaterThanOrEqual(pickup_datetime,2023-01-01 00:00:00.0)" in plan
+
+
+def test_year_bounded_reports_push_the_range_into_the_raw_scan(spark, sf001):
+    plan = _plan(jobs.pickup_heatmap(spark, sf001))
+    assert "GreaterThanOrEqual(trip_start_timestamp,1672531200000000000)" in plan
+    assert "LessThan(trip_start_timestamp,1704067200000000000)" in plan
+    plan = _plan(jobs.trips_per_month(spark, sf001))
+    assert "GreaterThanOrEqual(trip_start_timestamp,1546300800000000000)" in plan
