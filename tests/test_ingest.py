@@ -12,6 +12,7 @@ from fareway.sources.ingest import ingest_trip_extracts, month_windows
 from fareway.sources.schemas import EXTRACT_LINE_SCHEMA
 from fareway.sources.tables import read_extract_lines
 
+# Made-up extract files for the tests: a short header and one-line trips.
 HEADER = "trip_id,taxi_id,trip_start_timestamp,trip_end_timestamp,fare,company"
 
 
