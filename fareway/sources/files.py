@@ -94,3 +94,36 @@ def landed_file_manifest(spark: SparkSession, root: str, glob: str = "*.parquet"
     df = spark.read.option("pathGlobFilter", glob).parquet(root)
     out = df.groupBy(F.col("_metadata.file_path").alias("file_path"), "year", "month").agg(F.count(F.lit(1)).alias("rows"))
     return long_keys(out, ["year", "month"])
+
+
+def _numbered_lines(whole: DataFrame) -> DataFrame:
+    """Whole-file rows (``value``, file metadata) -> one row per line with its number.
+    A final line break does not start another line; CR before LF is dropped."""
+    lines = whole.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.posexplode(F.split(F.regexp_replace(F.col("value"), "\\r?\\n$", ""), "\\r?\\n", -1)).alias("_pos", "line"),
+    )
+    return lines.select("file_name", (F.col("_pos") + 1).cast("long").alias("line_number"), "line")
+
+
+def read_extract_files(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
+    """Landed CSV extract files as lines (``file_name, line_number, line``), the layout
+    the extract parser and ingest read.
+
+    Each file is read whole so that line numbers are exact; a file must fit in one
+    task's memory (well under 2 GB), which monthly extracts capped at 3,000,000 rows do.
+    """
+    configure(spark)
+    # text() sets its own wholetext default, so the flag goes in as its argument.
+    whole = spark.read.option("pathGlobFilter", glob).text(path, wholetext=True)
+    return _numbered_lines(whole)
+
+
+def read_extract_file_stream(spark: SparkSession, path: str, glob: str = "*.csv", max_files_per_trigger: int | None = None) -> DataFrame:
+    """CSV extract files landing under ``path`` as a stream of lines; each file arrives
+    whole in one micro-batch, with its header."""
+    configure(spark)
+    reader = spark.readStream.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _numbered_lines(reader.text(path, wholetext=True))

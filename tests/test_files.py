@@ -70,3 +70,53 @@ def test_rewrite_replaces_only_present_months(spark, workdir):
     manifest = landed_file_manifest(spark, root).collect()
     assert sorted((r["year"], r["month"], r["rows"]) for r in manifest) == [(2019, 1, 1), (2019, 2, 1)]
     assert all(r["file_path"].endswith(".parquet") for r in manifest)
+
+
+def _land_extracts_as_csv(root, folder, names):
+    """Write the named extract files of a line table out as CSV files."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{root}/extract_lines.parquet").to_pylist()
+    os.makedirs(folder, exist_ok=True)
+    by_file = {}
+    for r in table:
+        by_file.setdefault(r["file_name"], []).append((r["line_number"], r["line"]))
+    for name in names:
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(by_file[name])) + "\n")
+    return sorted(by_file)
+
+
+def test_extract_files_read_back_as_the_line_table(spark, sf001, workdir):
+    from fareway.sources.files import read_extract_files
+
+    names = _land_extracts_as_csv(sf001, f"{workdir}/landed", [])
+    _land_extracts_as_csv(sf001, f"{workdir}/landed", names)
+    got = sorted(tuple(r) for r in read_extract_files(spark, f"{workdir}/landed").collect())
+    want = sorted(tuple(r) for r in spark.read.parquet(f"{sf001}/extract_lines.parquet").collect())
+    assert got == want
+
+
+def test_stream_ingest_of_csv_files(spark, sf001, workdir):
+    from fareway.sources.extracts import parse_extract_lines
+    from fareway.sources.files import read_extract_file_stream
+    from fareway.streaming import jobs as S
+    from pyspark.sql import functions as F
+
+    names = _land_extracts_as_csv(sf001, f"{workdir}/landed", [])
+    _land_extracts_as_csv(sf001, f"{workdir}/landed", names[:30])
+
+    def run():
+        stream = read_extract_file_stream(spark, f"{workdir}/landed", max_files_per_trigger=7)
+        S.run_to_end(S.start_ingest_extracts(stream, f"{workdir}/raw", f"{workdir}/ck"))
+
+    run()
+    _land_extracts_as_csv(sf001, f"{workdir}/landed", names[30:])
+    run()
+    got = S.read_ingested(spark, f"{workdir}/raw")
+    parsed = parse_extract_lines(spark.read.parquet(f"{sf001}/extract_lines.parquet")).withColumns({
+        "year": F.substring("file_name", 12, 4).cast("long"),
+        "month": F.substring("file_name", 17, 2).cast("long"),
+    }).where((F.year("trip_start_timestamp") == F.col("year")) & (F.month("trip_start_timestamp") == F.col("month")))
+    assert got.count() == parsed.count()
+    assert got.exceptAll(parsed.select(*got.columns)).count() == 0
