@@ -113,6 +113,12 @@ def _field(name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
 
 
+def _field_by_name(name: str) -> Column:
+    # Columns outside the known raw schema have no precomputed header position.
+    pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
+
+
 def _typed(name: str, dtype) -> Column:
     raw = _field(name)
     if isinstance(dtype, StringType):
@@ -135,14 +141,26 @@ def parse_records(split: DataFrame, keep: tuple[str, ...] = ("file_name", "line_
     return good.select(*keep, *[_typed(name, dtype) for name, dtype in EXTRACT_TRIP_FIELDS])
 
 
-def parse_all(split: DataFrame, keep: tuple[str, ...] = ("file_name", "line_number")) -> DataFrame:
+def extra_header_columns(lines: DataFrame) -> list[str]:
+    """Header names of the landed files beyond the known raw columns, in name order.
+    Reads only the header lines and returns a handful of names to the driver."""
+    known = {name for name, _ in EXTRACT_TRIP_FIELDS} | {"year", "month"}
+    headers = lines.where(F.col("line_number") == 1).select(F.explode(split_fields(F.col("line"))).alias("name"))
+    names = [r["name"] for r in headers.distinct().collect()]
+    return sorted(n for n in names if n not in known and n)
+
+
+def parse_all(split: DataFrame, keep: tuple[str, ...] = ("file_name", "line_number"), extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Every data line once: typed columns for well-formed lines, and the quarantine
     columns ``malformed``, ``fields`` and ``expected_fields`` for all of them, so one
-    pass over the text feeds both the records and the quarantine."""
+    pass over the text feeds both the records and the quarantine. ``extra_columns``
+    are further header names carried as text (NULL in files without them)."""
     bad = malformed_condition()
+    extras = [F.when(~bad, _field_by_name(name)).alias(name) for name in extra_columns]
     return split.select(
         *keep,
         *[F.when(~bad, _typed(name, dtype)).alias(name) for name, dtype in EXTRACT_TRIP_FIELDS],
+        *extras,
         bad.alias("malformed"),
         F.when(F.col("fields").isNotNull(), F.size("fields")).cast(LongType()).alias("fields"),
         F.size("header").cast(LongType()).alias("expected_fields"),

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from fareway.session import configure
-from fareway.sources.extracts import file_month, parse_all, split_lines
+from fareway.sources.extracts import extra_header_columns, file_month, parse_all, split_lines
 from fareway.sources.files import write_partitioned
 from fareway.sources.schemas import EXTRACT_TRIP_FIELDS
 from fareway.sources.tables import long_keys, path_exists, register_table
@@ -97,7 +97,7 @@ def extract_range(df: DataFrame, start_col: str = "trip_start_timestamp") -> Dat
     return df.where((ts >= F.col("window_start").cast("timestamp")) & (ts < F.col("window_end").cast("timestamp")))
 
 
-def window_lines(lines: DataFrame, windows: DataFrame) -> DataFrame:
+def window_lines(lines: DataFrame, windows: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Every data line of the windows' files, parsed once: typed columns, the window
     (``year, month, window_start, window_end``) and the quarantine columns
     (``malformed, fields, expected_fields``). ``windows`` is a small relation (one
@@ -106,13 +106,14 @@ def window_lines(lines: DataFrame, windows: DataFrame) -> DataFrame:
     tagged = lines.withColumns({"year": year, "month": month}).join(F.broadcast(windows), ["year", "month"], "left_semi")
     split = split_lines(tagged.drop("year", "month"))
     split = split.withColumns({"year": file_month(F.col("file_name"))[0], "month": file_month(F.col("file_name"))[1]})
-    parsed = parse_all(split, keep=("file_name", "line_number", "year", "month"))
+    parsed = parse_all(split, keep=("file_name", "line_number", "year", "month"), extra_columns=extra_columns)
     return parsed.join(F.broadcast(windows), ["year", "month"], "inner")
 
 
-def split_window_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_window_lines(parsed: DataFrame, extra_columns: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Records starting inside their window, and the malformed lines, of parsed lines."""
-    records = extract_range(parsed.where(~F.col("malformed"))).select(*RAW_OUTPUT_COLUMNS, "file_name", "line_number")
+    columns = RAW_OUTPUT_COLUMNS[:-2] + list(extra_columns) + ["year", "month"]
+    records = extract_range(parsed.where(~F.col("malformed"))).select(*columns, "file_name", "line_number")
     bad = parsed.where(F.col("malformed")).select(
         "file_name", "line_number", "fields", "expected_fields", "year", "month"
     )
@@ -195,7 +196,7 @@ def ingest_trip_extracts(
     """Land the extracts of the span's whole months as a partitioned raw table.
 
     ``root`` holds ``data/`` (the raw table, ``year=Y/month=M`` folders, month not
-    zero-padded), ``quarantine/`` (malformed lines with file name and line number,
+    zero-padded; header columns beyond the known raw schema are kept as text), ``quarantine/`` (malformed lines with file name and line number,
     partitioned the same way) and ``cap_report/`` (per-window counts).
     """
     configure(spark)
@@ -205,22 +206,24 @@ def ingest_trip_extracts(
         wdf = windows_frame(spark, windows)
         # Parse the text once into a Parquet copy in this run's folder; the window
         # counts, the cap, the raw table and the quarantine all read that copy.
+        extras = tuple(extra_header_columns(lines))
         parsed_path = f"{root}/_parsed/{uuid.uuid4().hex}"
-        window_lines(lines, wdf).write.parquet(parsed_path)
-        records, bad = split_window_lines(spark.read.parquet(parsed_path))
+        window_lines(lines, wdf, extras).write.parquet(parsed_path)
+        records, bad = split_window_lines(spark.read.parquet(parsed_path), extras)
         kept, report = cap_rows_per_window(records, cap)
-        write_partitioned(kept.select(*RAW_OUTPUT_COLUMNS), data_path)
+        columns = RAW_OUTPUT_COLUMNS[:-2] + list(extras) + ["year", "month"]
+        write_partitioned(kept.select(*columns), data_path)
         write_partitioned(bad, bad_path)
         write_partitioned(report, report_path)
         _remove_own_folder(spark, parsed_path)
     else:
         report = spark.createDataFrame([], CAP_REPORT_SCHEMA)
-    table = _read_back(spark, table_name, data_path, RAW_OUTPUT_COLUMNS)
+    table = _read_back(spark, table_name, data_path)
     quarantine = _read_or_empty(spark, bad_path, "file_name string, line_number long, fields long, expected_fields long, year long, month long")
     return IngestResult(table=table, cap_report=report, quarantine=quarantine, path=root)
 
 
-def _read_back(spark: SparkSession, name: str, path: str, columns: list[str]) -> DataFrame:
+def _read_back(spark: SparkSession, name: str, path: str) -> DataFrame:
     if not _exists(spark, path):
         from fareway.sources.schemas import EXTRACT_TRIP_SCHEMA
 
@@ -231,7 +234,8 @@ def _read_back(spark: SparkSession, name: str, path: str, columns: list[str]) ->
         from fareway.sources.schemas import EXTRACT_TRIP_SCHEMA
 
         return spark.createDataFrame([], EXTRACT_TRIP_SCHEMA)
-    return long_keys(table, ["year", "month"]).select(*columns)
+    rest = [c for c in table.columns if c not in ("year", "month")]
+    return long_keys(table, ["year", "month"]).select(*rest, "year", "month")
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

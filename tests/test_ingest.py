@@ -117,3 +117,20 @@ def test_cap_rank_spans_many_range_partitions(spark):
     assert got == want
     assert kept.where("month = 2").count() == 10
     assert sorted(tuple(r) for r in report.collect()) == [(2019, 1, 3000, 1234, 1766), (2019, 2, 10, 10, 0)]
+
+
+def test_unknown_extra_column_is_kept(spark, workdir):
+    header = HEADER + ",dispatch_note"
+    rows = [("taxi_trips_2019_01_a.csv", 1, header), ("taxi_trips_2019_01_a.csv", 2, _line("e1", "2019-01-03T10:00:00.000") + ",hello"),
+            ("taxi_trips_2019_02_a.csv", 1, HEADER), ("taxi_trips_2019_02_a.csv", 2, _line("e2", "2019-02-03T10:00:00.000"))]
+    lines = spark.createDataFrame(rows, EXTRACT_LINE_SCHEMA)
+    result = ingest_trip_extracts(spark, lines, dt.date(2019, 1, 1), dt.date(2019, 3, 1), f"{workdir}/raw")
+    got = {r["trip_id"]: r["dispatch_note"] for r in result.table.collect()}
+    assert got == {"e1": "hello", "e2": None}
+    assert result.table.columns[-3:] == ["dispatch_note", "year", "month"]
+
+
+def test_span_without_whole_month_writes_nothing(spark, workdir):
+    files = {"taxi_trips_2019_01_a.csv": [_line("j1", "2019-01-03T10:00:00.000")]}
+    result = ingest_trip_extracts(spark, _lines(spark, files), dt.date(2019, 1, 1), dt.date(2019, 1, 20), f"{workdir}/raw")
+    assert result.table.count() == 0 and result.cap_report.count() == 0
