@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators.quality import quality_report as _quality_report
+from fareway.operators.quality import quality_report_for_models as _quality_report
 from fareway.plans import approx, audits, reports
 from fareway.plans.models import dev_sample
 from fareway.plans.refresh import refresh_reports as _refresh_reports
@@ -458,8 +458,11 @@ def build_warehouse(spark, root):
 
 def quality_report(spark, root):
     """The 40 declared checks of staging, dimension and fact, with failures per check."""
+    from fareway.plans.models import fact_trips as build_fact
+
     configure(spark)
-    return _quality_report(staged_from_tables(spark, root), dimension_from_tables(spark, root), fact_from_tables(spark, root))
+    staged, dim = staged_from_tables(spark, root), dimension_from_tables(spark, root)
+    return _quality_report(staged, dim, build_fact(staged, dim))
 
 
 def refresh_reports(spark, root):
