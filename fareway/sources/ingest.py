@@ -196,8 +196,9 @@ def ingest_trip_extracts(
     """Land the extracts of the span's whole months as a partitioned raw table.
 
     ``root`` holds ``data/`` (the raw table, ``year=Y/month=M`` folders, month not
-    zero-padded; header columns beyond the known raw schema are kept as text), ``quarantine/`` (malformed lines with file name and line number,
-    partitioned the same way) and ``cap_report/`` (per-window counts).
+    zero-padded; header columns beyond the known raw schema are kept as text),
+    ``quarantine/`` (malformed lines with file name and line number, partitioned the
+    same way) and ``cap_report/`` (per-window counts).
     """
     configure(spark)
     windows = month_windows(start, end)
@@ -208,14 +209,17 @@ def ingest_trip_extracts(
         # counts, the cap, the raw table and the quarantine all read that copy.
         extras = tuple(extra_header_columns(lines))
         parsed_path = f"{root}/_parsed/{uuid.uuid4().hex}"
-        window_lines(lines, wdf, extras).write.parquet(parsed_path)
-        records, bad = split_window_lines(spark.read.parquet(parsed_path), extras)
-        kept, report = cap_rows_per_window(records, cap)
-        columns = RAW_OUTPUT_COLUMNS[:-2] + list(extras) + ["year", "month"]
-        write_partitioned(kept.select(*columns), data_path)
-        write_partitioned(bad, bad_path)
-        write_partitioned(report, report_path)
-        _remove_own_folder(spark, parsed_path)
+        try:
+            window_lines(lines, wdf, extras).write.parquet(parsed_path)
+            records, bad = split_window_lines(spark.read.parquet(parsed_path), extras)
+            kept, report = cap_rows_per_window(records, cap)
+            columns = RAW_OUTPUT_COLUMNS[:-2] + list(extras) + ["year", "month"]
+            write_partitioned(kept.select(*columns), data_path)
+            write_partitioned(bad, bad_path)
+            write_partitioned(report, report_path)
+        finally:
+            # The parsed copy was made by this run; it goes whether or not the run succeeded.
+            _remove_own_folder(spark, parsed_path)
     else:
         report = spark.createDataFrame([], CAP_REPORT_SCHEMA)
     table = _read_back(spark, table_name, data_path)
