@@ -182,3 +182,20 @@ def revised_trip_versions(raw: DataFrame) -> DataFrame:
         F.max("trip_total").alias("total_max"),
     )
     return per_id.where(F.col("versions") >= 2)
+
+
+def late_rows_by_company(raw: DataFrame) -> DataFrame:
+    """Raw rows filed under another month than their start month, per raw company
+    spelling (NULL is a group) and months late (negative: filed early), next to the
+    spelling's total rows — which suppliers deliver late and by how much."""
+    start = nanos_to_timestamp("trip_start_timestamp")
+    late = (F.col("year") * 12 + F.col("month")) - (F.year(start) * 12 + F.month(start))
+    tagged = raw.select("company", F.when(F.col("trip_start_timestamp").isNotNull(), late).cast(LongType()).alias("months_late"))
+    totals = tagged.groupBy("company").agg(F.count(F.lit(1)).alias("company_rows"))
+    misfiled = tagged.where(F.col("months_late") != 0).groupBy("company", "months_late").agg(F.count(F.lit(1)).alias("rows"))
+    # Both sides are aggregates (a row per spelling); NULL spellings join null-safely.
+    joined = misfiled.join(totals, misfiled["company"].eqNullSafe(totals["company"]), "inner")
+    return joined.select(
+        misfiled["company"], "months_late", "rows", "company_rows",
+        (F.col("rows").cast("double") / F.col("company_rows")).alias("share"),
+    )

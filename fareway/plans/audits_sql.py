@@ -108,3 +108,17 @@ SELECT trip_id, count(*) AS versions, CAST(sum(copies) AS BIGINT) AS rows,
        min(fare) AS fare_min, max(fare) AS fare_max, min(trip_total) AS total_min, max(trip_total) AS total_max
 FROM d GROUP BY trip_id HAVING count(*) >= 2
 """
+
+LATE_ROWS_BY_COMPANY_SQL = """
+WITH t AS (
+    SELECT company,
+           CASE WHEN trip_start_timestamp IS NOT NULL THEN
+               (year * 12 + month) - (year(make_timestamp(trip_start_timestamp // 1000)) * 12
+                                      + month(make_timestamp(trip_start_timestamp // 1000)))
+           END AS months_late
+    FROM taxi_trips
+), totals AS (SELECT company, count(*) AS company_rows FROM t GROUP BY 1)
+SELECT m.company, m.months_late, m.rows, totals.company_rows, CAST(m.rows AS DOUBLE) / totals.company_rows AS share
+FROM (SELECT company, months_late, count(*) AS rows FROM t WHERE months_late <> 0 GROUP BY 1, 2) m
+JOIN totals ON m.company IS NOT DISTINCT FROM totals.company
+"""

@@ -263,6 +263,16 @@ def trip_anomalies_per_month(spark, root):
     return reports.trip_anomalies_per_month(_fact(spark, root, SINCE_2019))
 
 
+def area_trip_averages_by_month(spark, root):
+    """Mean distance, duration and fare per pickup area and month from 2019 on."""
+    return reports.area_trip_averages_by_month(_fact(spark, root, SINCE_2019))
+
+
+def late_rows_by_company(spark, root):
+    """Misfiled raw rows per company spelling and months late, with the spelling's total."""
+    return audits.late_rows_by_company(read_raw_trips(spark, root))
+
+
 def revised_trip_versions(spark, root):
     """Trip ids delivered in more than one version (rows that differ in any column)."""
     return audits.revised_trip_versions(read_raw_trips(spark, root))

@@ -450,3 +450,14 @@ def trip_anomalies_per_month(fact: DataFrame, since: int = 2019, extreme_fare: i
         F.count_if(F.col("dropoff_datetime") == F.col("pickup_datetime")).alias("zero_duration"),
         F.count_if(F.abs(F.col("trip_seconds") - elapsed) > tolerance).alias("duration_mismatch"),
     )
+
+
+def area_trip_averages_by_month(fact: DataFrame, since: int = 2019) -> DataFrame:
+    """Mean distance, duration and fare per pickup area and calendar month (NULLs
+    skipped, a NULL name is a group), to show seasonal change in trip length."""
+    return filter_years(fact, since).groupBy(month_first_day("pickup_datetime").alias("month"), PICKUP_NAME).agg(
+        F.count("trip_id").alias("trips"),
+        F.avg(F.col("trip_miles").cast(DoubleType())).alias("avg_miles"),
+        F.avg(F.col("trip_seconds").cast(DoubleType())).alias("avg_seconds"),
+        F.avg(F.col("fare_amount").cast(DoubleType())).alias("avg_fare"),
+    )
