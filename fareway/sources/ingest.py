@@ -178,6 +178,7 @@ class IngestResult:
     cap_report: DataFrame  # per-window rows, kept and overflow
     quarantine: DataFrame  # malformed lines of the ingested files
     path: str
+    run_id: str = ""
 
 
 RAW_OUTPUT_COLUMNS = [n for n, _ in EXTRACT_TRIP_FIELDS] + ["year", "month"]
@@ -197,12 +198,17 @@ def ingest_trip_extracts(
 
     ``root`` holds ``data/`` (the raw table, ``year=Y/month=M`` folders, month not
     zero-padded; header columns beyond the known raw schema are kept as text),
-    ``quarantine/`` (malformed lines with file name and line number, partitioned the
-    same way) and ``cap_report/`` (per-window counts).
+    ``quarantine/run=<id>/`` (this run's malformed lines with file name and line
+    number, by month) and ``cap_report/run=<id>/`` (this run's per-window counts).
     """
     configure(spark)
     windows = month_windows(start, end)
-    data_path, bad_path, report_path = f"{root}/data", f"{root}/quarantine", f"{root}/cap_report"
+    import time
+
+    run_id = f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    data_path = f"{root}/data"
+    # Quarantine and cap report are kept per run, so each run's are exactly its own.
+    bad_path, report_path = f"{root}/quarantine/run={run_id}", f"{root}/cap_report/run={run_id}"
     if windows:
         wdf = windows_frame(spark, windows)
         # Parse the text once into a Parquet copy in this run's folder; the window
@@ -224,7 +230,7 @@ def ingest_trip_extracts(
         report = spark.createDataFrame([], CAP_REPORT_SCHEMA)
     table = _read_back(spark, table_name, data_path)
     quarantine = _read_or_empty(spark, bad_path, "file_name string, line_number long, fields long, expected_fields long, year long, month long")
-    return IngestResult(table=table, cap_report=report, quarantine=quarantine, path=root)
+    return IngestResult(table=table, cap_report=report, quarantine=quarantine, path=root, run_id=run_id)
 
 
 def _read_back(spark: SparkSession, name: str, path: str) -> DataFrame:
