@@ -1,4 +1,4 @@
-"""Reference SQL for the raw-table audits (see ``fareway.plans.reports_sql``)."""
+"""SQL statements of the raw-table audits' results (see ``fareway.plans.reports_sql``)."""
 
 from __future__ import annotations
 
