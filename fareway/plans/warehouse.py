@@ -137,7 +137,8 @@ class WarehouseBuild:
 def build_warehouse(spark: SparkSession, raw: DataFrame, mapping: DataFrame, areas: DataFrame, root: str, *, raise_on_failure: bool = False) -> WarehouseBuild:
     """Build lookups, staging, dimension and fact in order, checking each model.
 
-    Staging and the dimension are always written. The fact is written only when
+    The check results and a per-model summary are stored under ``root/checks`` and
+    ``root/build_summary``. Staging and the dimension are always written. The fact is written only when
     both have no failed check; otherwise the previous fact table (if any) stays in
     place. With ``raise_on_failure`` a failed check also fails the run.
     """
@@ -166,6 +167,9 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, mapping: DataFrame, are
         rows.append(("fact", False, None))
     summary = spark.createDataFrame(rows, WAREHOUSE_SCHEMA)
     checks = spark.createDataFrame(all_checks, "model string, column_name string, check_name string, failures long, passed boolean")
+    # The check results are stored beside the models, where a failed build is inspected.
+    write_table(checks.coalesce(1), f"{root}/checks", "warehouse_checks")
+    write_table(summary.coalesce(1), f"{root}/build_summary", "warehouse_build")
     failed_total = sum(r[2] or 0 for r in rows) + (1 if rows[-1][2] is None else 0)
     if raise_on_failure and failed_total:
         raise CheckFailed(f"warehouse checks failed: {rows}")

@@ -18,6 +18,9 @@ def test_clean_build_writes_fact(spark, workdir):
     assert sorted(tuple(r) for r in build.summary.collect()) == [("dimension", True, 0), ("fact", True, 0), ("staging", True, 0)]
     assert read_fact(spark, f"{workdir}/fact").count() == 3
     assert build.checks.count() == 40
+    from fareway.sources.tables import read_table_version
+
+    assert read_table_version(spark, f"{workdir}/checks").count() == 40
 
 
 def test_failed_staging_check_blocks_fact(spark, workdir):
