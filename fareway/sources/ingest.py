@@ -38,7 +38,7 @@ from fareway.session import configure
 from fareway.sources.extracts import extra_header_columns, file_month, parse_all, split_lines
 from fareway.sources.files import write_partitioned
 from fareway.sources.schemas import EXTRACT_TRIP_FIELDS
-from fareway.sources.tables import long_keys, path_exists, register_table
+from fareway.sources.tables import MAX_BROADCAST_ROWS, long_keys, path_exists, register_table
 
 # Rows the source delivers at most per monthly extract.
 DEFAULT_CAP = 3_000_000
@@ -165,7 +165,13 @@ def cap_rows_per_window(records: DataFrame, cap: int = DEFAULT_CAP, rows_per_par
     per_part = numbered.groupBy("_part", "year", "month").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("year", "month").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = numbered.join(F.broadcast(offsets.select("_part", "year", "month", "_first", "_offset")), ["_part", "year", "month"])
+    # One offset row per (range partition, window). Range partitions are contiguous in
+    # (year, month) order, so there are at most parts + windows such rows: a bound
+    # known before running anything, which decides whether the offsets are broadcast.
+    offsets = offsets.select("_part", "year", "month", "_first", "_offset")
+    if parts + len(over) <= MAX_BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
+    ranked = numbered.join(offsets, ["_part", "year", "month"])
     rank = F.col("_offset") + (F.col("_id") - F.col("_first")) + 1
     kept_over = ranked.where(rank <= cap).select(*records.columns)
     under = records.join(over_df, ["year", "month"], "left_anti")
