@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType
 from fareway.functions.expressions import nanos_to_timestamp
 from fareway.operators.filters import complete_condition, known_taxi_condition, zero_total_condition
 from fareway.sources.schemas import ACCEPTED_PAYMENT_TYPES
-from fareway.sources.tables import checked_broadcast
+from fareway.sources.tables import broadcast_if_small, checked_broadcast
 
 
 def raw_null_counts(raw: DataFrame) -> DataFrame:
@@ -33,13 +33,32 @@ def raw_null_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+# Repeated trip ids are broadcast (to pick their rows before the wide grouping) only
+# while there are at most this many of them.
+MAX_REPEATED_IDS = 5_000_000
+
+
+def rows_of_repeated_ids(raw: DataFrame, max_ids: int = MAX_REPEATED_IDS) -> DataFrame:
+    """The raw rows whose trip id occurs more than once, or all rows when there are
+    too many repeated ids to broadcast.
+
+    Only such rows can be copies or revisions of another row. Ids are counted on the
+    narrow ``trip_id`` column; when the repeated ones are few enough they are
+    broadcast and picked out of the scan map-side, so the later grouping on every
+    column shuffles a small fraction of the table instead of all of it.
+    """
+    repeated = raw.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("trip_id")
+    ids = broadcast_if_small(repeated, max_ids)
+    return raw if ids is None else raw.join(ids, "trip_id", "left_semi")
+
+
 def raw_duplicate_trip_ids(raw: DataFrame) -> DataFrame:
     """Trip ids held by two or more rows, with how many of those rows differ.
 
-    Rows are first collapsed to distinct whole rows with a count (NULLs compare
-    equal in grouping), then counted per trip id; only repeated ids survive.
+    Rows of repeated ids are collapsed to distinct whole rows with a count (NULLs
+    compare equal in grouping), then counted per trip id; only repeated ids survive.
     """
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = rows_of_repeated_ids(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct_rows.groupBy("trip_id").agg(
         F.sum("_copies").cast(LongType()).alias("rows"), F.count(F.lit(1)).cast(LongType()).alias("distinct_rows")
     )
@@ -47,12 +66,21 @@ def raw_duplicate_trip_ids(raw: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_raw_rows(raw: DataFrame) -> DataFrame:
-    """Per partition month: rows, distinct rows and the repeats between them."""
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    out = distinct_rows.groupBy("year", "month").agg(
-        F.sum("_copies").cast(LongType()).alias("rows"), F.count(F.lit(1)).cast(LongType()).alias("distinct_rows")
+    """Per partition month: rows, distinct rows and the repeats between them.
+
+    Identical rows share their trip id, so repeats can only sit among rows of
+    repeated ids: every month's rows are counted on a narrow scan, and only rows of
+    repeated ids are grouped on every column to count their repeats.
+    """
+    rows = raw.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+    distinct_rows = rows_of_repeated_ids(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeats = distinct_rows.groupBy("year", "month").agg(F.sum(F.col("_copies") - 1).alias("duplicate_rows"))
+    out = rows.join(repeats, ["year", "month"], "left").fillna(0, ["duplicate_rows"])
+    return out.select(
+        "year", "month", F.col("rows").cast(LongType()),
+        (F.col("rows") - F.col("duplicate_rows")).cast(LongType()).alias("distinct_rows"),
+        F.col("duplicate_rows").cast(LongType()),
     )
-    return out.withColumn("duplicate_rows", F.col("rows") - F.col("distinct_rows"))
 
 
 def raw_unknown_payment_types(raw: DataFrame, accepted=ACCEPTED_PAYMENT_TYPES) -> DataFrame:
@@ -170,7 +198,7 @@ def revised_trip_versions(raw: DataFrame) -> DataFrame:
     partition month that delivered it (``year * 100 + month``), and the spread of
     fare and trip total across its rows. Exact copies alone do not make a revision.
     """
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = rows_of_repeated_ids(raw).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct_rows.groupBy("trip_id").agg(
         F.count(F.lit(1)).cast(LongType()).alias("versions"),
         F.sum("_copies").cast(LongType()).alias("rows"),

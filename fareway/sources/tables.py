@@ -63,6 +63,14 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 _LOOKUP_ROWS: dict[int, int] = {}
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else None. For
+    relations derived from the data the size is measured every time (one job that
+    stops reading after ``max_rows + 1`` rows)."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else None
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup for broadcast only when its row count is proven small.
 
