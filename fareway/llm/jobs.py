@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.llm import byte_bpe, language_id, quality_rules, secret_scan, simhash, token_shards
+from fareway.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_shards,
+    web_archive,
+)
 from fareway.sources.tables import read_table
 
 
@@ -51,3 +62,26 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.train(docs.where(~F.col("held_out")))
     found = language_id.identify(docs, model)
     return found.select("doc_id", language_id.held_out(5).alias("held_out"), "lang_pred", "score")
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Store all pages in ZIP-packaged web archives and read every record back."""
+    archives = web_archive.write_archives(read_table(spark, root, "pages"))
+    return web_archive.read_archives(spark, archives)
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in any document, with how much of each is there."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of all documents that repeat or resemble a line kept elsewhere."""
+    return line_dedup.duplicate_lines(read_table(spark, root, "documents"))
+
+
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents by language models learned on nine tenths of them."""
+    docs = read_table(spark, root, "documents")
+    found = lm_scoring.score(docs, docs.where(~language_id.held_out(10)), _tokenizer("byte_bpe_50k.json"))
+    return found.withColumn("held_out", language_id.held_out(10))

@@ -190,7 +190,7 @@ class _ChunkIds:
 _ENCODERS: dict[tuple[str, int], _ChunkIds] = {}
 
 
-def _encoder(tokenizer_file: str, width: int) -> _ChunkIds:
+def text_encoder(tokenizer_file: str, width: int) -> _ChunkIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core already
     key = (tokenizer_file, width)
     if key not in _ENCODERS:
@@ -219,7 +219,7 @@ def write_token_shards(
     width, folder = id_width(tokenizer_file), shared_folder(spark, "token-shards")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file, width)
+        encoder = text_encoder(tokenizer_file, width)
         end = end_id.to_bytes(width, "little")
         firsts = []
 
