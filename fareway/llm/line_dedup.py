@@ -11,20 +11,25 @@ from the texts, and a distributed union-find turns the links into groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.llm.components import connected_components
+from fareway.llm.simhash import spanning_links
 from fareway.llm.storage import stored
 from fareway.llm.text import by_size, map_texts
 
 SHINGLE = 8
 BANDS, ROWS = 10, 4
 SIMILARITY = 0.8
+NEIGHBOURS = 8
+BLOCK = 256
 _HASH_BITS = 44
 _MEMO_LINES = 1_000_000
 
@@ -78,10 +83,14 @@ def band_values(lines: list[str]) -> np.ndarray:
     return values.view(np.int64)
 
 
+@lru_cache(1_000)
+def _shingles(line: str) -> np.ndarray:
+    return shingle_hashes([line])[0]
+
+
 def similarity(left: str, right: str) -> float:
     """Jaccard similarity of two normalised lines' shingles."""
-    shared = lambda line: np.array(shingle_hashes([line])[0])
-    a, b = shared(left), shared(right)
+    a, b = _shingles(left), _shingles(right)
     common = len(np.intersect1d(a, b, assume_unique=True))
     return common / max(1, len(a) + len(b) - common)
 
@@ -138,6 +147,9 @@ def _shared_bands(lines: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose lines are similar enough."""
 
+    spark = pairs.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [similarity(a.as_py(), b.as_py()) >= SIMILARITY for a, b in zip(batch["left"], batch["right"])]
@@ -145,7 +157,40 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     left = texts.select(F.col("line").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("line").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(check, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").repartition(tasks).mapInArrow(check, "a long, b long")
+
+
+def similar_pairs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all two lines that are similar enough. The shingles that two lines share
+    are counted for all pairs at once, as a product of line-by-shingle tables."""
+    keys, begins = shingle_hashes(lines)
+    owner = (keys >> np.uint64(_HASH_BITS)).astype(np.int64)
+    _, shingle, holders = np.unique(keys & np.uint64(2**_HASH_BITS - 1), return_inverse=True, return_counts=True)
+    again = np.cumsum(holders > 1) - 1  # shingles that only one line holds are shared by none
+    owner, shingle = owner[holders[shingle] > 1], again[shingle[holders[shingle] > 1]]
+    common = np.zeros((len(lines), len(lines)), np.float32)
+    for start in range(0, int(again[-1]) + 1 if len(again) else 0, 4_096):
+        here = (shingle >= start) & (shingle < start + 4_096)
+        table = np.zeros((len(lines), 4_096), np.float32)
+        table[owner[here], shingle[here] - start] = 1
+        common += table @ table.T
+    sizes = np.diff(begins)
+    return np.nonzero(np.triu(common >= SIMILARITY * (sizes[:, None] + sizes - common), 1))
+
+
+def _linked_in_blocks(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join all similar lines of a band. A band with many lines is cut into
+    blocks, and every two blocks meet in a task of their own."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = rows.select("band", "line", blocks.alias("blocks")).withColumn("own", F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int"))
+    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("band", "line", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids = group["line"].to_numpy()
+        return pd.DataFrame(spanning_links((ids, ids), *similar_pairs(group["text"].tolist())), columns=["a", "b"], dtype="int64")
+
+    return met.join(texts, "line").groupBy("band", "low", "high").applyInPandas(compare, "a long, b long").distinct()
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -167,24 +212,25 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``line`` and ``component`` for all lines similar to another one.
 
-    In each band all lines are first compared with the smallest. Lines that this leaves in
-    different groups are then compared with each other, so no link is lost, while the many
-    lines of one group are never paired among themselves.
+    In each band every line is first compared with the ``NEIGHBOURS`` that follow it in the
+    random order of their ids, which joins nearly all lines of a large group. Lines that this
+    leaves in different groups are then all compared with each other, so no link is lost,
+    while the many lines of one group are never all paired among themselves.
     """
     shared = stored(_shared_bands(lines), "line-dedup")
     candidates = shared.select("line").distinct()
     places = lines.where("bands is not null").join(candidates, "line").groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
     texts = stored(_texts(docs, places.select("at.*")), "line-dedup")
-    least = shared.groupBy("band").agg(F.min("line").alias("a"))
-    stars = shared.join(least, "band").where("line != a").select("a", F.col("line").alias("b")).distinct()
-    links = stored(_verified(stars, texts), "line-dedup")
+    order = Window.partitionBy("band").orderBy("line")
+    following = F.array(*(F.lead("line", i).over(order) for i in range(1, NEIGHBOURS + 1)))
+    followed = shared.select(F.col("line").alias("a"), following.alias("following"))
+    first = followed.select("a", F.explode("following").alias("b")).where("b is not null").distinct()
+    links = stored(_verified(first, texts), "line-dedup")
     groups = stored(connected_components(links, "a", "b"), "line-dedup").select(F.col("node").alias("line"), "component")
     placed = shared.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("line").alias("least"), F.count("*").alias("n"))
-    open_rows = stored(placed.join(mixed.where("low != high and n > 2").select("band", "least"), "band"), "line-dedup")
-    other = open_rows.select("band", F.col("line").alias("b"), F.col("component").alias("other"))
-    rest = open_rows.join(other, "band").where("line < b and component != other and line != least").select(F.col("line").alias("a"), "b").distinct()
-    return connected_components(links.union(_verified(rest, texts)), "a", "b").withColumnRenamed("node", "line")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    open_rows = placed.join(mixed.where(f"low != high and n > {NEIGHBOURS + 1}").select("band", "n"), "band")
+    return connected_components(links.union(_linked_in_blocks(open_rows, texts)), "a", "b").withColumnRenamed("node", "line")
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def close_pairs(left: np.ndarray, right: np.ndarray, segment: int, distance: int
     return i, j
 
 
-def _forest(values: np.ndarray, i: np.ndarray, j: np.ndarray) -> list[tuple[int, int]]:
+def spanning_links(values: np.ndarray, i: np.ndarray, j: np.ndarray) -> list[tuple[int, int]]:
     """Links that join the same fingerprints as all pairs do, one fewer than they are."""
     root = {}
 
@@ -127,7 +127,7 @@ def link_fingerprints(distinct: DataFrame, distance: int = DISTANCE) -> DataFram
             found = []
             for at in range(0, len(sides[0]), 500):
                 part = sides[0][at : at + 500]
-                found += _forest((part, sides[1]), *close_pairs(part, sides[1], segment, distance))
+                found += spanning_links((part, sides[1]), *close_pairs(part, sides[1], segment, distance))
             if found:
                 pairs = np.array(found, np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])

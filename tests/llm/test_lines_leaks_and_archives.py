@@ -122,3 +122,13 @@ def test_members_are_found_through_both_directories(monkeypatch, limit):
     assert set(found) == {"a/first.bin", "second.bin"}
     for name, content in (("a/first.bin", b"0123456789" * 50), ("second.bin", b"abc" * 20)):
         assert web_archive.read_range(out, web_archive.data_start(out, found[name]), found[name].size) == content
+
+
+def test_pairs_of_a_block_equal_comparing_each_two():
+    rng = random.Random(2)
+    lines = []
+    for _ in range(8):
+        base = "".join(rng.choices("abcdefg ", k=rng.randrange(20, 200)))
+        lines += {base[:at] + "x" + base[at + 1 :] for at in (3, len(base) // 2, len(base) - 2)} | {base}
+    expected = {(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines) if i < j and line_dedup.similarity(a, b) >= 0.8}
+    assert expected and set(zip(*map(list, line_dedup.similar_pairs(lines)))) == expected
