@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType
 from fareway.functions.expressions import nanos_to_timestamp
 from fareway.operators.filters import complete_condition, known_taxi_condition, zero_total_condition
 from fareway.sources.schemas import ACCEPTED_PAYMENT_TYPES
-from fareway.sources.tables import broadcast_if_small, checked_broadcast
+from fareway.sources.tables import checked_broadcast
 
 
 def raw_null_counts(raw: DataFrame) -> DataFrame:
@@ -33,23 +33,11 @@ def raw_null_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-# Repeated trip ids are broadcast (to pick their rows before the wide grouping) only
-# while there are at most this many of them.
-MAX_REPEATED_IDS = 5_000_000
-
-
-def rows_of_repeated_ids(raw: DataFrame, max_ids: int = MAX_REPEATED_IDS) -> DataFrame:
-    """The raw rows whose trip id occurs more than once, or all rows when there are
-    too many repeated ids to broadcast.
-
-    Only such rows can be copies or revisions of another row. Ids are counted on the
-    narrow ``trip_id`` column; when the repeated ones are few enough they are
-    broadcast and picked out of the scan map-side, so the later grouping on every
-    column shuffles a small fraction of the table instead of all of it.
-    """
+def rows_of_repeated_ids(raw: DataFrame) -> DataFrame:
+    """The raw rows whose trip id occurs more than once. Only these can be copies or
+    revisions of another row, so only they are grouped on every column afterwards."""
     repeated = raw.groupBy("trip_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("trip_id")
-    ids = broadcast_if_small(repeated, max_ids)
-    return raw if ids is None else raw.join(ids, "trip_id", "left_semi")
+    return raw.join(repeated, "trip_id", "left_semi")
 
 
 def raw_duplicate_trip_ids(raw: DataFrame) -> DataFrame:

@@ -268,6 +268,16 @@ def area_trip_averages_by_month(spark, root):
     return reports.area_trip_averages_by_month(_fact(spark, root, SINCE_2019))
 
 
+def tip_rate_by_payment_and_area(spark, root):
+    """Tips as a share of fares per year, pickup area and payment type."""
+    return reports.tip_rate_by_payment_and_area(_fact(spark, root))
+
+
+def trip_speed_outliers(spark, root):
+    """Trips of impossible speed per month and company."""
+    return reports.trip_speed_outliers(_fact(spark, root))
+
+
 def late_rows_by_company(spark, root):
     """Misfiled raw rows per company spelling and months late, with the spelling's total."""
     return audits.late_rows_by_company(read_raw_trips(spark, root))

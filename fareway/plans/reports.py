@@ -439,7 +439,7 @@ DURATION_TOLERANCE_SECONDS = 900
 
 def trip_anomalies_per_month(fact: DataFrame, since: int = 2019, extreme_fare: int = EXTREME_FARE, tolerance: int = DURATION_TOLERANCE_SECONDS) -> DataFrame:
     """Per pickup month: trips, and how many look wrong in each way — zero distance,
-    negative fare, extreme fare, zero duration (dropoff at pickup), and reported
+    negative fare, extreme fare, zero duration (no seconds; the times lie on a coarse grid and say less), and reported
     seconds disagreeing with the timestamps by more than ``tolerance``. One scan."""
     elapsed = F.col("dropoff_datetime").cast("long") - F.col("pickup_datetime").cast("long")
     return filter_years(fact, since).groupBy(month_first_day("pickup_datetime").alias("month")).agg(
@@ -447,7 +447,7 @@ def trip_anomalies_per_month(fact: DataFrame, since: int = 2019, extreme_fare: i
         F.count_if(F.col("trip_miles") == 0).alias("zero_miles"),
         F.count_if(F.col("fare_amount") < 0).alias("negative_fare"),
         F.count_if(F.col("fare_amount") >= extreme_fare).alias("extreme_fare"),
-        F.count_if(F.col("dropoff_datetime") == F.col("pickup_datetime")).alias("zero_duration"),
+        F.count_if(F.col("trip_seconds") == 0).alias("zero_duration"),
         F.count_if(F.abs(F.col("trip_seconds") - elapsed) > tolerance).alias("duration_mismatch"),
     )
 
@@ -461,3 +461,31 @@ def area_trip_averages_by_month(fact: DataFrame, since: int = 2019) -> DataFrame
         F.avg(F.col("trip_seconds").cast(DoubleType())).alias("avg_seconds"),
         F.avg(F.col("fare_amount").cast(DoubleType())).alias("avg_fare"),
     )
+
+
+def tip_rate_by_payment_and_area(fact: DataFrame) -> DataFrame:
+    """Tips as a share of fares per year, pickup area and payment type. Both sums take only
+    trips whose tips are known, so that unknown tips don't count as none."""
+    known = F.col("tips_amount").isNotNull()
+    total = lambda name: F.sum(F.when(known, F.col(name))).cast("decimal(38,9)")
+    out = fact.groupBy(_year().alias("year"), PICKUP_NAME, "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"), total("fare_amount").alias("fare_sum"), total("tips_amount").alias("tips_sum")
+    )
+    return out.withColumn("tip_rate", F.when(F.col("fare_sum") != 0, F.col("tips_sum").cast("double") / F.col("fare_sum").cast("double")))
+
+
+def trip_speed_outliers(fact: DataFrame, highest: int = 100) -> DataFrame:
+    """Trips per month and company whose speed is impossible: over ``highest`` miles an hour,
+    negative, or covered in no time. Miles x 3600 is compared with seconds x ``highest``,
+    which is exact. Trips of 0 miles are never outliers."""
+    miles, seconds = F.col("trip_miles").cast("decimal(28,9)"), F.col("trip_seconds").cast("decimal(19,0)")
+    fast = (seconds > 0) & (miles * 3600 > seconds * highest)
+    backward = (miles < 0) & (seconds > 0) | (miles > 0) & (seconds < 0)
+    reversed_fast = (miles < 0) & (seconds < 0) & (-miles * 3600 > -seconds * highest)
+    outlier = (miles != 0) & ((seconds == 0) | fast | backward | reversed_fast)
+    out = fact.groupBy(month_first_day("pickup_datetime").alias("month"), "company_name").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(outlier).alias("speed_outliers"),
+        F.count_if(outlier & (seconds <= 0)).alias("timeless_outliers"),
+    )
+    return out.withColumn("share", ratio("speed_outliers", "trips"))

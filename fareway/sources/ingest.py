@@ -29,16 +29,15 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from fareway.session import configure
+from fareway.session import configure, run_folder
 from fareway.sources.extracts import extra_header_columns, file_month, parse_all, split_lines
 from fareway.sources.files import write_partitioned
 from fareway.sources.schemas import EXTRACT_TRIP_FIELDS
-from fareway.sources.tables import MAX_BROADCAST_ROWS, long_keys, path_exists, register_table
+from fareway.sources.tables import MAX_BROADCAST_ROWS, long_keys, partition_keys, path_exists, register_table
 
 # Rows the source delivers at most per monthly extract.
 DEFAULT_CAP = 3_000_000
@@ -130,7 +129,9 @@ def window_records(lines: DataFrame, windows: DataFrame) -> tuple[DataFrame, Dat
 RANK_PARTITION_ROWS = 2_000_000
 
 
-def cap_rows_per_window(records: DataFrame, cap: int = DEFAULT_CAP, rows_per_partition: int = RANK_PARTITION_ROWS) -> tuple[DataFrame, DataFrame]:
+def cap_rows_per_window(
+    records: DataFrame, cap: int | None = DEFAULT_CAP, rows_per_partition: int = RANK_PARTITION_ROWS, over_path: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Apply the per-window row cap; returns ``(kept rows, report)``.
 
     The report has one row per window holding rows: ``year, month, rows, kept,
@@ -141,14 +142,19 @@ def cap_rows_per_window(records: DataFrame, cap: int = DEFAULT_CAP, rows_per_par
     without gathering a window in one task: they are range-partitioned on that order
     (about ``rows_per_partition`` rows per task), sorted within each partition and
     numbered there; the first number and row count of every (partition, window) form
-    a small table whose running sums turn local numbers into ranks in the window.
+    a small table whose running sums turn local numbers into ranks in the window. The
+    numbered rows are stored once and both steps read that copy: range partitioning
+    samples its bounds anew in each run, so numbers of two runs would not match.
+
+    With ``over_path``, the rows over the cap are written there by year and month, so
+    that none is lost. ``cap=None`` keeps all rows.
     """
     spark = records.sparkSession
     counts = [(r["year"], r["month"], r["rows"]) for r in records.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")).collect()]
     report = spark.createDataFrame(
-        [(y, m, n, min(n, cap), n - min(n, cap)) for y, m, n in counts], CAP_REPORT_SCHEMA
+        [(y, m, n, n if cap is None else min(n, cap), 0 if cap is None else max(0, n - cap)) for y, m, n in counts], CAP_REPORT_SCHEMA
     )
-    over = [(y, m) for y, m, n in counts if n > cap]
+    over = [(y, m) for y, m, n in counts if cap is not None and n > cap]
     if not over:
         return records, report
 
@@ -162,6 +168,9 @@ def cap_rows_per_window(records: DataFrame, cap: int = DEFAULT_CAP, rows_per_par
         .sortWithinPartitions(*order)
         .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
+    numbered_path = run_folder(spark, "ingest-cap")
+    numbered.write.parquet(numbered_path)
+    numbered = spark.read.schema(numbered.schema).parquet(numbered_path)
     per_part = numbered.groupBy("_part", "year", "month").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("year", "month").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -174,6 +183,8 @@ def cap_rows_per_window(records: DataFrame, cap: int = DEFAULT_CAP, rows_per_par
     ranked = numbered.join(offsets, ["_part", "year", "month"])
     rank = F.col("_offset") + (F.col("_id") - F.col("_first")) + 1
     kept_over = ranked.where(rank <= cap).select(*records.columns)
+    if over_path:
+        write_partitioned(ranked.where(rank > cap).select(*records.columns), over_path)
     under = records.join(over_df, ["year", "month"], "left_anti")
     return under.unionByName(kept_over), report
 
@@ -197,7 +208,7 @@ def ingest_trip_extracts(
     end: dt.date,
     root: str,
     *,
-    cap: int = DEFAULT_CAP,
+    cap: int | None = DEFAULT_CAP,
     table_name: str = "taxi_raw",
 ) -> IngestResult:
     """Land the extracts of the span's whole months as a partitioned raw table.
@@ -205,7 +216,9 @@ def ingest_trip_extracts(
     ``root`` holds ``data/`` (the raw table, ``year=Y/month=M`` folders, month not
     zero-padded; header columns beyond the known raw schema are kept as text),
     ``quarantine/run=<id>/`` (this run's malformed lines with file name and line
-    number, by month) and ``cap_report/run=<id>/`` (this run's per-window counts).
+    number, by month), ``cap_report/run=<id>/`` (this run's per-window counts) and
+    ``over_cap/run=<id>/`` (this run's rows over the cap, if any). A month of the span
+    that gets no rows reads as empty afterwards, whatever it held before.
     """
     configure(spark)
     windows = month_windows(start, end)
@@ -224,7 +237,7 @@ def ingest_trip_extracts(
         try:
             window_lines(lines, wdf, extras).write.parquet(parsed_path)
             records, bad = split_window_lines(spark.read.parquet(parsed_path), extras)
-            kept, report = cap_rows_per_window(records, cap)
+            kept, report = cap_rows_per_window(records, cap, over_path=f"{root}/over_cap/run={run_id}")
             columns = RAW_OUTPUT_COLUMNS[:-2] + list(extras) + ["year", "month"]
             write_partitioned(kept.select(*columns), data_path)
             write_partitioned(bad, bad_path)
@@ -235,6 +248,10 @@ def ingest_trip_extracts(
     else:
         report = spark.createDataFrame([], CAP_REPORT_SCHEMA)
     table = _read_back(spark, table_name, data_path)
+    if windows and _exists(spark, data_path):
+        filled = {(r["year"], r["month"]) for r in report.collect()}
+        emptied = [w for w in windows if (w[0].year, w[0].month) not in filled]
+        table = _empty_months(spark, table, table_name, data_path, [(w[0].year, w[0].month) for w in emptied])
     quarantine = _read_or_empty(spark, bad_path, "file_name string, line_number long, fields long, expected_fields long, year long, month long")
     return IngestResult(table=table, cap_report=report, quarantine=quarantine, path=root, run_id=run_id)
 
@@ -244,23 +261,29 @@ def _read_back(spark: SparkSession, name: str, path: str) -> DataFrame:
         from fareway.sources.schemas import EXTRACT_TRIP_SCHEMA
 
         return spark.createDataFrame([], EXTRACT_TRIP_SCHEMA)
-    try:
-        table = register_table(spark, name, path)
-    except AnalysisException:  # the span produced no rows, so no files exist
+    if not partition_keys(spark, path):  # no span has produced rows yet
         from fareway.sources.schemas import EXTRACT_TRIP_SCHEMA
 
         return spark.createDataFrame([], EXTRACT_TRIP_SCHEMA)
+    table = register_table(spark, name, path)
     rest = [c for c in table.columns if c not in ("year", "month")]
     return long_keys(table, ["year", "month"]).select(*rest, "year", "month")
 
 
+def _empty_months(spark: SparkSession, table: DataFrame, name: str, path: str, months: list[tuple[int, int]]) -> DataFrame:
+    """Overwrite re-ingested months that got no rows with nothing. Writing partitions
+    replaces only months that have rows, so these would keep their earlier ones."""
+    held = [(y, m) for y, m in months if _exists(spark, f"{path}/year={y}/month={m}")]
+    nothing = spark.createDataFrame([], table.drop("year", "month").schema)
+    for year, month in held:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (year={year}, month={month}) SELECT * FROM {{nothing}}", nothing=nothing)
+    return _read_back(spark, name, path) if held else table
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a partitioned side table; a run that wrote no rows leaves no files."""
-    if _exists(spark, path):
-        try:
-            return long_keys(spark.read.parquet(path), ["year", "month"])
-        except AnalysisException:
-            pass
+    if partition_keys(spark, path):
+        return long_keys(spark.read.parquet(path), ["year", "month"])
     return spark.createDataFrame([], schema)
 
 

@@ -6,6 +6,8 @@ tables over those paths, so nothing lands in a machine-local warehouse folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -59,37 +61,10 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-# Row counts of lookups already measured in this process, by semantic plan hash.
-_LOOKUP_ROWS: dict[int, int] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else None. For
-    relations derived from the data the size is measured every time (one job that
-    stops reading after ``max_rows + 1`` rows)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else None
-
-
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast only when its row count is proven small.
-
-    The count reads at most ``max_rows + 1`` rows of the (small) lookup and is
-    remembered per semantic plan, so a lookup used by many jobs of one process is
-    counted once. Above the bound the DataFrame is returned unchanged and the planner
-    picks a shuffle join instead. The remembered count only steers the join strategy,
-    never the result.
-    """
-    try:
-        key = df.semanticHash()
-    except Exception:
-        key = None
-    n = _LOOKUP_ROWS.get(key) if key is not None else None
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        if key is not None:
-            _LOOKUP_ROWS[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+    """Mark a lookup for broadcast only when its row count, taken anew each time, is
+    within the bound. Above it the planner picks a shuffle join; the result is the same."""
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 VERSION_PREFIX = "version-"
@@ -98,7 +73,6 @@ VERSION_PREFIX = "version-"
 def new_version_path(root: str) -> str:
     """A new version folder under ``root``; names sort by creation time."""
     import time
-    import uuid
 
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
@@ -145,24 +119,43 @@ def read_table_version(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(latest_version(spark, root))
 
 
+def partition_keys(spark: SparkSession, path: str) -> list[str]:
+    """The keys of the ``key=value`` folders under ``path``, outermost first."""
+    fs, at = _fs_path(spark, path)
+    keys = []
+    while at is not None and fs.exists(at):
+        folders = [st.getPath() for st in fs.listStatus(at) if st.isDirectory() and "=" in st.getPath().getName()]
+        at = folders[0] if folders else None
+        keys += [at.getName().split("=")[0]] if folders else []
+    return keys
+
+
 def register_table(spark: SparkSession, name: str, path: str, *, recover_partitions: bool = True) -> DataFrame:
-    """Register Parquet folders in place as an external table; partition keys come
-    from the ``key=value`` folder names, and every partition present on disk is
-    discovered. Re-registering a name only replaces the catalog entry of an external
-    table; a managed table of that name is refused, since dropping it would delete
-    its data."""
-    if spark.catalog.tableExists(name):
-        kind = (spark.catalog.getTable(name).tableType or "").upper()
-        if kind == "MANAGED":
-            raise ValueError(f"table {name} is a managed table; choose another name")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if recover_partitions:
-        try:
-            spark.catalog.recoverPartitions(name)
-        except Exception:
-            # A table without partition columns has nothing to recover.
-            pass
+    """Register Parquet folders in place as an external table.
+
+    Partition keys come from the ``key=value`` folder names, and the columns are those of
+    all files together, so a column that only earlier months have stays readable. The table
+    is first registered under a name of its own; only when that has worked does ``name``
+    move to it, so after a failure the earlier table is still there. A managed table of that
+    name is refused, since dropping it would delete its data."""
+    known = spark.catalog.tableExists(name)
+    if known and (spark.catalog.getTable(name).tableType or "").upper() == "MANAGED":
+        raise ValueError(f"table {name} is a managed table; choose another name")
+    keys = partition_keys(spark, path) if recover_partitions else []
+    fields = spark.read.option("mergeSchema", True).parquet(path).schema.fields
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    parts = f"PARTITIONED BY ({', '.join(f'`{k}`' for k in keys)})" if keys else ""
+    new = f"{name}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {new} ({columns}) USING parquet {parts} LOCATION '{path}'")
+    try:
+        if keys:
+            spark.catalog.recoverPartitions(new)
+    except Exception:
+        spark.sql(f"DROP TABLE {new}")
+        raise
+    if known:
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
     return spark.table(name)
 
 

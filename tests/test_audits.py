@@ -42,10 +42,9 @@ def test_misfiled_and_cap(spark):
     assert cap == [(2023, 1, 2, 1, 1), (2023, 2, 1, 1, 0)]
 
 
-def test_rows_of_repeated_ids_picks_or_falls_back(spark):
+def test_rows_of_repeated_ids_are_picked(spark):
     rows = [trip(trip_id="a"), trip(trip_id="a"), trip(trip_id="b"), trip(trip_id="c", fare=3.0), trip(trip_id="c")]
     raw = raw_frame(spark, rows)
     assert sorted(r["trip_id"] for r in audits.rows_of_repeated_ids(raw).collect()) == ["a", "a", "c", "c"]
-    assert audits.rows_of_repeated_ids(raw, max_ids=1).count() == 5
     dup = {tuple(r) for r in audits.exact_duplicate_raw_rows(raw).collect()}
     assert dup == {(2023, 1, 5, 4, 1)}

@@ -134,3 +134,37 @@ def test_span_without_whole_month_writes_nothing(spark, workdir):
     files = {"taxi_trips_2019_01_a.csv": [_line("j1", "2019-01-03T10:00:00.000")]}
     result = ingest_trip_extracts(spark, _lines(spark, files), dt.date(2019, 1, 1), dt.date(2019, 1, 20), f"{workdir}/raw")
     assert result.table.count() == 0 and result.cap_report.count() == 0
+
+
+def test_cap_keeps_exactly_the_first_rows_each_time(spark, workdir):
+    """Enough stored rows that range partitioning samples its bounds."""
+    from pyspark.sql import functions as F
+
+    from fareway.sources.ingest import cap_rows_per_window
+
+    path = f"{workdir}/many"
+    start = F.timestamp_seconds(F.lit(1_546_300_800) + F.pmod(F.xxhash64("id"), F.lit(50_000)))
+    made = spark.range(600_000).select(F.sha1(F.col("id").cast("string")).alias("trip_id"), start.alias("trip_start_timestamp"), F.lit(2019).cast("long").alias("year"), F.lit(1).cast("long").alias("month"))
+    made.write.parquet(path)
+    rows = spark.read.parquet(path)
+    digest = lambda df: tuple(df.agg(F.count("*"), F.expr("bit_xor(xxhash64(trip_id))")).first())
+    want = digest(rows.orderBy("trip_start_timestamp", "trip_id").limit(200_000))
+    for run in range(3):
+        over = f"{workdir}/over{run}"
+        kept, _ = cap_rows_per_window(rows, cap=200_000, rows_per_partition=50_000, over_path=over)
+        assert digest(kept) == want
+        assert spark.read.parquet(over).count() == 400_000
+    assert cap_rows_per_window(rows, cap=None)[0].count() == 600_000
+
+
+def test_month_without_good_rows_reads_as_empty_and_extra_columns_stay(spark, workdir):
+    header = HEADER + ",dispatch_note"
+    first = [("taxi_trips_2019_01_a.csv", 1, HEADER), ("taxi_trips_2019_01_a.csv", 2, _line("j1", "2019-01-03T10:00:00.000")),
+             ("taxi_trips_2019_02_a.csv", 1, header), ("taxi_trips_2019_02_a.csv", 2, _line("f1", "2019-02-03T10:00:00.000") + ",hello"),
+             ("taxi_trips_2019_03_a.csv", 1, HEADER), ("taxi_trips_2019_03_a.csv", 2, _line("m1", "2019-03-03T10:00:00.000"))]
+    root = f"{workdir}/raw"
+    ingest_trip_extracts(spark, spark.createDataFrame(first, EXTRACT_LINE_SCHEMA), dt.date(2019, 1, 1), dt.date(2019, 4, 1), root)
+    again = _lines(spark, {"taxi_trips_2019_01_a.csv": [_line("late", "2019-05-03T10:00:00.000")], "taxi_trips_2019_03_a.csv": [_line("m2", "2019-03-04T10:00:00.000")]})
+    ingest_trip_extracts(spark, again, dt.date(2019, 1, 1), dt.date(2019, 2, 1), root)
+    result = ingest_trip_extracts(spark, again, dt.date(2019, 3, 1), dt.date(2019, 4, 1), root)
+    assert {r["trip_id"]: r["dispatch_note"] for r in result.table.collect()} == {"f1": "hello", "m2": None}

@@ -120,3 +120,31 @@ def test_shares_sum_to_one(spark, sf001):
     heat = R.pickup_heatmap(f).agg(F.sum("trips")).first()[0]
     mix = R.payment_mix(f).agg(F.sum("area_trips")).first()[0]
     assert heat == mix
+
+
+def test_anomalies_count_trips_of_no_seconds(spark):
+    start = dt.datetime(2023, 1, 1, 8)
+    rows = [trip(trip_seconds=0), trip(end=start, start=start, trip_seconds=300), trip(trip_miles=0.0), trip(fare=-1.0), trip(fare=1000.0)]
+    row = R.trip_anomalies_per_month(fact(spark, rows)).first()
+    assert (row["trips"], row["zero_duration"], row["zero_miles"], row["negative_fare"], row["extreme_fare"]) == (5, 1, 1, 1, 1)
+
+
+def test_tip_rate_takes_only_known_tips(spark):
+    rows = [trip(fare=10.0, tips=2.0), trip(fare=30.0, tips=None), trip(fare=0.0, tips=1.0, payment_type="Credit Card"), trip(tips=None, payment_type="Mobile")]
+    out = {r["payment_type"]: (r["trips"], r["fare_sum"], r["tips_sum"], r["tip_rate"]) for r in R.tip_rate_by_payment_and_area(fact(spark, rows)).collect()}
+    assert out == {"Cash": (2, 10, 2, 0.2), "Credit Card": (1, 0, 1, None), "Mobile": (1, None, None, None)}
+
+
+def test_speed_outliers_at_the_limit(spark):
+    cases = [(5.0, 180), (5.01, 180), (1.0, 0), (0.0, 0), (-1.0, 60), (1.0, -60), (None, 0), (1.0, None)]
+    row = R.trip_speed_outliers(fact(spark, [trip(trip_miles=m, trip_seconds=s) for m, s in cases])).first()
+    assert row["speed_outliers"] == 4 and row["timeless_outliers"] == 2 and row["trips"] == row["speed_outliers"] / row["share"]
+
+
+def test_growth_reports_worked_out_by_hand(spark):
+    at = lambda year: dt.datetime(year, 5, 1, 8)
+    rows = [trip(start=at(2022))] * 2 + [trip(start=at(2023))] * 3 + [trip(start=at(2023), company="Beta Taxi", dropoff_community_area=7)]
+    table = fact(spark, rows)
+    for report, name in ((R.company_yoy_growth, "Alpha"), (R.dropoff_area_yoy_growth, "Area 32")):
+        grown = [tuple(r) for r in report(table).collect() if name in tuple(r)]
+        assert len(grown) == 1 and {2, 3, 50} <= set(grown[0])
