@@ -47,36 +47,47 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], entries: dict[tuple[int, str], list[int]]):
         self.languages = languages
-        self.tables: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
+        self.places: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+        sizes = np.array([size for size, _ in entries], np.int64)
+        counts = np.array(list(entries.values()), np.float64).reshape(len(entries), len(languages))
         totals = np.ones((LONGEST_GRAM + 1, len(languages)))
-        for (size, _), counts in entries.items():
-            totals[size] += counts
-        for (size, entry), counts in entries.items():
-            self.tables[size][entry] = np.log((np.array(counts) + 0.5) / totals[size])
-        self.memo: dict[str, np.ndarray] = {}
+        np.add.at(totals, sizes, counts)
+        self.known = np.log((counts + 0.5) / totals[sizes])
+        for place, (size, entry) in enumerate(entries):
+            self.places[size][entry] = place
+        self.rows: dict[str, int] = {}
+        self.scores = np.zeros((0, len(languages)))
 
     def word(self, word: str) -> np.ndarray:
         """Log frequency of a word in each language, or of its longest known n-grams."""
-        if (known := self.tables[0].get(word)) is not None:
-            return known
+        if (place := self.places[0].get(word)) is not None:
+            return self.known[place]
         for size in range(LONGEST_GRAM, 0, -1):
-            if found := [self.tables[size][gram] for gram in grams(word, size) if gram in self.tables[size]]:
-                return np.mean(found, axis=0)
+            places = self.places[size]
+            if found := [places[gram] for gram in grams(word, size) if gram in places]:
+                return self.known[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the scores of words that were not met before."""
+        new = [word for word in words if word not in self.rows]
+        if len(self.rows) + len(new) > len(self.scores):
+            self.scores = np.concatenate([self.scores, np.zeros((len(self.scores) + len(new), len(self.languages)))])
+        for word in new:
+            self.scores[len(self.rows)] = self.word(word)
+            self.rows[word] = len(self.rows)
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability; ``und`` and 0.0 for a
         text without letters. Ties go to the language first in order."""
         words = words_of(text or "")
         if not self.languages or not any(any(map(str.isalpha, word)) for word in words):
             return UNDETERMINED, 0.0
-        if len(self.memo) > _MEMO_ENTRIES:
-            self.memo.clear()
-        total = np.zeros(len(self.languages))
-        for word, times in Counter(words).items():
-            if (scores := self.memo.get(word)) is None:
-                scores = self.memo[word] = self.word(word)
-            total += times * scores
+        if len(self.rows) > _MEMO_ENTRIES:
+            self.rows.clear()
+        self._learn(set(words))
+        rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        total = self.scores[rows].sum(axis=0)
         best = int(total.argmax())
         return self.languages[best], 1 / float(np.exp(np.maximum(total - total[best], -700)).sum())
 
