@@ -1,236 +1,156 @@
 """Near-duplicate lines across documents: of each group of similar lines one stays.
 
 Lines are compared by their character shingles, with case and outer white space set aside.
-Every shingle is hashed. From each of ``BANDS`` starting points in the range of hashes, the
-next ``ROWS`` smallest hashes of a line make one band; two lines with similarity s agree in
-a band with probability s ** ROWS, so lines of similarity 0.8 share a band in 99.5 % of
-cases. Lines that share a band are candidates, their exact Jaccard similarity is computed
-from the texts, and a distributed union-find turns the links into groups.
+Every shingle is hashed into one of 16 bins, and the smallest hash of each bin makes up a
+line's signature. The bins lie in a square of four by four; each row, column and diagonal
+is a band. Two lines of similarity 0.8 agree in all four bins of some band in about 99 % of
+cases. Lines that share a band are candidates, those whose signatures agree enough are
+compared by the exact Jaccard similarity of their shingles, and a distributed union-find
+turns the links into groups. All of this is done with column functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.components import connected_components
-from fareway.llm.simhash import spanning_links
 from fareway.llm.storage import stored
-from fareway.llm.text import by_size, map_texts
 
 SHINGLE = 8
-BANDS, ROWS = 10, 4
 SIMILARITY = 0.8
-NEIGHBOURS = 8
-BLOCK = 256
-_HASH_BITS = 44
-_MEMO_LINES = 1_000_000
-
-
-def normal(line: str) -> str:
-    return line.strip().lower()
-
-
-def line_id(line: str) -> int:
-    """A 64-bit id of a normalised line, as a signed number."""
-    found = xxhash.xxh3_64_intdigest(line.encode())
-    return found - (1 << 64) if found >> 63 else found
-
-
-def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of many lines, sorted within each line, and where each line's
-    begin. A line is read with end marks behind it, so that it has a shingle for each of its
-    characters, however short it is."""
-    marks = "\0" * (SHINGLE - 1)
-    codes = np.frombuffer((marks.join(lines) + marks).encode("utf-32-le"), "<u4").astype(np.uint64)
-    lengths = np.array([len(line) for line in lines], np.int64)
-    owner = np.repeat(np.arange(len(lines), dtype=np.uint64), lengths)
-    starts = np.arange(len(owner)) + owner.astype(np.int64) * len(marks)
-    with np.errstate(over="ignore"):
-        rolled = codes[: len(codes) - len(marks)].copy()
-        for i in range(1, SHINGLE):
-            rolled *= np.uint64(0x9E3779B97F4A7C15)
-            rolled += codes[i : len(codes) - len(marks) + i]
-        rolled = rolled[starts]
-        rolled ^= rolled >> np.uint64(32)
-        rolled *= np.uint64(0xD6E8FEB86659FD93)
-    keys = np.sort(owner << np.uint64(_HASH_BITS) | rolled >> np.uint64(64 - _HASH_BITS))
-    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
-    return keys, np.searchsorted(keys, np.arange(len(lines) + 1, dtype=np.uint64) << np.uint64(_HASH_BITS))
-
-
-def band_values(lines: list[str]) -> np.ndarray:
-    """The bands of each (non-empty) line: one row a line, one 64-bit value a band."""
-    keys, begins = shingle_hashes(lines)
-    hashes = keys & np.uint64(2**_HASH_BITS - 1)
-    sizes, line = np.diff(begins), np.arange(len(lines), dtype=np.uint64) << np.uint64(_HASH_BITS)
-    values = np.empty((len(lines), BANDS), np.uint64)
-    with np.errstate(over="ignore"):
-        for band in range(BANDS):
-            first = np.searchsorted(keys, line | np.uint64(band * 2**_HASH_BITS // BANDS)) - begins[:-1]
-            value = np.full(len(lines), band + 1, np.uint64)
-            for row in range(ROWS):
-                value = (value ^ hashes[begins[:-1] + (first + row) % sizes]) * np.uint64(0x9FB21C651E98DF25)
-                value ^= value >> np.uint64(29)
-            values[:, band] = value
-    return values.view(np.int64)
-
-
-@lru_cache(1_000)
-def _shingles(line: str) -> np.ndarray:
-    return shingle_hashes([line])[0]
-
-
-def similarity(left: str, right: str) -> float:
-    """Jaccard similarity of two normalised lines' shingles."""
-    a, b = _shingles(left), _shingles(right)
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return common / max(1, len(a) + len(b) - common)
-
-
-def signed_lines(docs: DataFrame) -> DataFrame:
-    """Every line with text in it: ``doc_id``, ``line_no`` (from 0), ``line`` (its id), and its
-    ``bands`` where a task meets the line for the first time."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for keys, texts in by_size(batch):
-                rows, new = [], {}
-                for key, text in zip(keys, texts):
-                    for number, line in enumerate(map(normal, text.split("\n"))):
-                        if line:
-                            found = line_id(line)
-                            if found not in seen:
-                                seen.add(found)
-                                new[len(rows)] = line
-                            rows.append((key, number, found))
-                if len(seen) > _MEMO_LINES:
-                    seen.clear()
-                bands = dict(zip(new, band_values(list(new.values())).tolist())) if new else {}
-                if rows:
-                    columns = [*zip(*rows), [bands.get(i) for i in range(len(rows))]]
-                    kinds = [batch["doc_id"].type, pa.int32(), pa.int64(), pa.list_(pa.int64())]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "line_no", "line", "bands"])
-
-    return map_texts(docs, sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line_no int, line long, bands array<long>")
-
-
-def _shared_bands(lines: DataFrame) -> DataFrame:
-    """``band`` and ``line`` for bands that two different lines have."""
-
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((2, 0), np.int64)
-        for batch in batches:
-            rows = np.concatenate([last, [batch["band"].to_numpy(), batch["line"].to_numpy()]], axis=1)
-            same_band = rows[0, 1:] == rows[0, :-1]
-            new = np.concatenate([[True], ~(same_band & (rows[1, 1:] == rows[1, :-1]))])
-            rows = rows[:, new]
-            same_band = rows[0, 1:] == rows[0, :-1]
-            kept = np.concatenate([[False], same_band]) | np.concatenate([same_band, [False]])
-            # The last row waits for the next batch; it goes out twice if both sides share its band.
-            last = rows[:, -1:]
-            if kept.any():
-                yield pa.RecordBatch.from_arrays([pa.array(rows[0, kept]), pa.array(rows[1, kept])], ["band", "line"])
-
-    exploded = lines.select(F.explode("bands").alias("band"), "line").repartition("band").sortWithinPartitions("band", "line")
-    return exploded.mapInArrow(shared, "band long, line long").distinct()
-
-
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose lines are similar enough."""
+SIDE = 4
+BINS = SIDE * SIDE
+#: Equal bins from which two lines are compared exactly. Lines of similarity 0.8 have as
+#: many in 99.8 % of cases.
+AGREEING = 8
+#: Lines of one band that are compared in one step; larger bands are cut into such blocks.
+BLOCK = 1_000
+#: Shingles are cut from pieces of this length, as finding a place in a long text takes long.
+PIECE = 32
+_BANDS = [
+    *([SIDE * i + j for j in range(SIDE)] for i in range(SIDE)),
+    *([SIDE * j + i for j in range(SIDE)] for i in range(SIDE)),
+    *([SIDE * j + (i + j) % SIDE for j in range(SIDE)] for i in range(SIDE)),
+]
+_WHITE = " \t\r\f\v"
+
+
+def lines_of(docs: DataFrame) -> DataFrame:
+    """Every line with text in it: ``doc_id``, ``line_no`` (from 0), its normalised ``text``
+    and the hash of that, ``line``."""
+    cut = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("line_no", "raw"))
+    normal = cut.select("doc_id", "line_no", F.lower(F.btrim("raw", F.lit(_WHITE))).alias("text"))
+    return normal.where("text != ''").withColumn("line", F.xxhash64("text"))
+
+
+def _pieces(text: Column) -> Column:
+    """A text in pieces that overlap by one character less than a shingle. End marks behind
+    the text give it a shingle for each of its characters, however short it is."""
+    piece = f"(?s)(?=(.{{1,{PIECE + SHINGLE - 1}}})).{{1,{PIECE}}}"
+    return F.regexp_extract_all(F.concat(text, F.lit("\0" * (SHINGLE - 1))), F.lit(piece), F.lit(1))
+
+
+def _places(piece: Column) -> Column:
+    return F.sequence(F.lit(1), F.length(piece) - (SHINGLE - 1))
+
+
+def signatures(lines: DataFrame) -> DataFrame:
+    """``line`` and ``bins`` (the smallest shingle hash in each bin, null in an empty one) of
+    every distinct line. Copies of a line fall together before anything is shuffled."""
+    pieces = lines.select("line", F.explode(_pieces(F.col("text"))).alias("piece")).where(F.length("piece") >= SHINGLE)
+    placed = pieces.select("line", "piece", F.explode(_places(F.col("piece"))).alias("at"))
+    hashed = placed.select("line", F.hash(F.substring("piece", F.col("at"), F.lit(SHINGLE))).alias("hash"))
+    own = F.col("hash").bitwiseAND(BINS - 1)
+    least = hashed.groupBy("line").agg(*(F.min(F.when(own == n, F.col("hash"))).alias(f"bin{n}") for n in range(BINS)))
+    return least.select("line", F.array(*(f"bin{n}" for n in range(BINS))).alias("bins"))
+
+
+def _banded(signed: DataFrame) -> DataFrame:
+    """``band`` and ``line``; a band whose bins are all empty says nothing and is left out."""
+    value = lambda n, own: F.when(F.coalesce(*(F.get("bins", F.lit(b)) for b in own)).isNotNull(), F.xxhash64(F.lit(n), *(F.coalesce(F.get("bins", F.lit(b)), F.lit(b)) for b in own)))
+    bands = F.array(*(value(n, own) for n, own in enumerate(_BANDS)))
+    return signed.select(F.explode(bands).alias("band"), "line").where("band is not null")
 
-    spark = pairs.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = [similarity(a.as_py(), b.as_py()) >= SIMILARITY for a, b in zip(batch["left"], batch["right"])]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    left = texts.select(F.col("line").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("line").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").repartition(tasks).mapInArrow(check, "a long, b long")
-
-
-def similar_pairs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all two lines that are similar enough. The shingles that two lines share
-    are counted for all pairs at once, as a product of line-by-shingle tables."""
-    keys, begins = shingle_hashes(lines)
-    owner = (keys >> np.uint64(_HASH_BITS)).astype(np.int64)
-    _, shingle, holders = np.unique(keys & np.uint64(2**_HASH_BITS - 1), return_inverse=True, return_counts=True)
-    again = np.cumsum(holders > 1) - 1  # shingles that only one line holds are shared by none
-    owner, shingle = owner[holders[shingle] > 1], again[shingle[holders[shingle] > 1]]
-    common = np.zeros((len(lines), len(lines)), np.float32)
-    for start in range(0, int(again[-1]) + 1 if len(again) else 0, 4_096):
-        here = (shingle >= start) & (shingle < start + 4_096)
-        table = np.zeros((len(lines), 4_096), np.float32)
-        table[owner[here], shingle[here] - start] = 1
-        common += table @ table.T
-    sizes = np.diff(begins)
-    return np.nonzero(np.triu(common >= SIMILARITY * (sizes[:, None] + sizes - common), 1))
-
-
-def _linked_in_blocks(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that join all similar lines of a band. A band with many lines is cut into
-    blocks, and every two blocks meet in a task of their own."""
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = rows.select("band", "line", blocks.alias("blocks")).withColumn("own", F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int"))
-    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("band", "line", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["line"].to_numpy()
-        return pd.DataFrame(spanning_links((ids, ids), *similar_pairs(group["text"].tolist())), columns=["a", "b"], dtype="int64")
+def _agreeing(left: str, right: str) -> Column:
+    """Whether two signatures have enough equal bins to be worth an exact comparison."""
+    equal = [F.get(left, F.lit(n)).eqNullSafe(F.get(right, F.lit(n))).cast("int") for n in range(BINS)]
+    return sum(equal[1:], equal[0]) >= AGREEING
 
-    return met.join(texts, "line").groupBy("band", "low", "high").applyInPandas(compare, "a long, b long").distinct()
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line`` and ``text`` of the wanted lines, each fetched from one document that has it."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, numbers in zip(batch["text"], batch["numbers"].to_pylist()):
-                lines = text.as_py().split("\n")
-                rows += [(line_id(line), line) for line in (normal(lines[n]) for n in numbers)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.string()))], ["line", "text"])
+def _shingles(text: str) -> Column:
+    """The distinct shingles of a text, as 64-bit hashes."""
+    cut = lambda piece: F.transform(_places(piece), lambda at: F.xxhash64(F.substring(piece, at, F.lit(SHINGLE))))
+    whole = F.filter(_pieces(F.col(text)), lambda piece: F.length(piece) >= SHINGLE)
+    return F.array_distinct(F.flatten(F.transform(whole, cut)))
 
-    places = wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
-    found = map_texts(docs.select("doc_id", "text").join(places, "doc_id"), cut, "line long, text string", "numbers")
-    return found.dropDuplicates(["line"])
+
+def similar(left: str, right: str) -> Column:
+    """Whether the Jaccard similarity of two texts' shingles is high enough."""
+
+    def compare(both: Column) -> Column:
+        sizes = F.size(both["a"]) + F.size(both["b"])
+        return _with(F.size(F.array_intersect(both["a"], both["b"])), lambda common: common >= SIMILARITY * (sizes - common))
+
+    return _with(F.struct(_shingles(left).alias("a"), _shingles(right).alias("b")), compare)
+
+
+def _side(table: DataFrame, line: str, column: str, name: str) -> DataFrame:
+    return table.select(F.col("line").alias(line), F.col(column).alias(name))
+
+
+def _links(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose lines are similar enough."""
+    pairs = stored(pairs, "line-dedup")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    texts = stored(lines.join(wanted, "line", "left_semi").select("line", "text").dropDuplicates(["line"]), "line-dedup")
+    both = pairs.join(_side(texts, "a", "text", "left"), "a").join(_side(texts, "b", "text", "right"), "b")
+    return stored(both.where(similar("left", "right")).select("a", "b"), "line-dedup")
+
+
+def _across_groups(rows: DataFrame, signed: DataFrame) -> DataFrame:
+    """Agreeing pairs of lines that share a band but no group yet. A band with many lines is
+    cut into blocks, and every two blocks meet under a key of their own."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = rows.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int"))
+    met = own.join(signed, "line").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "line", "component", "bins")
+    left, right = met.where("own = low").alias("l"), met.where("own = high").alias("r")
+    same = [F.col(f"l.{key}") == F.col(f"r.{key}") for key in ("band", "low", "high")]
+    apart = (F.col("l.component") != F.col("r.component")) & ((F.col("l.low") != F.col("l.high")) | (F.col("l.line") < F.col("r.line")))
+    found = left.join(right, [*same, apart, _agreeing("l.bins", "r.bins")])
+    return found.select(F.least("l.line", "r.line").alias("a"), F.greatest("l.line", "r.line").alias("b")).distinct()
 
 
-def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def similar_lines(lines: DataFrame) -> DataFrame:
     """``line`` and ``component`` for all lines similar to another one.
 
-    In each band every line is first compared with the ``NEIGHBOURS`` that follow it in the
-    random order of their ids, which joins nearly all lines of a large group. Lines that this
-    leaves in different groups are then all compared with each other, so no link is lost,
-    while the many lines of one group are never all paired among themselves.
+    In each band every line is first compared with the band's smallest line, which joins
+    nearly all lines of a large group. Lines that this leaves in different groups are then
+    compared with each other, so no link is lost, while the many lines of one group are never
+    all paired among themselves.
     """
-    shared = stored(_shared_bands(lines), "line-dedup")
-    candidates = shared.select("line").distinct()
-    places = lines.where("bands is not null").join(candidates, "line").groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
-    texts = stored(_texts(docs, places.select("at.*")), "line-dedup")
-    order = Window.partitionBy("band").orderBy("line")
-    following = F.array(*(F.lead("line", i).over(order) for i in range(1, NEIGHBOURS + 1)))
-    followed = shared.select(F.col("line").alias("a"), following.alias("following"))
-    first = followed.select("a", F.explode("following").alias("b")).where("b is not null").distinct()
-    links = stored(_verified(first, texts), "line-dedup")
-    groups = stored(connected_components(links, "a", "b"), "line-dedup").select(F.col("node").alias("line"), "component")
-    placed = shared.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    signed = stored(signatures(lines), "line-dedup")
+    banded = _banded(signed)
+    shared = banded.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first != last")
+    met = stored(banded.join(stored(shared.select("band", "first"), "line-dedup"), "band"), "line-dedup")
+    first = met.where("line != first").select(F.col("first").alias("a"), F.col("line").alias("b")).distinct()
+    near = first.join(_side(signed, "a", "bins", "left"), "a").join(_side(signed, "b", "bins", "right"), "b").where(_agreeing("left", "right"))
+    links = _links(near.select("a", "b"), lines)
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "line")
+    placed = met.join(groups, "line", "left").select("band", "line", F.coalesce("component", "line").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    open_rows = placed.join(mixed.where(f"low != high and n > {NEIGHBOURS + 1}").select("band", "n"), "band")
-    return connected_components(links.union(_linked_in_blocks(open_rows, texts)), "a", "b").withColumnRenamed("node", "line")
+    rows = placed.join(mixed.where("low != high and n > 2").select("band", "n"), "band")
+    more = _links(_across_groups(rows, signed), lines)
+    return connected_components(links.union(more), "a", "b").withColumnRenamed("node", "line")
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
@@ -242,8 +162,8 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     that occurs twice counts as one document whose lines all repeat within it. Other columns
     are ignored.
     """
-    lines = stored(signed_lines(docs.where("doc_id is not null")), "line-dedup")
-    groups = stored(similar_lines(docs, lines), "line-dedup")
+    lines = lines_of(docs.where("doc_id is not null"))
+    groups = stored(similar_lines(lines), "line-dedup")
     placed = lines.select("doc_id", "line_no", "line").join(groups, "line", "left").withColumn("group", F.coalesce("component", "line"))
     placed = placed.select("doc_id", "line_no", "group")
     at = F.struct("doc_id", "line_no")

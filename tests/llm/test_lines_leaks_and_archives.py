@@ -124,11 +124,15 @@ def test_members_are_found_through_both_directories(monkeypatch, limit):
         assert web_archive.read_range(out, web_archive.data_start(out, found[name]), found[name].size) == content
 
 
-def test_pairs_of_a_block_equal_comparing_each_two():
+def test_similarity_equals_that_of_plain_shingle_sets(spark):
     rng = random.Random(2)
-    lines = []
-    for _ in range(8):
+    pairs = [("abc", "abc"), ("abc", "abd"), ("é" * 50, "é" * 51), ("🙂 " * 40, "🙂 " * 39 + "x")]
+    for _ in range(40):
         base = "".join(rng.choices("abcdefg ", k=rng.randrange(20, 200)))
-        lines += {base[:at] + "x" + base[at + 1 :] for at in (3, len(base) // 2, len(base) - 2)} | {base}
-    expected = {(i, j) for i, a in enumerate(lines) for j, b in enumerate(lines) if i < j and line_dedup.similarity(a, b) >= 0.8}
-    assert expected and set(zip(*map(list, line_dedup.similar_pairs(lines)))) == expected
+        at = rng.randrange(len(base))
+        pairs.append((base, base[:at] + "x" + base[at + 1 :]))
+    jaccard = lambda a, b: len(a & b) / len(a | b)
+    expected = [jaccard(shingle_set(a), shingle_set(b)) >= 0.8 for a, b in pairs]
+    table = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    found = table.select("n", line_dedup.similar("a", "b").alias("similar")).orderBy("n").collect()
+    assert [row["similar"] for row in found] == expected and {True, False} == set(expected)
