@@ -149,33 +149,3 @@ def quality_report(staging: DataFrame, dimension: DataFrame, fact: DataFrame) ->
         .unionByName(model_check_counts("dimension", dimension, DIMENSION_CHECKS))
         .unionByName(model_check_counts("fact", fact, FACT_CHECKS, parents))
     )
-
-
-def quality_report_for_models(staging: DataFrame, dimension: DataFrame, fact: DataFrame) -> DataFrame:
-    """``quality_report`` for a fact known to be ``fact_trips(staging, dimension)``.
-
-    The dimension's checks run first (a few dozen rows). When its ids are unique,
-    each staging row has exactly one fact row, so every staging check equals the
-    same check on the fact; the fact's checks are then computed in one pass and
-    reported for both models. Otherwise staging and fact are checked separately.
-    The result is small (one row per check) and is returned as a local relation.
-    """
-    spark = fact.sparkSession
-    dim_rows = model_check_counts("dimension", dimension, DIMENSION_CHECKS).collect()
-    ids_unique = any(
-        r["column_name"] == "community_area_id" and r["check_name"] == "unique" and r["failures"] == 0 for r in dim_rows
-    )
-    if not ids_unique:
-        return quality_report(staging, dimension, fact)
-    parents = {"dimension": dimension}
-    fact_rows = model_check_counts("fact", fact, FACT_CHECKS, parents).collect()
-    by_check = {(r["column_name"], r["check_name"]): r["failures"] for r in fact_rows}
-    staging_keys = (
-        [(c, "unique") for c in STAGING_CHECKS.unique]
-        + [(c, "not_null") for c in STAGING_CHECKS.not_null]
-        + [(c, "accepted_values") for c in STAGING_CHECKS.accepted_values]
-        + [(c, "relationships") for c in STAGING_CHECKS.relationships]
-    )
-    rows = [("staging", c, k, by_check[(c, k)], by_check[(c, k)] == 0) for c, k in staging_keys]
-    rows += [tuple(r) for r in dim_rows] + [tuple(r) for r in fact_rows]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)

@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators.quality import quality_report_for_models as _quality_report
+from fareway.operators.quality import quality_report as _quality_report
 from fareway.plans import approx, audits, reports
 from fareway.plans.models import dev_sample
 from fareway.plans.refresh import refresh_reports as _refresh_reports
@@ -47,9 +47,6 @@ from fareway.sources.tables import (
 
 log = logging.getLogger(__name__)
 
-# The span every landed extract falls in: trips run from late 2018 to the end of 2023.
-FULL_SPAN = (dt.date(2018, 1, 1), dt.date(2024, 1, 1))
-
 
 # Pickup years the year-bounded reports read; stated on the raw scan as well.
 SINCE_2019 = (2019, None)
@@ -392,10 +389,13 @@ def parse_extract_csv(spark, root):
     return parse_extract_lines(read_extract_lines(spark, root))
 
 
-def ingest_trip_extracts(spark, root, start: dt.date = FULL_SPAN[0], end: dt.date = FULL_SPAN[1], cap: int = ingest.DEFAULT_CAP):
-    """Land every extract month of the span as the partitioned raw table."""
+def ingest_trip_extracts(spark, root, start: dt.date | None = None, end: dt.date | None = None, cap: int | None = ingest.DEFAULT_CAP):
+    """Land every extract month of the span as the partitioned raw table. Without a start or
+    an end, the span reaches to the first or the last month that has a file."""
     out = run_folder(spark, "ingest")
-    result = ingest.ingest_trip_extracts(spark, read_extract_lines(spark, root), start, end, out, cap=cap)
+    lines = read_extract_lines(spark, root)
+    first, last = (start, end) if start and end else ingest.landed_span(lines)
+    result = ingest.ingest_trip_extracts(spark, lines, start or first, end or last, out, cap=cap)
     return result.table
 
 

@@ -89,6 +89,17 @@ def windows_frame(spark: SparkSession, windows: list[tuple[dt.date, dt.date]]) -
     return spark.createDataFrame(rows, schema)
 
 
+def landed_span(lines: DataFrame) -> tuple[dt.date, dt.date]:
+    """The first day of the earliest month that has a file, and the day after the latest
+    one's last. Without files the span is empty."""
+    year, month = file_month(F.col("file_name"))
+    months = year * 12 + month - 1
+    low, high = lines.agg(F.min(months), F.max(months)).first()
+    if low is None:
+        return dt.date(1970, 1, 1), dt.date(1970, 1, 1)
+    return tuple(dt.date(int(n) // 12, int(n) % 12 + 1, 1) for n in (low, high + 1))
+
+
 def extract_range(df: DataFrame, start_col: str = "trip_start_timestamp") -> DataFrame:
     """Keep records starting inside their window ``[window_start, window_end)``; a NULL
     start is inside no window."""

@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from fareway.session import configure, table_path
 
@@ -50,7 +50,7 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load a headed lookup CSV. Quoted fields may hold commas, apostrophes and doubled
     quotes; empty text stays empty text rather than NULL."""
     configure(spark)
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
@@ -59,6 +59,9 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    # The reader turns empty fields of every type into NULL.
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    return rows.fillna("", texts) if texts else rows
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -31,7 +31,7 @@ from fareway.functions.expressions import month_start, to_day
 from fareway.operators.filters import filter_years
 from fareway.plans.models import dim_areas, fact_trips, stage_trips
 from fareway.session import configure
-from fareway.sources.extracts import file_month, malformed_lines, parse_records, split_lines
+from fareway.sources.extracts import extra_header_columns, file_month, parse_all, split_lines
 from fareway.sources.schemas import EXTRACT_LINE_SCHEMA, EXTRACT_TRIP_FIELDS, RAW_TRIP_SCHEMA
 from fareway.sources.tables import long_keys
 
@@ -185,40 +185,55 @@ def start_hourly_trips_watermarked(fact_stream: DataFrame, out: str, checkpoint:
 INGEST_COLUMNS = [n for n, _ in EXTRACT_TRIP_FIELDS] + ["year", "month"]
 
 
-def ingest_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records and malformed lines of one micro-batch of whole extract files. A record
-    is kept when it starts inside the month its file is named for; no cap applies."""
-    split = split_lines(lines)
+def parse_batch(lines: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Every data line of one micro-batch of whole extract files, parsed once, with the
+    ``year`` and ``month`` its file is named for."""
     year, month = file_month(F.col("file_name"))
-    split = split.withColumns({"year": year, "month": month}).where(F.col("year").isNotNull())
-    records = parse_records(split, keep=("year", "month"))
+    split = split_lines(lines).withColumns({"year": year, "month": month}).where(F.col("year").isNotNull())
+    return parse_all(split, keep=("file_name", "line_number", "year", "month"), extra_columns=extra_columns)
+
+
+def batch_records(parsed: DataFrame, extra_columns: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Records and malformed lines of a parsed micro-batch. A record is kept when it starts
+    inside the month its file is named for; no cap applies."""
     start = F.col("trip_start_timestamp")
     window_start = F.make_timestamp(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    inside = records.where((start >= window_start) & (start < F.add_months(window_start, 1).cast("timestamp")))
-    return inside.select(*INGEST_COLUMNS), malformed_lines(split).withColumns({"year": year, "month": month})
+    inside = (start >= window_start) & (start < F.add_months(window_start, 1).cast("timestamp"))
+    records = parsed.where(~F.col("malformed") & inside).select(*INGEST_COLUMNS[:-2], *extra_columns, "year", "month")
+    bad = parsed.where("malformed").select("file_name", "line_number", "fields", "expected_fields", "year", "month")
+    return records, bad
 
 
 def start_ingest_extracts(line_stream: DataFrame, root: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
     """Ingest extract files continuously into ``root/data`` (raw table) and
-    ``root/quarantine`` (malformed lines), both under ``year=/month=/batch=``."""
+    ``root/quarantine`` (malformed lines), both under ``year=/month=/batch=``. Header
+    columns beyond the known ones are kept as text."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records, bad = ingest_batch(batch)
-        for df, sub in ((records, "data"), (bad, "quarantine")):
-            (
-                df.withColumn("batch", F.lit(batch_id).cast(LongType()))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("year", "month", "batch")
-                .parquet(f"{root}/{sub}")
-            )
+        extras = tuple(extra_header_columns(batch))
+        parsed = parse_batch(batch, extras).persist()
+        try:
+            for df, sub in zip(batch_records(parsed, extras), ("data", "quarantine")):
+                (
+                    df.withColumn("batch", F.lit(batch_id).cast(LongType()))
+                    .hint("rebalance", "year", "month")
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("year", "month", "batch")
+                    .parquet(f"{root}/{sub}")
+                )
+        finally:
+            parsed.unpersist()
 
     return _start(line_stream.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
-    """The stream-ingested raw table, without its batch folders."""
-    return long_keys(spark.read.parquet(f"{root}/data"), ["year", "month"]).select(*INGEST_COLUMNS)
+    """The stream-ingested raw table, without its batch folders. Columns that only some
+    batches had are NULL in the others."""
+    table = long_keys(spark.read.option("mergeSchema", True).parquet(f"{root}/data"), ["year", "month"])
+    extras = [c for c in table.columns if c not in (*INGEST_COLUMNS, "batch")]
+    return table.select(*INGEST_COLUMNS[:-2], *extras, "year", "month")
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -238,7 +253,8 @@ __all__ = [
     "start_route_counts",
     "start_raw_null_counts",
     "start_hourly_trips_watermarked",
-    "ingest_batch",
+    "parse_batch",
+    "batch_records",
     "start_ingest_extracts",
     "read_ingested",
     "run_to_end",

@@ -120,3 +120,15 @@ def test_stream_ingest_of_csv_files(spark, sf001, workdir):
     }).where((F.year("trip_start_timestamp") == F.col("year")) & (F.month("trip_start_timestamp") == F.col("month")))
     assert got.count() == parsed.count()
     assert got.exceptAll(parsed.select(*got.columns)).count() == 0
+
+
+def test_seed_keeps_empty_text_and_reads_quotes(spark, workdir):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from fareway.sources.tables import load_seed
+
+    path = f"{workdir}/areas.csv"
+    with open(path, "w") as out:
+        out.write('number,name\n1,"North, ""old"""\n2,\n,O\'Hare\n')
+    schema = StructType([StructField("number", LongType()), StructField("name", StringType())])
+    assert [tuple(r) for r in load_seed(spark, path, schema).collect()] == [(1, 'North, "old"'), (2, ""), (None, "O'Hare")]

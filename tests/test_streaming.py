@@ -108,3 +108,21 @@ def test_stream_ingest_restart_counts_each_file_once(spark, sf001, workdir):
         "month": F.substring("file_name", 17, 2).cast("long"),
     }).where((F.year("trip_start_timestamp") == F.col("year")) & (F.month("trip_start_timestamp") == F.col("month")))
     assert _rows(got) == _rows(parsed.select(*got.columns))
+
+
+def test_stream_ingest_keeps_columns_that_only_some_files_have(spark, workdir):
+    import os
+
+    import pyarrow as pa
+
+    os.makedirs(f"{workdir}/landing")
+    start = "2023-03-01T08:15:00.000"
+    lines = [("taxi_trips_2023_03_1.csv", ["trip_id,trip_start_timestamp", f"a,{start}"]),
+             ("taxi_trips_2023_03_2.csv", ["trip_id,trip_start_timestamp,note", f"b,{start},late", "c"])]
+    for name, texts in lines:
+        rows = {"file_name": [name] * len(texts), "line_number": list(range(1, len(texts) + 1)), "line": texts}
+        _land(pa.table(rows), "file_name", [name], f"{workdir}/landing")
+        S.run_to_end(S.start_ingest_extracts(S.read_extract_stream(spark, f"{workdir}/landing"), f"{workdir}/raw", f"{workdir}/ck"))
+    got = S.read_ingested(spark, f"{workdir}/raw")
+    assert sorted(tuple(r) for r in got.select("trip_id", F.coalesce("note", F.lit("-"))).collect()) == [("a", "-"), ("b", "late")]
+    assert spark.read.parquet(f"{workdir}/raw/quarantine").count() == 1

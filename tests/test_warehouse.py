@@ -109,28 +109,12 @@ def test_quality_report_counts_kinds(spark):
     assert all(r["passed"] for r in out)
 
 
-def test_one_pass_report_equals_separate_checks(spark, sf001, odd):
-    from fareway.plans.models import fact_trips
-    from fareway.operators.quality import quality_report_for_models
-    from fareway.plans.warehouse import dimension_from_tables, staged_from_tables
-
-    for root in (sf001, odd):
-        staged, dim = staged_from_tables(spark, root), dimension_from_tables(spark, root)
-        fact = fact_trips(staged, dim)
-        a = sorted(tuple(r) for r in quality_report(staged, dim, fact).collect())
-        b = sorted(tuple(r) for r in quality_report_for_models(staged, dim, fact).collect())
-        assert a == b and len(a) == 40
-
-
-def test_one_pass_report_falls_back_when_area_ids_repeat(spark):
-    from fareway.operators.quality import quality_report_for_models
+def test_staging_checks_read_staging_and_not_the_fact(spark):
     from fareway.plans.models import dim_areas, fact_trips, stage_trips
 
-    areas = areas_frame(spark).unionByName(spark.createDataFrame([(8, "Area 8 again")], "number long, name string"))
-    staged = stage_trips(raw_frame(spark, [trip(), trip(pickup_community_area=5)]), mapping_frame(spark))
-    dim = dim_areas(areas)
-    fact = fact_trips(staged, dim)
-    a = sorted(tuple(r) for r in quality_report(staged, dim, fact).collect())
-    b = sorted(tuple(r) for r in quality_report_for_models(staged, dim, fact).collect())
-    assert a == b
-    assert ("fact", "trip_id", "unique", 1, False) in b and ("staging", "trip_id", "unique", 0, True) in b
+    staged = stage_trips(raw_frame(spark, [trip(trip_id="a"), trip(trip_id="a"), trip(trip_id="b")]), mapping_frame(spark))
+    dim = dim_areas(areas_frame(spark))
+    fact = fact_trips(staged, dim).where("trip_id = 'b'")
+    failures = {(r["model"], r["column_name"], r["check_name"]): r["failures"] for r in quality_report(staged, dim, fact).collect()}
+    assert failures["staging", "trip_id", "unique"] == 1
+    assert failures["fact", "trip_id", "unique"] == 0
