@@ -13,9 +13,10 @@ from fareway.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language can't be told because they hold no letters."""
-    found = language_id.identify(docs, language_id.train(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Drop documents that have no language because they hold no letters. All others stay,
+    also when no document is labelled and so no language is known."""
+    whole = docs.withColumn("doc_id", F.struct(*docs.columns))  # each row is judged by itself, whatever its id
+    return language_id.identify(whole, language_id.train(docs)).where("has_letters").select("doc_id.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -41,6 +41,11 @@ def grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
+def has_letters(text: str | None) -> bool:
+    """Whether a text holds any letter, so that it can have a language."""
+    return any(map(str.isalpha, text or ""))
+
+
 class LanguageModel:
     """Log frequencies by language. ``entries`` maps a word (length 0) or an n-gram (its
     length) to its counts, one for each of ``languages``."""
@@ -79,10 +84,11 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the probability; ``und`` and 0.0 for a
-        text without letters. Ties go to the language first in order."""
-        words = words_of(text or "")
-        if not self.languages or not any(any(map(str.isalpha, word)) for word in words):
+        text without letters, and for every text if the model knows no language
+        (``has_letters`` tells the two apart). Ties go to the language first in order."""
+        if not self.languages or not has_letters(text):
             return UNDETERMINED, 0.0
+        words = words_of(text)
         if len(self.rows) > _MEMO_ENTRIES:
             self.rows.clear()
         self._learn(set(words))
@@ -134,17 +140,18 @@ def _counted(counts: Counter) -> Iterator[pa.RecordBatch]:
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document: ``doc_id``, ``lang_pred`` and ``score`` (0 to 1), from the text alone.
-    Repeated rows each give a row; other columns are ignored."""
+    """Per document: ``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``has_letters``, from the
+    text alone. Repeated rows each give a row; other columns are ignored."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.predict(text.as_py()) for text in batch["text"]]
-            langs, scores = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+            found = [(*shared.value.predict(text.as_py()), has_letters(text.as_py())) for text in batch["text"]]
+            columns = zip(*found) if found else ((), (), ())
+            kinds = [pa.string(), pa.float64(), pa.bool_()]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "lang_pred", "score", "has_letters"])
 
-    return map_texts(docs, predict, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    return map_texts(docs, predict, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, has_letters boolean")
 
 
 def held_out(parts: int) -> Column:
