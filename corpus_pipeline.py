@@ -25,9 +25,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    first = simhash.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each near-duplicate group: that with the smallest id, or any one
+    if several rows have this id or none has an id."""
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "corpus-pipeline")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")  # unique, rows without an id last
+    groups = simhash.near_duplicates(rows.select(place.alias("doc_id"), "text"))
+    first = groups.where(F.col("doc_id.row") == F.col("component_id.row")).select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select(*docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareway.llm.storage import stored
 from fareway.llm.text import map_texts
 
 SHINGLE_WORDS = 5
@@ -167,6 +168,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no test item, with all their columns."""
-    leaking = find_leaks(docs, items).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no test item, with all their columns. Each row is judged by
+    itself, whether its ``doc_id`` is missing, repeated or neither."""
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "decontamination")
+    leaking = find_leaks(rows.select(F.col("row").alias("doc_id"), "text"), items).select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(leaking, "row", "left_anti").select(*docs.columns)
