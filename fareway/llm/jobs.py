@@ -42,8 +42,7 @@ def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     good = read_table(spark, root, "labels").where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
     trusted = docs.join(good.select("doc_id").distinct(), "doc_id", "left_semi")
-    ratios = quality_rules.log_ratios(quality_rules.corpus_counts(trusted), quality_rules.corpus_counts(docs))
-    return quality_rules.apply_rules(docs, ratios)
+    return quality_rules.apply_rules(docs, quality_rules.learn_ratios(trusted, docs))
 
 
 def encode_byte_bpe(spark: SparkSession, root: str) -> DataFrame:

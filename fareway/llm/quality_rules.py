@@ -1,7 +1,8 @@
 """Quality rules for documents, and a likelihood ratio against a trusted set.
 
-Words and word pairs are hashed into a fixed number of buckets. Two multinomials over the
-buckets are estimated: one from trusted documents, one from the raw corpus. A document's
+Words and word pairs are hashed into buckets, more of them the larger the trusted set is, so
+that rare n-grams don't fade among common ones. Two multinomials over the buckets are
+estimated: one from trusted documents, one from the raw corpus. A document's
 score is the mean, over its own n-grams, of the log ratio of the two. Dividing by the
 number of n-grams makes short and long documents comparable, and one threshold decides
 every document, so the same document always gets the same verdict.
@@ -9,6 +10,7 @@ every document, so the same document always gets the same verdict.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -21,10 +23,15 @@ from pyspark.sql import functions as F
 
 from fareway.llm.text import map_texts
 
-BUCKETS = 1 << 14
-#: Documents whose mean log ratio is lower are not kept. Among labelled documents, good ones
-#: lie above -0.11 and most bad ones below -0.4, at every corpus size tried.
-THRESHOLD = -0.15
+#: Buckets for a small trusted set, and the most there are. The latter bounds what tasks send
+#: and hold: 4 MB.
+BUCKETS, MOST_BUCKETS = 1 << 14, 1 << 19
+#: N-grams of the trusted set for each bucket. With fewer, clean documents that aren't in the
+#: trusted set score low; with more, junk scores like common text.
+NGRAMS_A_BUCKET = 16
+#: Documents whose mean log ratio is lower are not kept. Toxic documents written in ordinary
+#: words score like clean ones, so most of them are kept.
+THRESHOLD = -0.2
 #: Weight of the corpus in the trusted shares.
 PRIOR = 0.1
 WINDOW_WORDS = 5
@@ -77,7 +84,7 @@ def corpus_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                total += np.bincount(ngram_buckets((text.as_py() or "").encode().split(), buckets), minlength=buckets)
+                np.add.at(total, ngram_buckets((text.as_py() or "").encode().split(), buckets), 1)
         filled = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(total[filled])], ["bucket", "n"])
 
@@ -96,6 +103,15 @@ def log_ratios(trusted: np.ndarray, raw: np.ndarray, prior: float = PRIOR) -> np
     return np.log((trusted / size + prior * corpus) / ((1 + prior) * corpus))
 
 
+def learn_ratios(trusted: DataFrame, docs: DataFrame) -> np.ndarray:
+    """Log ratios of trusted documents to all, over as many buckets as the trusted ones fill well."""
+    counts = corpus_counts(trusted, MOST_BUCKETS)
+    wanted = 1 << round(math.log2(max(1, counts.sum()) / NGRAMS_A_BUCKET)) if counts.sum() > NGRAMS_A_BUCKET else 1
+    buckets = min(MOST_BUCKETS, max(BUCKETS, wanted))
+    # Both numbers are powers of two, so buckets that fall together lie ``buckets`` apart.
+    return log_ratios(counts.reshape(-1, buckets).sum(axis=0), corpus_counts(docs, buckets))
+
+
 def apply_rules(docs: DataFrame, ratios: np.ndarray, *, threshold: float = THRESHOLD) -> DataFrame:
     """Measure and judge every whole text.
 

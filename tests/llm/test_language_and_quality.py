@@ -63,3 +63,14 @@ def test_texts_unlike_the_trusted_ones_are_dropped(spark):
     kept = {r["doc_id"]: r["kept"] for r in quality_rules.apply_rules(docs, ratios).collect()}
     assert kept == {i: i < 100 for i in kept}
     assert quality_rules.apply_rules(docs.limit(0), ratios).count() == 0
+
+
+def test_rare_junk_is_told_apart_in_a_large_corpus(spark):
+    rng = random.Random(3)
+    good = [(i, " ".join(f"w{rng.randrange(200)}" for _ in range(10_000))) for i in range(100)]
+    junk = [(1000 + i, " ".join(f"%{rng.randrange(50_000)}" for _ in range(500))) for i in range(20)]
+    docs = spark.createDataFrame(good + junk, "doc_id long, text string")
+    ratios = quality_rules.learn_ratios(docs.where("doc_id < 1000"), docs)
+    assert len(ratios) > quality_rules.BUCKETS
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.apply_rules(docs, ratios).collect()}
+    assert kept == {i: i < 1000 for i in kept}
