@@ -8,7 +8,9 @@ highest weight it gives any item, and a block is scored only if these bounds, su
 the passage's words, reach the threshold (block-max WAND).
 
 What is retrieved is then checked word by word: the passage must hold at least
-``OVERLAP`` of the five-word shingles of the item's question, and of its answer.
+``OVERLAP`` of the five-word shingles of the item's question, and of its answer. Where the
+answer is only taken to be the last sentence, as much of the whole item will do: a short
+sentence loses too many shingles with a single changed word.
 """
 
 from __future__ import annotations
@@ -53,15 +55,17 @@ def shingles(words: list[bytes], size: int = SHINGLE_WORDS) -> set[tuple[bytes,
 
 
 class BenchmarkIndex:
-    """An inverted index over items, given as (id, question, answer)."""
+    """An inverted index over items, given as (id, question, answer). With ``whole``, items
+    are also recognised by their question and answer taken together."""
 
-    def __init__(self, items: list[tuple[int, str, str]]):
-        whole = lambda q, a: words_of(q) if q == a else words_of(q) + words_of(a)
+    def __init__(self, items: list[tuple[int, str, str]], whole: bool = False):
+        joined = lambda q, a: words_of(q) if q == a else words_of(q) + words_of(a)
         # Items of like length lie together: their bounds are then close to each other.
-        kept = sorted(((len(w := whole(q, a)), i, q, a, w) for i, q, a in items), key=lambda x: x[:2])
+        kept = sorted(((len(w := joined(q, a)), i, q, a, w) for i, q, a in items), key=lambda x: x[:2])
         kept = [item for item in kept if item[0]]
         self.ids = [i for _, i, _, _, _ in kept]
         self.parts = [(shingles(words_of(q)), shingles(words_of(a))) for _, _, q, a, _ in kept]
+        self.wholes = [shingles(words) if whole else set() for *_, words in kept]
         counts = [Counter(words) for *_, words in kept]
         holders = Counter(word for count in counts for word in count)
         mean = sum(item[0] for item in kept) / max(1, len(kept))
@@ -80,7 +84,8 @@ class BenchmarkIndex:
                     word: math.log(1 + (len(kept) - holders[word] + 0.5) / (holders[word] + 0.5)) * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * length / mean))
                     for word, n in count.items()
                 }
-                needed = self._least(score, self.parts[block * BLOCK_ITEMS + at])
+                item = block * BLOCK_ITEMS + at
+                needed = min(self._least(score, self.parts[item]), self._least(score, (self.wholes[item],)))
                 for word, weight in score.items():
                     weights[places[word], at] = min(1.0, weight / needed) if needed > 0 else 1.0
             terms = [self.terms[word] for word in places]
@@ -91,7 +96,7 @@ class BenchmarkIndex:
         self.passage, self.step = 3 * longest, 3 * longest - math.ceil(1.5 * longest)
 
     @staticmethod
-    def _least(score: dict[bytes, float], parts: tuple[set, set]) -> float:
+    def _least(score: dict[bytes, float], parts: tuple[set, ...]) -> float:
         """The lowest score of a passage that overlaps enough. A word is lost only with all
         the shingles that hold it, so at most as many words are lost as shingles may be,
         and at worst these weigh most."""
@@ -119,13 +124,13 @@ class BenchmarkIndex:
             held: dict[int, set] = {}
             for item, score in self.search(own) if len(own) else []:
                 overlaps = []
-                for part in self.parts[item]:
+                for part in (*self.parts[item], self.wholes[item]):
                     size = len(next(iter(part))) if part else 1
                     if size not in held:
                         held[size] = set(zip(*(words[start + i : start + self.passage] for i in range(size))))
                     overlaps.append(len(part & held[size]) / max(1, len(part)))
-                if min(overlaps) >= OVERLAP:
-                    result = (score, *overlaps)
+                if min(overlaps[:2]) >= OVERLAP or overlaps[2] >= OVERLAP:
+                    result = (score, *overlaps[:2])
                     confirmed[self.ids[item]] = max(result, confirmed.get(self.ids[item], result))
         return confirmed
 
@@ -139,9 +144,9 @@ def build_indexes(items: DataFrame) -> list[BenchmarkIndex]:
     for row in items.select(*columns).toLocalIterator():
         part.append((row[0], row[1] or "", row[2] or "") if split else (row[0], *question_and_answer(row[1] or "")))
         if len(part) == INDEX_ITEMS:
-            indexes.append(BenchmarkIndex(part))
+            indexes.append(BenchmarkIndex(part, whole=not split))
             part = []
-    return indexes + [BenchmarkIndex(part)] if part else indexes
+    return indexes + [BenchmarkIndex(part, whole=not split)] if part else indexes
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

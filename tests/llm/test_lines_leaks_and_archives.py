@@ -87,7 +87,8 @@ def test_leaks_equal_checking_every_item(spark):
         held = decontamination.shingles(decontamination.words_of(text))
         for item, content in items:
             parts = [decontamination.shingles(decontamination.words_of(p)) for p in decontamination.question_and_answer(content)]
-            if all(len(part & held) >= 0.8 * len(part) for part in parts):
+            whole = decontamination.shingles(decontamination.words_of(content))
+            if all(len(part & held) >= 0.8 * len(part) for part in parts) or len(whole & held) >= 0.8 * len(whole):
                 expected.add((i, item))
     assert len(expected) > 15
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(table, bench).collect()} == expected
@@ -95,6 +96,16 @@ def test_leaks_equal_checking_every_item(spark):
     assert decontamination.find_leaks(table, bench.limit(0)).count() == 0
 
 
+def test_a_changed_word_in_a_short_answer_hides_no_leak():
+    item = " ".join(f"q{n}" for n in range(40)) + "? The answer has six words."
+    index = decontamination.BenchmarkIndex([(1, *decontamination.question_and_answer(item))], whole=True)
+    words = item.split()
+    for at in range(len(words)):
+        assert index.leaks(" ".join([*words[:at], "changed", *words[at + 1 :]])), at
+    given = decontamination.BenchmarkIndex([(1, *decontamination.question_and_answer(item))])
+    assert given.leaks(item) and not given.leaks(item.replace("six", "changed"))
+
+
 def test_pages_come_back_from_the_archives(spark):
     long = "<p>é</p>" * 300
     pages = [(1, "http://a.example/x y", long), (2, None, long), (5, "u", long), (3, "v\r\nX: y", "short"), (4, "w", "short"), (6, "z", None), (7, "z", "z" * 300_000)]
