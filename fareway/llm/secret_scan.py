@@ -4,7 +4,8 @@ Three patterns find assigned secrets, access keys and long hexadecimal strings.
 these, runs of key-like characters are candidates: a window slides over each, the counts
 of the characters in it are kept up to date by adding the one that enters and removing the
 one that leaves, and with them the Shannon entropy. A candidate with a window over its
-character class's limit is reported, unless the allow-list knows its form.
+character class's limit is reported, unless the allow-list knows its form. A date or the
+folders of a path at its start are set aside first, and what follows them is judged.
 """
 
 from __future__ import annotations
@@ -23,10 +24,14 @@ CANDIDATE = r"((?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z
 WINDOW = 20
 #: Bits a character from which a window counts as random, by the characters in the run.
 ENTROPY_LIMITS = {"hexadecimal": (r"^[0-9a-fA-F]+$", 3.0), "lower": (r"^[0-9a-z]+$", 3.5), "mixed": (r"", 3.8)}
-#: Forms that are random but no secrets: UUIDs, dates and times, paths, placeholders.
+#: Whole runs that are random but no secrets: UUIDs, and placeholders, which hold nothing but
+#: the words of one and short numbers.
 ALLOWED = (
-    r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$|^\d{4}-\d\d-\d\d[T_-]|example|placeholder|x{6,}|^(/[a-z._-]+){2,}"
+    r"(?i)^(?:[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
+    r"|(?:(?:example|placeholder|sample|dummy|test|your|my|here|api|access|secret|token|key|password|user|name|id|x{3,}|\d{1,4}(?!\d))[/_=+-]*){1,20})$"
 )
+#: What may stand before a secret in one run: a date, or a path's folders, named by words or short numbers.
+LEAD = r"^(?:\d{4}-\d\d-\d\d[T_-]|(?:/(?:[A-Z]?[a-z_-]+\d{0,4}|\d{1,4})){1,30}/)"
 
 
 def _spans(text: Column, pattern: str, group: int, least: int) -> Column:
@@ -76,11 +81,14 @@ def window_entropy(run: Column, window: int = WINDOW) -> Column:
 
 
 def _random_runs(text: Column) -> Column:
-    """Spans of candidates that pass the entropy limit of their class and aren't allowed."""
+    """Spans of candidates that, behind their lead, pass the entropy limit of their class and
+    aren't allowed."""
     runs = F.arrays_zip(
         _spans(text, CANDIDATE, 1, WINDOW).alias("span"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(1)).alias("run")
     )
 
+    judged = F.transform(runs, lambda item: F.struct(item["span"].alias("span"), F.regexp_replace(item["run"], LEAD, "").alias("run")))
+
     def random(item: Column) -> Column:
         limit = F.lit(ENTROPY_LIMITS["mixed"][1])
         for name in ("lower", "hexadecimal"):
@@ -88,7 +96,7 @@ def _random_runs(text: Column) -> Column:
             limit = F.when(item["run"].rlike(form), F.lit(bits)).otherwise(limit)
         return ~item["run"].rlike(ALLOWED) & (window_entropy(item["run"]) >= limit)
 
-    return F.transform(F.filter(runs, random), lambda item: item["span"])
+    return F.transform(F.filter(judged, random), lambda item: item["span"])
 
 
 def scan(docs: DataFrame) -> DataFrame:
