@@ -1,7 +1,8 @@
 """A small causal self-attention language model in numpy.
 
-The model reads subword classes: the commonest subwords have a class each, all others share
-one, inside which their frequencies in the corpus decide. A text is scored in windows of
+The model reads and predicts subwords, numbered by how common they are. The commonest have a
+class each. All others share the last class, inside which the model predicts a group and then
+the group's member, both from the context. A text is scored in windows of
 ``CONTEXT`` classes that overlap by half: the first half is context only and the second
 half is scored, so every subword is scored once and sees at least half a window before it.
 """
@@ -14,7 +15,7 @@ CONTEXT, STEP = 32, 16
 CLASSES = 128
 WIDTH = 16
 BATCH = 64  # windows scored together; small enough for the processor's cache
-START, PAD = CLASSES, CLASSES + 1
+START, PAD = -2, -1  # the last rows of the embedding
 _LATER = np.triu(np.full((STEP, CONTEXT), -1e9, np.float32), STEP + 1)
 
 
@@ -34,8 +35,16 @@ def layout(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.concatenate(inputs), np.concatenate(targets), np.concatenate(owners)
 
 
+def _log_softmax(logits: np.ndarray) -> np.ndarray:
+    logits = logits - logits.max(axis=1, keepdims=True)
+    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
 class AttentionModel:
-    def __init__(self, class_shares: np.ndarray, seed: int = 7):
+    """``class_shares`` are the classes' frequencies. ``tail_shares`` (groups x members) are
+    those of the subwords in the last class; without it, that class is one subword."""
+
+    def __init__(self, class_shares: np.ndarray, tail_shares: np.ndarray | None = None, seed: int = 7):
         rng = np.random.default_rng(seed)
         normal = lambda *shape: (rng.standard_normal(shape) * 0.3).astype(np.float32)
         self.parts = {
@@ -47,6 +56,60 @@ class AttentionModel:
             "out": normal(WIDTH, CLASSES) * np.float32(0.1),
             "bias": np.log(class_shares).astype(np.float32),
         }
+        if tail_shares is not None:
+            groups, members = tail_shares.shape
+            totals = tail_shares.sum(axis=1, keepdims=True)
+            rare = np.zeros((groups * members - 1, WIDTH), np.float32)
+            self.parts |= {
+                "embed": np.concatenate([self.parts["embed"][:CLASSES], rare, self.parts["embed"][CLASSES:]]),
+                "group_out": normal(WIDTH, groups) * np.float32(0.1),
+                "group_bias": np.log(totals[:, 0]).astype(np.float32),
+                "member_out": np.zeros((groups, WIDTH, members), np.float32),
+                "member_bias": np.log(tail_shares / totals).astype(np.float32),
+            }
+
+    def _tail(self, asked: np.ndarray) -> np.ndarray:
+        """Positions whose subword lies in the last class and needs a group and a member."""
+        return np.flatnonzero(asked >= CLASSES - 1) if "group_out" in self.parts else np.zeros(0, np.int64)
+
+    def _by_group(self, hidden: np.ndarray, asked: np.ndarray):
+        """For each group: its number, the rows that ask for it, their members, and the log
+        probabilities of all its members."""
+        group, member = np.divmod(asked - (CLASSES - 1), self.parts["member_bias"].shape[1])
+        order = np.argsort(group, kind="stable")
+        numbers, starts = np.unique(group[order], return_index=True)
+        for number, rows in zip(numbers.tolist(), np.split(order, starts[1:])):
+            yield number, rows, member[rows], _log_softmax(hidden[rows] @ self.parts["member_out"][number] + self.parts["member_bias"][number])
+
+    def _tail_log_probabilities(self, hidden: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(asked))
+        for number, rows, member, logs in self._by_group(hidden, asked) if len(asked) else ():
+            found[rows] = logs[np.arange(len(rows)), member]
+        group = (asked - (CLASSES - 1)) // self.parts["member_bias"].shape[1] if len(asked) else asked
+        for i in range(0, len(asked), 1_000):
+            logs = _log_softmax(hidden[i : i + 1_000] @ self.parts["group_out"] + self.parts["group_bias"])
+            found[i : i + 1_000] += logs[np.arange(len(logs)), group[i : i + 1_000]]
+        return found
+
+    def _tail_gradients(self, hidden: np.ndarray, asked: np.ndarray, weight: np.float32) -> tuple[float, np.ndarray, dict[str, np.ndarray]]:
+        p = self.parts
+        group = (asked - (CLASSES - 1)) // p["member_bias"].shape[1]
+        logs = _log_softmax(hidden @ p["group_out"] + p["group_bias"])
+        loss, rows = -float(logs[np.arange(len(group)), group].sum()) * weight, np.arange(len(group))
+        slope = np.exp(logs)
+        slope[rows, group] -= 1
+        slope *= weight
+        d_hidden = slope @ p["group_out"].T
+        found = {"group_out": hidden.T @ slope, "group_bias": slope.sum(axis=0), "member_out": np.zeros_like(p["member_out"]), "member_bias": np.zeros_like(p["member_bias"])}
+        for number, rows, member, logs in self._by_group(hidden, asked):
+            loss -= float(logs[np.arange(len(rows)), member].sum()) * weight
+            slope = np.exp(logs)
+            slope[np.arange(len(rows)), member] -= 1
+            slope *= weight
+            d_hidden[rows] += slope @ p["member_out"][number].T
+            found["member_out"][number] = hidden[rows].T @ slope
+            found["member_bias"][number] = slope.sum(axis=0)
+        return loss, d_hidden, found
 
     def _attend(self, windows: np.ndarray) -> tuple:
         p = self.parts
@@ -67,20 +130,25 @@ class AttentionModel:
         return x, q, k, v, weights, hidden, logits
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log probability of each window's scored classes together."""
-        sums = np.empty(len(windows))
+        """The natural log probability of each window's scored subwords together."""
+        sums, rare = np.empty(len(windows)), []
         for i in range(0, len(windows), BATCH):
-            logits = self._attend(windows[i : i + BATCH])[-1]
+            hidden, logits = self._attend(windows[i : i + BATCH])[-2:]
             asked = targets[i : i + BATCH].ravel()
-            chosen = logits[np.arange(len(asked)), np.maximum(asked, 0)]
+            tail = self._tail(asked)
+            rare.append((i + tail // STEP, hidden.reshape(-1, WIDTH)[tail], asked[tail]))
+            chosen = logits[np.arange(len(asked)), np.clip(asked, 0, CLASSES - 1)]
             top = logits.max(axis=1)
             logits -= top[:, None]
             total = np.log(np.exp(logits, out=logits).sum(axis=1)) + top
             sums[i : i + BATCH] = np.where(asked >= 0, chosen - total, 0).reshape(-1, STEP).sum(axis=1, dtype=np.float64)
+        if rare:
+            owners, hidden, asked = map(np.concatenate, zip(*rare))
+            sums += np.bincount(owners, self._tail_log_probabilities(hidden, asked), len(sums))
         return sums
 
     def gradients(self, windows: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean loss a class, and its gradient for every part."""
+        """Mean loss a subword, and its gradient for every part."""
         p = self.parts
         x, q, k, v, weights, hidden, logits = self._attend(windows)
         asked, rows = targets.ravel(), np.arange(targets.size)
@@ -88,10 +156,16 @@ class AttentionModel:
         shares = np.exp(logits)
         shares /= shares.sum(axis=1, keepdims=True)
         valid = (asked >= 0).astype(np.float32) / max(1, (asked >= 0).sum())
-        loss = -float((np.log(shares[rows, np.maximum(asked, 0)] + 1e-30) * valid).sum())
-        shares[rows, np.maximum(asked, 0)] -= 1
+        classes = np.clip(asked, 0, CLASSES - 1)
+        loss = -float((np.log(shares[rows, classes] + 1e-30) * valid).sum())
+        shares[rows, classes] -= 1
         shares *= valid[:, None]
-        d_hidden = (shares @ p["out"].T).reshape(hidden.shape)
+        d_hidden, more = shares @ p["out"].T, {}
+        if len(tail := self._tail(asked)):
+            rare, slope, more = self._tail_gradients(hidden.reshape(-1, WIDTH)[tail], asked[tail], valid.max())
+            loss += rare
+            d_hidden[tail] += slope
+        d_hidden = d_hidden.reshape(hidden.shape)
         d_weights = d_hidden @ v.transpose(0, 2, 1)
         d_scores = weights * (d_weights - (d_weights * weights).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
         d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, weights.transpose(0, 2, 1) @ d_hidden
@@ -108,6 +182,7 @@ class AttentionModel:
             "value": flat(x).T @ flat(d_v),
             "out": flat(hidden).T @ shares,
             "bias": shares.sum(axis=0),
+            **more,
         }
 
     def train(self, windows: np.ndarray, targets: np.ndarray, steps: int = 600, batch: int = 128, rate: float = 0.01) -> None:
