@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareway.llm import (
     byte_bpe,
     decontamination,
+    exact_dedup,
     language_id,
     line_dedup,
     lm_scoring,
@@ -18,6 +19,7 @@ from fareway.llm import (
     simhash,
     token_shards,
     web_archive,
+    whitening,
 )
 from fareway.sources.tables import read_table
 
@@ -84,3 +86,13 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     found = lm_scoring.score(docs, docs.where(~language_id.held_out(10)), _tokenizer("byte_bpe_50k.json"))
     return found.withColumn("held_out", language_id.held_out(10))
+
+
+def find_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents by their whole text, white space aside, and name the one that stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, root, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Whitened coordinates of all embeddings on their leading principal components."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))

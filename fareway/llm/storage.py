@@ -44,3 +44,9 @@ def open_to_read(address: str):
     """A seekable binary file."""
     store, path = fs.FileSystem.from_uri(address)
     return store.open_input_file(path)
+
+
+def remove_file(address: str) -> None:
+    """Delete a file that this task wrote itself."""
+    store, path = fs.FileSystem.from_uri(address)
+    store.delete_file(path)
