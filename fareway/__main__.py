@@ -53,7 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"fareway-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables_root, **span)
+    # Started from here, a job that checks its data ends as failed when a check fails.
+    strict = {"raise_on_failure": True} if "raise_on_failure" in inspect.signature(registry[args.job]).parameters else {}
+    result = registry[args.job](spark, args.tables_root, **span, **strict)
     if args.out:
         result.write.parquet(args.out)
     if args.show:

@@ -11,22 +11,23 @@ folder and return what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fareway.operators.quality import quality_report as _quality_report
-from fareway.plans import approx, audits, reports
-from fareway.plans.models import dev_sample
+from fareway.plans import approx, audits, reports, trips
+from fareway.plans.forecast import forecast_area_demand as _forecast_area_demand
+from fareway.plans.models import dev_sample, fact_trips
 from fareway.plans.refresh import refresh_reports as _refresh_reports
+from fareway.plans.trips import latest_versions
 from fareway.plans.warehouse import (
+    build_from_csv,
     build_warehouse as _build_warehouse,
     dimension_from_tables,
     fact_from_tables,
     load_company_mapping as _load_company_mapping,
     staged_from_tables,
-    write_dimension,
+    write_checked_dimension,
     write_fact,
 )
 from fareway.session import configure, run_folder
@@ -43,11 +44,9 @@ from fareway.sources.tables import (
     read_extract_lines,
     read_raw_trips,
     register_table,
+    write_table,
 )
 
-log = logging.getLogger(__name__)
-
-
 # Pickup years the year-bounded reports read; stated on the raw scan as well.
 SINCE_2019 = (2019, None)
 YEAR_2023 = (2023, 2023)
@@ -441,16 +440,9 @@ def dev_sample_staging(spark, root, enabled: bool = False, n: int = 100):
 
 
 def build_area_dimension(spark, root):
-    """Write the area dimension table; fails when an id or name is NULL or repeated."""
-    from fareway.operators.quality import DIMENSION_CHECKS, model_check_counts
-    from fareway.plans.warehouse import CheckFailed
-
+    """Write the area dimension table; fails, and publishes nothing, when an id or name is NULL or repeated."""
     configure(spark)
-    dim = write_dimension(dimension_from_tables(spark, root), f"{run_folder(spark, 'models')}/dimension")
-    failed = model_check_counts("dimension", dim, DIMENSION_CHECKS).where(~F.col("passed")).collect()
-    if failed:
-        raise CheckFailed(f"area dimension checks failed: {[tuple(r) for r in failed]}")
-    return dim
+    return write_checked_dimension(dimension_from_tables(spark, root), f"{run_folder(spark, 'models')}/dimension")
 
 
 def build_trip_fact(spark, root):
@@ -460,29 +452,48 @@ def build_trip_fact(spark, root):
     return stored.select(*FACT_COLUMNS)
 
 
-def build_warehouse(spark, root):
-    """Build lookups, staging, dimension and fact in order with their checks; one row per model."""
-    configure(spark)
-    build = _build_warehouse(
-        spark,
-        read_raw_trips(spark, root),
-        read_company_spellings(spark, root),
-        read_community_areas(spark, root),
-        run_folder(spark, "warehouse"),
-    )
-    failed = build.summary.where(F.coalesce(F.col("failed_checks"), F.lit(1)) > 0).collect()
-    if failed:
-        log.warning("warehouse checks failed: %s", [tuple(r) for r in failed])
-    return build.summary
+def build_warehouse(spark, root, raise_on_failure: bool = False):
+    """Build lookups, staging, dimension and fact in order with their checks; one row per model.
+    Failed checks are logged by name; with ``raise_on_failure`` they also fail the run, after all
+    models are built."""
+    tables = read_raw_trips(spark, root), read_company_spellings(spark, root), read_community_areas(spark, root)
+    return _build_warehouse(spark, *tables, run_folder(spark, "warehouse"), raise_on_failure=raise_on_failure).summary
 
 
-def quality_report(spark, root):
-    """The 40 declared checks of staging, dimension and fact, with failures per check."""
-    from fareway.plans.models import fact_trips as build_fact
+def csv_folder_to_warehouse(spark, root, start: dt.date | None = None, end: dt.date | None = None):
+    """From a folder of CSV extracts and CSV lookups to raw table, fact and standard reports.
+    Here the folder holds ``extracts/``, ``company_spellings.csv`` and ``community_areas.csv``."""
+    return build_from_csv(spark, root, run_folder(spark, "csv-warehouse"), start, end).select(*FACT_COLUMNS)
+
+
+def deduplicated_trip_fact(spark, root):
+    """Write the fact with each trip once, in the version delivered last, and read it back."""
+    latest = latest_versions(_fact(spark, root))
+    return write_fact(latest, f"{run_folder(spark, 'models')}/latest", name="fact_trips_latest").select(*FACT_COLUMNS)
+
 
+def taxi_shifts(spark, root):
+    """Each taxi's shifts: trips without a break of over 4 hours, with the time occupied."""
+    return trips.taxi_shifts(_fact(spark, root))
+
+
+def next_pickup_moves(spark, root):
+    """Where taxis find their next fare after a dropoff, and how long they wait."""
+    return trips.next_pickup_moves(latest_versions(_fact(spark, root)))
+
+
+def forecast_area_demand(spark, root, month: dt.date = dt.date(2023, 12, 1)):
+    """Forecast and actual trips per pickup area and day of a month."""
+    return _forecast_area_demand(_fact(spark, root), dimension_from_tables(spark, root), month)
+
+
+def quality_report(spark, root):
+    """The 40 declared checks of staging, dimension and fact, with failures per check. Staging is
+    stored once, and both models are checked from there."""
     configure(spark)
-    staged, dim = staged_from_tables(spark, root), dimension_from_tables(spark, root)
-    return _quality_report(staged, dim, build_fact(staged, dim))
+    staged = spark.read.parquet(write_table(staged_from_tables(spark, root), f"{run_folder(spark, 'quality')}/staging"))
+    dim = dimension_from_tables(spark, root)
+    return _quality_report(staged, dim, fact_trips(staged, dim))
 
 
 def refresh_reports(spark, root):

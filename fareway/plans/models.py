@@ -19,7 +19,7 @@ from fareway.functions.expressions import (
     to_int64,
     to_numeric,
 )
-from fareway.operators.filters import complete_condition, known_taxi_condition, zero_total_condition
+from fareway.operators.filters import drop_incomplete, drop_unknown_taxis, drop_zero_totals
 from fareway.operators.joins import attach_area_names, canonicalize_company
 from fareway.sources.schemas import FACT_COLUMNS, FACT_PARTITION_COLUMN, STAGING_COLUMNS
 
@@ -41,18 +41,13 @@ def trip_time(df: DataFrame, col: str):
     return nanos_to_timestamp(col)
 
 
-def staging_condition():
-    """The staging filter: complete rows, no unpaid zero totals, known taxis."""
-    return complete_condition() & zero_total_condition() & known_taxi_condition()
-
-
 def stage_trips(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     """Filter, type and canonicalise raw trips into the 21 staging columns.
 
     Repeated rows and trip ids all stay (no deduplication). The company lookup is an
     inner join, so trips with an unmapped or NULL company are dropped.
     """
-    kept = raw.select(*STAGING_INPUT_COLUMNS).where(staging_condition())
+    kept = drop_unknown_taxis(drop_zero_totals(drop_incomplete(raw.select(*STAGING_INPUT_COLUMNS))))
     joined = canonicalize_company(kept, mapping)
     seconds = to_int64("trip_seconds", from_float=not isinstance(raw.schema["trip_seconds"].dataType, LongType))
     return joined.select(
@@ -114,5 +109,4 @@ __all__ = [
     "fact_trips",
     "with_fact_partition",
     "dev_sample",
-    "staging_condition",
 ]

@@ -8,6 +8,8 @@ fact table.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,22 +24,42 @@ from fareway.operators.quality import (
     model_check_counts,
 )
 from fareway.plans.models import dim_areas, fact_trips, stage_trips, with_fact_partition
+from fareway.plans.refresh import refresh_reports
 from fareway.session import configure
-from fareway.sources.schemas import DIMENSION_COLUMNS, FACT_COLUMNS, FACT_PARTITION_COLUMN, STAGING_COLUMNS
+from fareway.sources.files import read_extract_files
+from fareway.sources.ingest import ingest_trip_extracts, landed_span
+from fareway.sources.schemas import (
+    COMMUNITY_AREAS_SCHEMA,
+    COMPANY_SPELLINGS_SCHEMA,
+    DIMENSION_COLUMNS,
+    FACT_COLUMNS,
+    FACT_PARTITION_COLUMN,
+    STAGING_COLUMNS,
+)
 from fareway.sources.tables import (
+    load_seed,
+    materialize_view,
     read_community_areas,
     read_company_spellings,
     read_raw_trips,
     read_table_version,
     register_table,
+    replace_partitions,
     write_table,
 )
 
+log = logging.getLogger(__name__)
+
 
 class CheckFailed(RuntimeError):
     """A model failed a blocking data check."""
 
 
+def failed_checks(report: list) -> list[str]:
+    """The failed checks of a check report, each as model, column, check and number of failures."""
+    return [f"{r['model']}.{r['column_name']} {r['check_name']}: {r['failures']}" for r in report if not r["passed"]]
+
+
 def staged_from_tables(spark: SparkSession, root: str, years: tuple[int, int | None] | None = None) -> DataFrame:
     """Staging over the raw trips and company lookup found in ``root``.
 
@@ -84,9 +106,10 @@ def validate_company_mapping(mapping: DataFrame) -> DataFrame:
 def load_company_mapping(mapping: DataFrame, path: str, name: str = "company_mapping") -> DataFrame:
     """Validate the spelling lookup (unique, non-NULL raw spelling; non-NULL canonical
     name) and store it as a lookup table. Nothing is written when validation fails."""
-    problems = validate_company_mapping(mapping).limit(20).collect()
-    if problems:
-        raise CheckFailed(f"company lookup is invalid: {[tuple(r) for r in problems]}")
+    problems = validate_company_mapping(mapping)
+    if found := problems.count():
+        first = [tuple(r) for r in problems.orderBy("company_name_old", "problem").limit(20).collect()]
+        raise CheckFailed(f"company lookup is invalid: {found} problems, the first of them {first}")
     write_table(mapping.select("company_name_old", "company_name_new").coalesce(1), path, name)
     return mapping.sparkSession.table(name)
 
@@ -116,6 +139,59 @@ def write_fact(fact: DataFrame, path: str, name: str = "fact_trips") -> DataFram
     return fact.sparkSession.table(name)
 
 
+def write_checked_dimension(dim: DataFrame, path: str, name: str = "dim_community_areas") -> DataFrame:
+    """Store the area dimension and publish it under its name only if all its checks pass."""
+    spark = dim.sparkSession
+    version = write_table(dim.select(*DIMENSION_COLUMNS).coalesce(1), path)
+    if failed := failed_checks(model_check_counts("dimension", spark.read.parquet(version), DIMENSION_CHECKS).collect()):
+        raise CheckFailed(f"the area dimension was not published, as checks failed: {failed}")
+    return register_table(spark, name, version)
+
+
+def add_delivery(rows: DataFrame, year: int, month: int, path: str, name: str = "fact_trips") -> DataFrame:
+    """Put the fact rows of one delivery into the stored fact table ``name``, in place of what
+    it holds of that delivery already.
+
+    Only pickup months that have rows of this delivery, now or before, are written anew, under
+    ``path``; the table's name then moves to the new set of months. A failed run leaves the
+    earlier table readable. Read the table by its name afterwards, as its months lie in several
+    folders.
+    """
+    spark = rows.sparkSession
+    incoming = spark.read.parquet(write_table(with_fact_partition(rows.select(*FACT_COLUMNS)), f"{path}/delivery"))
+    stored = spark.table(name)
+    own = (F.col("pickup_year") == year) & (F.col("pickup_month") == month)
+    if incoming.where(~own).head(1):
+        raise ValueError(f"the rows must all belong to the delivery of {year}-{month:02d}")
+    months = incoming.select(FACT_PARTITION_COLUMN).union(stored.where(own).select(FACT_PARTITION_COLUMN)).distinct()
+    touched = [row[0] for row in months.collect()]
+    if not touched:
+        return stored
+    kept = stored.where(F.col(FACT_PARTITION_COLUMN).isin(touched) & ~own)
+    written = write_table(kept.unionByName(incoming).hint("rebalance", FACT_PARTITION_COLUMN), f"{path}/months", partition_by=[FACT_PARTITION_COLUMN])
+    return replace_partitions(spark, name, FACT_PARTITION_COLUMN, written, {str(day) for day in touched})
+
+
+def build_from_csv(spark: SparkSession, folder: str, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """From CSV files to the finished reports; returns the stored fact.
+
+    ``folder`` holds ``extracts/`` (the monthly files) and the lookups ``company_spellings.csv``
+    and ``community_areas.csv``. The raw trips of the span's whole months (by default all that
+    have a file), the malformed lines, the fact and the ten standard reports are stored under
+    ``root`` and registered as tables.
+    """
+    configure(spark)
+    lines = read_extract_files(spark, f"{folder}/extracts")
+    first, last = landed_span(lines)
+    raw = ingest_trip_extracts(spark, lines, start or first, end or last, f"{root}/raw", cap=None).table
+    mapping = load_company_mapping(load_seed(spark, f"{folder}/company_spellings.csv", COMPANY_SPELLINGS_SCHEMA), f"{root}/company_mapping")
+    dim = write_checked_dimension(dim_areas(load_seed(spark, f"{folder}/community_areas.csv", COMMUNITY_AREAS_SCHEMA)), f"{root}/dimension")
+    staged = materialize_view(stage_trips(raw, mapping), "staged_trips")  # to look into by name
+    fact = write_fact(fact_trips(staged, dim), f"{root}/fact")
+    refresh_reports(fact, f"{root}/reports")
+    return fact
+
+
 # ------------------------------------------------------------------ the full build
 
 WAREHOUSE_SCHEMA = StructType(
@@ -170,12 +246,9 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, mapping: DataFrame, are
     # The check results are stored beside the models, where a failed build is inspected.
     write_table(checks.coalesce(1), f"{root}/checks", "warehouse_checks")
     write_table(summary.coalesce(1), f"{root}/build_summary", "warehouse_build")
-    failed_total = sum(r[2] or 0 for r in rows) + (1 if rows[-1][2] is None else 0)
-    if raise_on_failure and failed_total:
-        raise CheckFailed(f"warehouse checks failed: {rows}")
+    if broken := failed_checks(all_checks):
+        message = f"warehouse checks failed: {'; '.join(broken)}"
+        log.warning(message)
+        if raise_on_failure:
+            raise CheckFailed(message)
     return WarehouseBuild(summary=summary, checks=checks, root=root)
-
-
-def register_fact(spark: SparkSession, path: str, name: str = "fact_trips") -> DataFrame:
-    """Register an existing stored fact table by name."""
-    return register_table(spark, name, path)

@@ -8,12 +8,12 @@ of mixed layouts are better landed as lines and parsed by header name per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fareway.session import configure
-from fareway.sources.tables import long_keys
+from fareway.session import configure, run_folder
+from fareway.sources.tables import checked_broadcast, long_keys
 
 # Markers of a missing value in non-text columns of the extracts.
 NULL_MARKERS = ("", "NA")
@@ -110,13 +110,26 @@ def read_extract_files(spark: SparkSession, path: str, glob: str = "*.csv") -> D
     """Landed CSV extract files as lines (``file_name, line_number, line``), the layout
     the extract parser and ingest read.
 
-    Each file is read whole so that line numbers are exact; a file must fit in one
-    task's memory (well under 2 GB), which monthly extracts capped at 3,000,000 rows do.
+    A large file is read in splits by several tasks. The text is stored once, in columns, with
+    each line's place in its split; running sums over the splits' line counts then give exact
+    line numbers, however long the file is.
     """
     configure(spark)
-    # text() sets its own wholetext default, so the flag goes in as its argument.
-    whole = spark.read.option("pathGlobFilter", glob).text(path, wholetext=True)
-    return _numbered_lines(whole)
+    text = spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(path)
+    stored = f"{run_folder(spark, 'extract-lines')}/lines"
+    text.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
+    ).write.parquet(stored)
+    lines = spark.read.parquet(stored)
+    splits = lines.groupBy("file", "split").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = splits.select("file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    numbered = lines.join(checked_broadcast(shifts), ["file", "split"])
+    return numbered.select("file_name", (F.col("row") + F.col("shift")).alias("line_number"), "line")
 
 
 def read_extract_file_stream(spark: SparkSession, path: str, glob: str = "*.csv", max_files_per_trigger: int | None = None) -> DataFrame:

@@ -130,12 +130,6 @@ def split_window_lines(parsed: DataFrame, extra_columns: tuple[str, ...] = ()) -
     return records, bad
 
 
-def window_records(lines: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed records of the windows' files that start inside their window, and the
-    malformed lines of those files (lazy; the text is parsed by each consumer)."""
-    return split_window_lines(window_lines(lines, windows))
-
-
 # Rows per range partition when ranking the rows of months over the cap.
 RANK_PARTITION_ROWS = 2_000_000
 
@@ -309,11 +303,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def windows_in_span(start: dt.date, end: dt.date) -> list[tuple[int, int]]:
-    """(year, month) of every window of a span."""
-    return [(w0.year, w0.month) for w0, _ in month_windows(start, end)]
-
-
 __all__ = [
     "DEFAULT_CAP",
     "IngestResult",
@@ -322,8 +311,6 @@ __all__ = [
     "extract_range",
     "window_lines",
     "split_window_lines",
-    "window_records",
     "cap_rows_per_window",
     "ingest_trip_extracts",
-    "windows_in_span",
 ]

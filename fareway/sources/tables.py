@@ -7,8 +7,9 @@ tables over those paths, so nothing lands in a machine-local warehouse folder.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -139,7 +140,7 @@ def register_table(spark: SparkSession, name: str, path: str, *, recover_partiti
     Partition keys come from the ``key=value`` folder names, and the columns are those of
     all files together, so a column that only earlier months have stays readable. The table
     is first registered under a name of its own; only when that has worked does ``name``
-    move to it, so after a failure the earlier table is still there. A managed table of that
+    move to it, so after a failure the earlier table is still there under its name. A managed table of that
     name is refused, since dropping it would delete its data."""
     known = spark.catalog.tableExists(name)
     if known and (spark.catalog.getTable(name).tableType or "").upper() == "MANAGED":
@@ -156,14 +157,51 @@ def register_table(spark: SparkSession, name: str, path: str, *, recover_partiti
     except Exception:
         spark.sql(f"DROP TABLE {new}")
         raise
-    if known:
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    return _rename_over(spark, new, name)
+
+
+def _rename_over(spark: SparkSession, new: str, name: str) -> DataFrame:
+    """Give table ``new`` the name of an external table, which is dropped afterwards (its files
+    stay). If the renaming fails, the earlier table gets its name back."""
+    old = f"{name}_{uuid.uuid4().hex[:12]}" if spark.catalog.tableExists(name) else None
+    if old:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+    try:
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    except Exception:
+        if old:
+            spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
+        raise
+    if old:
+        spark.sql(f"DROP TABLE {old}")
     return spark.table(name)
 
 
+def partition_folders(table: DataFrame, key: str) -> dict[str, str]:
+    """The folder of every value of the innermost partition key, from the table's list of files."""
+    folders = {unquote(file).rpartition("/")[0] for file in table.inputFiles()}
+    return {folder.rpartition(f"/{key}=")[2]: folder for folder in folders}
+
+
+def replace_partitions(spark: SparkSession, name: str, key: str, path: str, replaced: set[str]) -> DataFrame:
+    """Point the partitions ``replaced`` of table ``name`` to the folders that ``path`` holds for
+    them; those without a folder there become empty. All other partitions stay where they are.
+    Readers see either the earlier table or the new one, and no file is deleted."""
+    table = spark.table(name)
+    folders = {value: folder for value, folder in partition_folders(table, key).items() if value not in replaced}
+    if partition_keys(spark, path):
+        folders |= partition_folders(spark.read.parquet(path), key)
+    new = f"{name}_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
+    spark.sql(f"CREATE TABLE {new} ({columns}) USING parquet PARTITIONED BY (`{key}`) LOCATION '{path}'")
+    if folders:
+        parts = " ".join(f"PARTITION (`{key}`='{value}') LOCATION '{folder}'" for value, folder in sorted(folders.items()))
+        spark.sql(f"ALTER TABLE {new} ADD {parts}")
+    return _rename_over(spark, new, name)
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a model without storing it."""
+    """Name a model for this session without storing it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
@@ -173,11 +211,6 @@ def long_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumns({k: F.col(k).cast(LongType()) for k in keys if k in df.columns})
 
 
-def col_or_null(df: DataFrame, name: str, dtype) -> Column:
-    """A column of ``df`` if present, else a typed NULL (for optional extract columns)."""
-    return F.col(name).cast(dtype) if name in df.columns else F.lit(None).cast(dtype)
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

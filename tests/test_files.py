@@ -132,3 +132,18 @@ def test_seed_keeps_empty_text_and_reads_quotes(spark, workdir):
         out.write('number,name\n1,"North, ""old"""\n2,\n,O\'Hare\n')
     schema = StructType([StructField("number", LongType()), StructField("name", StringType())])
     assert [tuple(r) for r in load_seed(spark, path, schema).collect()] == [(1, 'North, "old"'), (2, ""), (None, "O'Hare")]
+
+
+def test_long_extract_files_are_read_in_splits(spark, workdir):
+    from fareway.sources.files import read_extract_files
+
+    rows = {"a.csv": [f"{n},é{'x' * (n % 90)}\r" * (n % 7 > 0) for n in range(3000)], "b.csv": ["only"], "c.csv": []}
+    for name, lines in rows.items():
+        _write(f"{workdir}/long", "\n".join(lines), name)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    try:
+        found = read_extract_files(spark, f"{workdir}/long").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [(name, n + 1, line.rstrip("\r")) for name, lines in rows.items() for n, line in enumerate(lines)]
+    assert sorted(tuple(r) for r in found) == sorted(expected)

@@ -37,6 +37,48 @@ def test_failed_staging_check_blocks_fact(spark, workdir):
         build_warehouse(spark, dirty, mapping_frame(spark), areas_frame(spark), workdir, raise_on_failure=True)
 
 
+def test_failed_checks_are_named_and_fail_a_command_line_run(spark, odd, caplog):
+    from fareway.__main__ import main
+
+    with pytest.raises(CheckFailed, match="staging.trip_id unique"):
+        main(["build_warehouse", odd])
+    caplog.clear()
+    summary = {r["model"]: r["written"] for r in jobs.build_warehouse(spark, odd).collect()}
+    assert summary == {"staging": True, "dimension": True, "fact": False}
+    assert "staging.payment_type accepted_values" in caplog.text
+
+
+def test_a_dimension_with_failed_checks_is_not_published(spark, workdir):
+    from fareway.plans.models import dim_areas
+    from fareway.plans.warehouse import write_checked_dimension
+
+    areas = areas_frame(spark)
+    write_checked_dimension(dim_areas(areas), workdir, "areas_checked")
+    with pytest.raises(CheckFailed, match="dimension.community_area_id unique: 78"):
+        write_checked_dimension(dim_areas(areas.union(areas)), workdir, "areas_checked")
+    assert spark.table("areas_checked").count() == 78
+
+
+def test_a_failed_renaming_leaves_the_earlier_table(spark, workdir):
+    from fareway.sources import tables
+
+    tables.write_table(spark.range(3), workdir, "renamed")
+    with pytest.raises(Exception):
+        tables._rename_over(spark, "no_such_table", "renamed")
+    assert spark.table("renamed").count() == 3
+
+
+def test_violations_are_listed_per_check(spark):
+    from fareway.operators import quality
+
+    rows = spark.createDataFrame([("a", 1), ("a", None), ("b", 7), (None, 1)], "name string, area long")
+    parent = spark.createDataFrame([(1,), (2,)], "id long")
+    assert [r["name"] for r in quality.check_unique(rows, "name").collect()] == ["a"]
+    assert quality.check_not_null(rows, "area").count() == 1
+    assert [r["name"] for r in quality.check_accepted_values(rows, "name", ["a"]).collect()] == ["b"]
+    assert [r["area"] for r in quality.check_relationship(rows, "area", parent, "id").collect()] == [7]
+
+
 def test_company_lookup_validation(spark, workdir):
     ok = load_company_mapping(mapping_frame(spark), f"{workdir}/ok", "mapping_ok")
     assert ok.count() == 4
