@@ -19,6 +19,7 @@ from fareway.plans import approx, audits, reports, trips
 from fareway.plans.forecast import forecast_area_demand as _forecast_area_demand
 from fareway.plans.models import dev_sample, fact_trips
 from fareway.plans.refresh import refresh_reports as _refresh_reports
+from fareway.plans.periods import active_taxis, daily_taxi_summaries, years_to_date
 from fareway.plans.trips import latest_versions
 from fareway.plans.warehouse import (
     build_from_csv,
@@ -487,6 +488,14 @@ def forecast_area_demand(spark, root, month: dt.date = dt.date(2023, 12, 1)):
     return _forecast_area_demand(_fact(spark, root), dimension_from_tables(spark, root), month)
 
 
+def active_taxis_any_period(spark, root, periods: list[tuple[dt.date, dt.date]] | None = None):
+    """Trips and estimated taxis per company for any periods, by default each year to date, from
+    stored daily summaries."""
+    path = write_table(daily_taxi_summaries(_fact(spark, root)), f"{run_folder(spark, 'taxi-summaries')}/daily", "daily_taxi_summaries")
+    summaries = spark.read.parquet(path)
+    return active_taxis(summaries, years_to_date(summaries) if periods is None else periods)
+
+
 def quality_report(spark, root):
     """The 40 declared checks of staging, dimension and fact, with failures per check. Staging is
     stored once, and both models are checked from there."""
