@@ -1,41 +1,39 @@
 """Near-duplicate lines across documents: of each group of similar lines one stays.
 
-Lines are compared by their character shingles, with case and outer white space set aside.
-Every shingle is hashed into one of 16 bins, and the smallest hash of each bin makes up a
-line's signature. The bins lie in a square of four by four; each row, column and diagonal
-is a band. Two lines of similarity 0.8 agree in all four bins of some band in about 99 % of
-cases. Lines that share a band are candidates, those whose signatures agree enough are
-compared by the exact Jaccard similarity of their shingles, and a distributed union-find
-turns the links into groups. All of this is done with column functions.
+Lines are compared by their character shingles, with case and outer white space set aside. A
+line's signature holds the smallest of its shingles' hashes under each of 48 permutations, and
+every four of them make a band. Two lines of similarity 0.8 share a band in 99.8 % of cases. All
+lines that share a band are compared by the exact Jaccard similarity of their shingles, but only
+until they are joined: a line that lies in another's group already isn't compared with it again,
+so a large group of near copies takes few comparisons a line. A distributed union-find turns the
+links into groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fareway.llm.components import connected_components
 from fareway.llm.storage import stored
+from fareway.llm.text import by_size
 
 SHINGLE = 8
 SIMILARITY = 0.8
-SIDE = 4
-BINS = SIDE * SIDE
-#: Equal bins from which two lines are compared exactly. Lines of similarity 0.8 have as
-#: many in 99.8 % of cases.
-AGREEING = 8
-#: Lines of one band that are compared in one step; larger bands are cut into such blocks.
-BLOCK = 1_000
-#: Shingles are cut from pieces of this length, as finding a place in a long text takes long.
-PIECE = 32
-_BANDS = [
-    *([SIDE * i + j for j in range(SIDE)] for i in range(SIDE)),
-    *([SIDE * j + i for j in range(SIDE)] for i in range(SIDE)),
-    *([SIDE * j + (i + j) % SIDE for j in range(SIDE)] for i in range(SIDE)),
-]
+BANDS, ROWS = 12, 4
+#: Characters of the lines that are compared in one step; larger bands are cut into such blocks.
+BLOCK_CHARS = 2_000_000
 _WHITE = " \t\r\f\v"
+#: Behind each text, so that every character begins a shingle, however short the text is.
+_END = "\0" * (SHINGLE - 1)
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+_PERMUTATIONS = np.random.default_rng(8).integers(0, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -46,111 +44,128 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return normal.where("text != ''").withColumn("line", F.xxhash64("text"))
 
 
-def _pieces(text: Column) -> Column:
-    """A text in pieces that overlap by one character less than a shingle. End marks behind
-    the text give it a shingle for each of its characters, however short it is."""
-    piece = f"(?s)(?=(.{{1,{PIECE + SHINGLE - 1}}})).{{1,{PIECE}}}"
-    return F.regexp_extract_all(F.concat(text, F.lit("\0" * (SHINGLE - 1))), F.lit(piece), F.lit(1))
-
-
-def _places(piece: Column) -> Column:
-    return F.sequence(F.lit(1), F.length(piece) - (SHINGLE - 1))
-
-
-def signatures(lines: DataFrame) -> DataFrame:
-    """``line`` and ``bins`` (the smallest shingle hash in each bin, null in an empty one) of
-    every distinct line. Copies of a line fall together before anything is shuffled."""
-    pieces = lines.select("line", F.explode(_pieces(F.col("text"))).alias("piece")).where(F.length("piece") >= SHINGLE)
-    placed = pieces.select("line", "piece", F.explode(_places(F.col("piece"))).alias("at"))
-    hashed = placed.select("line", F.hash(F.substring("piece", F.col("at"), F.lit(SHINGLE))).alias("hash"))
-    own = F.col("hash").bitwiseAND(BINS - 1)
-    least = hashed.groupBy("line").agg(*(F.min(F.when(own == n, F.col("hash"))).alias(f"bin{n}") for n in range(BINS)))
-    return least.select("line", F.array(*(f"bin{n}" for n in range(BINS))).alias("bins"))
-
-
-def _banded(signed: DataFrame) -> DataFrame:
-    """``band`` and ``line``; a band whose bins are all empty says nothing and is left out."""
-    value = lambda n, own: F.when(F.coalesce(*(F.get("bins", F.lit(b)) for b in own)).isNotNull(), F.xxhash64(F.lit(n), *(F.coalesce(F.get("bins", F.lit(b)), F.lit(b)) for b in own)))
-    bands = F.array(*(value(n, own) for n, own in enumerate(_BANDS)))
-    return signed.select(F.explode(bands).alias("band"), "line").where("band is not null")
-
-
-def _agreeing(left: str, right: str) -> Column:
-    """Whether two signatures have enough equal bins to be worth an exact comparison."""
-    equal = [F.get(left, F.lit(n)).eqNullSafe(F.get(right, F.lit(n))).cast("int") for n in range(BINS)]
-    return sum(equal[1:], equal[0]) >= AGREEING
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
-def _shingles(text: str) -> Column:
-    """The distinct shingles of a text, as 64-bit hashes."""
-    cut = lambda piece: F.transform(_places(piece), lambda at: F.xxhash64(F.substring(piece, at, F.lit(SHINGLE))))
-    whole = F.filter(_pieces(F.col(text)), lambda piece: F.length(piece) >= SHINGLE)
-    return F.array_distinct(F.flatten(F.transform(whole, cut)))
-
-
-def similar(left: str, right: str) -> Column:
-    """Whether the Jaccard similarity of two texts' shingles is high enough."""
-
-    def compare(both: Column) -> Column:
-        sizes = F.size(both["a"]) + F.size(both["b"])
-        return _with(F.size(F.array_intersect(both["a"], both["b"])), lambda common: common >= SIMILARITY * (sizes - common))
-
-    return _with(F.struct(_shingles(left).alias("a"), _shingles(right).alias("b")), compare)
-
-
-def _side(table: DataFrame, line: str, column: str, name: str) -> DataFrame:
-    return table.select(F.col("line").alias(line), F.col(column).alias(name))
-
-
-def _links(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose lines are similar enough."""
-    pairs = stored(pairs, "line-dedup")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = stored(lines.join(wanted, "line", "left_semi").select("line", "text").dropDuplicates(["line"]), "line-dedup")
-    both = pairs.join(_side(texts, "a", "text", "left"), "a").join(_side(texts, "b", "text", "right"), "b")
-    return stored(both.where(similar("left", "right")).select("a", "b"), "line-dedup")
-
-
-def _across_groups(rows: DataFrame, signed: DataFrame) -> DataFrame:
-    """Agreeing pairs of lines that share a band but no group yet. A band with many lines is
-    cut into blocks, and every two blocks meet under a key of their own."""
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = rows.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int"))
-    met = own.join(signed, "line").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "line", "component", "bins")
-    left, right = met.where("own = low").alias("l"), met.where("own = high").alias("r")
-    same = [F.col(f"l.{key}") == F.col(f"r.{key}") for key in ("band", "low", "high")]
-    apart = (F.col("l.component") != F.col("r.component")) & ((F.col("l.low") != F.col("l.high")) | (F.col("l.line") < F.col("r.line")))
-    found = left.join(right, [*same, apart, _agreeing("l.bins", "r.bins")])
-    return found.select(F.least("l.line", "r.line").alias("a"), F.greatest("l.line", "r.line").alias("b")).distinct()
+def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles of some texts, none of them empty, and where each text's begin."""
+    codes = np.frombuffer((_END.join(text.replace("\0", "\1") for text in texts) + _END).encode("utf-32-le"), "<u4").astype(np.uint64)
+    two = codes[:-1] * _MIX[0] + codes[1:]
+    four = two[:-2] * _MIX[1] + two[2:]
+    eight = (four[:-4] * _MIX[2] + four[4:])[codes[: 1 - SHINGLE] != 0]
+    eight ^= eight >> np.uint64(32)
+    eight *= _MIX[3]
+    starts = np.cumsum([0, *map(len, texts[:-1])])
+    return eight ^ (eight >> np.uint64(29)), starts
+
+
+def bands(texts: list[str]) -> np.ndarray:
+    """The bands of each text, a row per text."""
+    hashes, starts = shingle_hashes(texts)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.stack([np.minimum.reduceat(short * factor, starts) for factor in _PERMUTATIONS]).astype(np.uint64)
+    found = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(texts), axis=1)
+    for row in range(ROWS):
+        found = (found ^ (found >> np.uint64(31))) * _MIX[row] + least[row::ROWS]
+    return (found ^ (found >> np.uint64(30))).T.copy()
+
+
+def _band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``band``, ``line`` and ``size`` for each band of each line. Copies in a batch count once."""
+    for batch in batches:
+        _, first = np.unique(batch["doc_id"].to_numpy(), return_index=True)
+        for lines, texts in by_size(batch.take(pa.array(first))):
+            repeated = [np.repeat(np.array(column), BANDS) for column in (lines, [len(text) for text in texts])]
+            yield pa.RecordBatch.from_arrays([pa.array(bands(texts).ravel().view(np.int64)), *map(pa.array, repeated)], ["band", "line", "size"])
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``block`` and ``line`` for all lines that share a band with another one, from rows sorted
+    by band and line. Bands with the same lines give the same block."""
+    rest = [np.zeros(0, np.int64)] * 3
+    for batch in _with_end(batches):
+        columns = rest if batch is None else [np.concatenate([old, new.to_numpy()]) for old, new in zip(rest, batch.columns)]
+        if not len(columns[0]):
+            continue
+        new = np.r_[True, (columns[0][1:] != columns[0][:-1]) | (columns[1][1:] != columns[1][:-1])]
+        columns = [column[new] for column in columns]
+        end = len(columns[0]) if batch is None else int(np.searchsorted(columns[0], columns[0][-1]))
+        rest = [column[end:] for column in columns]
+        band, line, size = (column[:end] for column in columns)
+        if not end:
+            continue
+        starts = np.flatnonzero(np.r_[True, band[1:] != band[:-1]])
+        counts = np.diff(np.r_[starts, end])
+        mixed = line.view(np.uint64) * _MIX[0]
+        same = np.add.reduceat((mixed ^ (mixed >> np.uint64(32))) * _MIX[1], starts)
+        blocks = 1 + np.add.reduceat(size.astype(np.int64), starts) // BLOCK_CHARS
+        spread = lambda values: np.repeat(values, counts)
+        one = (spread(counts) > 1) & (spread(blocks) == 1)
+        found = [(spread(same)[one], line[one])]
+        for group in np.flatnonzero((blocks > 1) & (counts > 1)):
+            lines = line[starts[group] : starts[group] + counts[group]]
+            own = lines.view(np.uint64) * _MIX[2] % np.uint64(blocks[group])
+            for other in range(blocks[group]):
+                low, high = np.minimum(own, np.uint64(other)), np.maximum(own, np.uint64(other))
+                found.append((same[group] + low * _MIX[2] + high * _MIX[3], lines))
+        block, members = (np.concatenate(column) for column in zip(*found))
+        yield pa.RecordBatch.from_arrays([pa.array(block.view(np.int64)), pa.array(members)], ["block", "line"])
+
+
+def links(texts: list[str]) -> list[tuple[int, int]]:
+    """Pairs of similar texts that join the same groups as all pairs of similar texts do."""
+    hashes, starts = shingle_hashes(texts)
+    owner = np.repeat(np.arange(len(texts)), np.diff(np.r_[starts, len(hashes)]))
+    order = np.lexsort((owner, hashes))
+    hashes, owner = hashes[order], owner[order]
+    fresh = np.r_[True, hashes[1:] != hashes[:-1]]
+    once = fresh | np.r_[True, owner[1:] != owner[:-1]]
+    number, owner = (np.cumsum(fresh) - 1)[once], owner[once]
+    by_text = np.argsort(owner, kind="stable")
+    number, sizes = number[by_text], np.bincount(owner, minlength=len(texts))
+    starts = np.cumsum(np.r_[0, sizes[:-1]])
+    marked, group, found = np.zeros(int(fresh.sum()), bool), np.arange(len(texts)), []
+    for at in range(len(texts) - 1):
+        if (group == group[0]).all():
+            break
+        own = number[starts[at] : starts[at] + sizes[at]]
+        marked[own] = True
+        common = np.add.reduceat(marked[number], starts, dtype=np.int64)
+        marked[own] = False
+        for other in np.flatnonzero((common >= SIMILARITY * (sizes + sizes[at] - common)) & (group != group[at])):
+            if group[other] != group[at]:
+                found.append((at, int(other)))
+                group[group == group[other]] = group[at]
+    return found
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a``, ``b`` among the lines of each block, from rows sorted by block."""
+    block, lines, texts = None, [], []
+    for batch in _with_end(batches):
+        rows = [(None, None, None)] if batch is None else zip(*(column.to_pylist() for column in batch.columns))
+        pairs = []
+        for own, line, text in rows:
+            if own != block:
+                pairs += [(lines[i], lines[j]) for i, j in links(texts)] if len(texts) > 1 else []
+                block, lines, texts = own, [], []
+            lines.append(line)
+            texts.append(text)
+        a, b = zip(*pairs) if pairs else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    """The batches, and None when there are no more."""
+    yield from batches
+    yield None
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """``line`` and ``component`` for all lines similar to another one.
-
-    In each band every line is first compared with the band's smallest line, which joins
-    nearly all lines of a large group. Lines that this leaves in different groups are then
-    compared with each other, so no link is lost, while the many lines of one group are never
-    all paired among themselves.
-    """
-    signed = stored(signatures(lines), "line-dedup")
-    banded = _banded(signed)
-    shared = banded.groupBy("band").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first != last")
-    met = stored(banded.join(stored(shared.select("band", "first"), "line-dedup"), "band"), "line-dedup")
-    first = met.where("line != first").select(F.col("first").alias("a"), F.col("line").alias("b")).distinct()
-    near = first.join(_side(signed, "a", "bins", "left"), "a").join(_side(signed, "b", "bins", "right"), "b").where(_agreeing("left", "right"))
-    links = _links(near.select("a", "b"), lines)
-    groups = connected_components(links, "a", "b").withColumnRenamed("node", "line")
-    placed = met.join(groups, "line", "left").select("band", "line", F.coalesce("component", "line").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    rows = placed.join(mixed.where("low != high and n > 2").select("band", "n"), "band")
-    more = _links(_across_groups(rows, signed), lines)
-    return connected_components(links.union(more), "a", "b").withColumnRenamed("node", "line")
+    """``line`` and ``component`` for all lines similar to another one."""
+    banded = lines.select(F.col("line").alias("doc_id"), "text").mapInArrow(_band, "band long, line long, size long")
+    ordered = banded.repartition("band").sortWithinPartitions("band", "line")
+    members = stored(ordered.mapInArrow(_members, "block long, line long").distinct(), "line-dedup")
+    texts = lines.select("line", "text").join(members.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"])
+    together = members.join(texts, "line").select("block", "line", "text").repartition("block").sortWithinPartitions("block")
+    return connected_components(together.mapInArrow(_compare, "a long, b long"), "a", "b").withColumnRenamed("node", "line")
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
@@ -158,26 +173,39 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     numbers of those that repeat or resemble a line kept elsewhere.
 
     Of each group the line of the smallest ``doc_id``, then the smallest number, stays. Blank
-    lines are no duplicates. Documents without ``doc_id`` are not compared. A ``doc_id``
-    that occurs twice counts as one document whose lines all repeat within it. Other columns
-    are ignored.
+    lines are no duplicates. Documents without ``doc_id`` are not compared. Rows that share a
+    ``doc_id`` give one row; where they hold the same lines, none of them is dropped for another.
+    Other columns are ignored.
     """
     lines = lines_of(docs.where("doc_id is not null"))
-    groups = stored(similar_lines(lines), "line-dedup")
-    placed = lines.select("doc_id", "line_no", "line").join(groups, "line", "left").withColumn("group", F.coalesce("component", "line"))
-    placed = placed.select("doc_id", "line_no", "group")
+    placed = lines.select("doc_id", "line_no", "line").join(similar_lines(lines), "line", "left")
+    placed = stored(placed.select("doc_id", "line_no", F.coalesce("component", "line").alias("group")), "line-dedup")
     at = F.struct("doc_id", "line_no")
-    first = stored(placed.groupBy("group").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").select("group", "first"), "line-dedup")
+    first = placed.groupBy("group").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").select("group", "first")
     marked = placed.join(first, "group", "left").withColumn("again", F.col("first").isNotNull() & (at != F.col("first")))
     return marked.groupBy("doc_id").agg(F.count("*").alias("lines"), F.sort_array(F.collect_set(F.when(F.col("again"), F.col("line_no")))).alias("dropped"))
 
 
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+    """Texts without the lines whose numbers are given."""
+
+    def cut(text: str | None, numbers: np.ndarray) -> str | None:
+        gone = set(numbers.tolist())
+        return "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone) if gone else text
+
+    return pd.Series([cut(text, numbers) for text, numbers in zip(texts, dropped)], dtype=object)
+
+
 def drop_duplicate_lines(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, their texts without the dropped lines. A text
-    may end up empty; no document is dropped, and null texts stay null."""
-    found = duplicate_lines(docs).where(F.size("dropped") > 0).select("doc_id", "dropped")
-    dropped = F.col("found.dropped")
-    kept = F.filter(F.split("docs.text", "\n"), lambda line, n: ~F.array_contains(dropped, n))
-    text = F.when(dropped.isNull(), F.col("docs.text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.alias("docs").join(found.alias("found"), F.col("docs.doc_id") == F.col("found.doc_id"), "left")
-    return joined.select(*(text.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns))
+    may end up empty; no document is dropped, and null texts stay null. Rows that share a
+    ``doc_id`` but not the text are told apart; equal rows keep the same lines."""
+    text = F.col("text").cast("string")
+    own = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64(text).alias("text")))
+    found = duplicate_lines(docs.select(own.alias("doc_id"), text.alias("text"))).where(F.size("dropped") > 0)
+    found = found.select("doc_id.*", "dropped").alias("found")
+    same = (F.col("docs.doc_id") == F.col("found.doc_id")) & (F.xxhash64(F.col("docs.text").cast("string")) == F.col("found.text"))
+    joined = docs.alias("docs").join(found, same, "left")
+    kept = _without(F.col("docs.text").cast("string"), F.coalesce("found.dropped", F.array().cast("array<int>"))).alias("text")
+    return joined.select(*(kept if name == "text" else F.col(f"docs.`{name}`") for name in docs.columns))

@@ -135,7 +135,7 @@ def test_members_are_found_through_both_directories(monkeypatch, limit):
         assert web_archive.read_range(out, web_archive.data_start(out, found[name]), found[name].size) == content
 
 
-def test_similarity_equals_that_of_plain_shingle_sets(spark):
+def test_similarity_equals_that_of_plain_shingle_sets():
     rng = random.Random(2)
     pairs = [("abc", "abc"), ("abc", "abd"), ("é" * 50, "é" * 51), ("🙂 " * 40, "🙂 " * 39 + "x")]
     for _ in range(40):
@@ -144,6 +144,54 @@ def test_similarity_equals_that_of_plain_shingle_sets(spark):
         pairs.append((base, base[:at] + "x" + base[at + 1 :]))
     jaccard = lambda a, b: len(a & b) / len(a | b)
     expected = [jaccard(shingle_set(a), shingle_set(b)) >= 0.8 for a, b in pairs]
-    table = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
-    found = table.select("n", line_dedup.similar("a", "b").alias("similar")).orderBy("n").collect()
-    assert [row["similar"] for row in found] == expected and {True, False} == set(expected)
+    assert [bool(line_dedup.links(list(pair))) for pair in pairs] == expected and {True, False} == set(expected)
+
+
+def altered(rng, line, share):
+    """The made-up line with some of its letters replaced."""
+    return "".join(rng.choice("abcdefgh") if rng.random() < share else letter for letter in line)
+
+
+def test_links_join_what_comparing_every_two_lines_joins():
+    rng = random.Random(3)
+    for share in (0.005, 0.012, 0.03):
+        base = ["".join(rng.choices("abcdefgh ", k=size)) for size in (3, 9, 120, 400)]
+        lines = sorted({altered(rng, line, share) for line in base for _ in range(15)} | {"a\0b", "é" * 50, "é" * 51, "𝒳" * 9})
+        group = list(range(len(lines)))
+        for i, j in line_dedup.links(lines):
+            group = [group[i] if g == group[j] else g for g in group]
+        expected = plain_groups(lines)
+        for i, a in enumerate(lines):
+            assert [group[i] == group[j] for j in range(i)] == [expected[a] == expected[b] for b in lines[:i]]
+
+
+def test_lines_of_similarity_four_fifths_share_a_band():
+    rng, together, pairs = random.Random(5), 0, 0
+    while pairs < 1500:
+        a = "".join(rng.choices("abcdefgh ", k=300))
+        b = altered(rng, a, 0.015)
+        x, y = shingle_set(a), shingle_set(b)
+        if 0.79 <= len(x & y) / len(x | y) <= 0.82:
+            pairs += 1
+            first, second = line_dedup.bands([a, b])
+            together += bool((first == second).any())
+    assert together >= 0.99 * pairs
+
+
+def test_large_groups_of_near_copies_are_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(6)
+    base = "".join(rng.choices("abcdefgh ", k=200))
+    lines = sorted({altered(rng, base, 0.008) for _ in range(400)})
+    assert len(line_dedup.links(lines)) < len(lines)
+    monkeypatch.setattr(line_dedup, "BLOCK_CHARS", 5_000)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(7)
+    dropped = [row.doc_id for row in line_dedup.duplicate_lines(docs).collect() if row.dropped]
+    groups = len(set(plain_groups(lines).values()))
+    assert len(dropped) == len(lines) - groups
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "first line\nshared line"), (1, "other line"), (1, "other line"), (2, "shared line\nnew"), (None, "shared line"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(map(tuple, line_dedup.drop_duplicate_lines(docs).collect()), key=str)
+    assert found == sorted([(1, "first line\nshared line"), (1, "other line"), (1, "other line"), (2, "new"), (None, "shared line"), (3, None)], key=str)
