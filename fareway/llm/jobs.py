@@ -43,7 +43,7 @@ def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Judge all documents by fixed rules and by their likeness to documents labelled good."""
     docs = read_table(spark, root, "documents")
     good = read_table(spark, root, "labels").where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
-    trusted = docs.join(good.select("doc_id").distinct(), "doc_id", "left_semi")
+    trusted = quality_rules.trusted_documents(docs, good)
     return quality_rules.apply_rules(docs, quality_rules.learn_ratios(trusted, docs))
 
 

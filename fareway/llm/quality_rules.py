@@ -32,6 +32,8 @@ NGRAMS_A_BUCKET = 16
 #: Documents whose mean log ratio is lower are not kept. Toxic documents written in ordinary
 #: words score like clean ones, so most of them are kept.
 THRESHOLD = -0.2
+#: Most trusted documents that the ratios are learned from. This bounds the ids sent to all tasks.
+MOST_TRUSTED = 250_000
 #: Weight of the corpus in the trusted shares.
 PRIOR = 0.1
 WINDOW_WORDS = 5
@@ -103,6 +105,15 @@ def log_ratios(trusted: np.ndarray, raw: np.ndarray, prior: float = PRIOR) -> np
     return np.log((trusted / size + prior * corpus) / ((1 + prior) * corpus))
 
 
+def trusted_documents(docs: DataFrame, ids: DataFrame, most: int = MOST_TRUSTED) -> DataFrame:
+    """The documents whose ``doc_id`` is among ``ids``. Of more than ``most`` ids, about that many
+    count, picked by a hash of the id. The ids go to the documents, so no text is shuffled."""
+    ids = ids.select("doc_id").distinct()
+    found = ids.count()
+    few = ids if found <= most else ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * most // found)
+    return docs.join(F.broadcast(few), "doc_id", "left_semi")
+
+
 def learn_ratios(trusted: DataFrame, docs: DataFrame) -> np.ndarray:
     """Log ratios of trusted documents to all, over as many buckets as the trusted ones fill well."""
     counts = corpus_counts(trusted, MOST_BUCKETS)

@@ -74,3 +74,12 @@ def test_rare_junk_is_told_apart_in_a_large_corpus(spark):
     assert len(ratios) > quality_rules.BUCKETS
     kept = {r["doc_id"]: r["kept"] for r in quality_rules.apply_rules(docs, ratios).collect()}
     assert kept == {i: i < 1000 for i in kept}
+
+
+def test_trusted_documents_are_bounded_and_picked_by_id(spark):
+    docs = spark.createDataFrame([(n % 2000, "text") for n in range(2500)] + [(None, "x")], "doc_id long, text string")
+    ids = docs.select("doc_id").where("doc_id < 1000")
+    assert quality_rules.trusted_documents(docs, ids).count() == 1500
+    few = [sorted(row.doc_id for row in quality_rules.trusted_documents(table, ids, most=300).collect()) for table in (docs, docs.repartition(9))]
+    assert few[0] == few[1] and 200 < len(set(few[0])) < 400
+    assert quality_rules.trusted_documents(docs, ids.where("false")).count() == 0
