@@ -1,8 +1,8 @@
 """Near-duplicate lines across documents: of each group of similar lines one stays.
 
 Lines are compared by their character shingles, with case and outer white space set aside. A
-line's signature holds the smallest of its shingles' hashes under each of 48 permutations, and
-every four of them make a band. Two lines of similarity 0.8 share a band in 99.8 % of cases. All
+line's signature holds the smallest of its shingles' hashes under each of 24 permutations, and
+every three of them make a band. Two lines of similarity 0.8 share a band in 99.7 % of cases. All
 lines that share a band are compared by the exact Jaccard similarity of their shingles, but only
 until they are joined: a line that lies in another's group already isn't compared with it again,
 so a large group of near copies takes few comparisons a line. A distributed union-find turns the
@@ -26,7 +26,7 @@ from fareway.llm.text import by_size
 
 SHINGLE = 8
 SIMILARITY = 0.8
-BANDS, ROWS = 12, 4
+BANDS, ROWS = 8, 3
 #: Characters of the lines that are compared in one step; larger bands are cut into such blocks.
 BLOCK_CHARS = 2_000_000
 _WHITE = " \t\r\f\v"
