@@ -1,199 +1,196 @@
 """A small causal self-attention language model in numpy.
 
-The model reads and predicts subwords, numbered by how common they are. The commonest have a
-class each. All others share the last class, inside which the model predicts a group and then
-the group's member, both from the context. A text is scored in windows of
-``CONTEXT`` classes that overlap by half: the first half is context only and the second
-half is scored, so every subword is scored once and sees at least half a window before it.
+The model reads and predicts subword ids. A subword is predicted as a path through a Huffman
+tree over the whole vocabulary: at each fork the context decides between the two branches, so
+the probabilities of all subwords sum to one and common subwords take few steps. Untrained
+forks give each subword its share of the corpus.
+
+A text is scored in windows of ``CONTEXT`` subwords that overlap by half: the first half is
+context only and the second half is scored, so every subword is scored once and sees at least
+half a window before it.
 """
 
 from __future__ import annotations
 
+import copy
+import heapq
+
 import numpy as np
 
 CONTEXT, STEP = 32, 16
-CLASSES = 128
 WIDTH = 16
-BATCH = 64  # windows scored together; small enough for the processor's cache
+TRAINED, SCORED = 64, 256  # windows worked on together
+#: Forks that most ways pass. They are worked out for all positions by one product, the others
+#: only where a way passes them.
+BUSY = 96
 START, PAD = -2, -1  # the last rows of the embedding
 _LATER = np.triu(np.full((STEP, CONTEXT), -1e9, np.float32), STEP + 1)
 
 
 def layout(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of the classes that are read, the classes to predict at each scored position
+    """Windows of the subwords that are read, the subwords to predict at each scored position
     (-1 behind a text's end), and the text that each window belongs to."""
-    inputs, targets, owners = [], [], []
-    for n, classes in enumerate(texts):
-        blocks = -(-len(classes) // STEP)
-        read = np.full((blocks + 1) * STEP, PAD, np.int64)
-        read[STEP : STEP + len(classes)] = np.concatenate([[START], classes[:-1]])
-        inputs.append(np.lib.stride_tricks.sliding_window_view(read, CONTEXT)[::STEP])
-        asked = np.full(blocks * STEP, -1, np.int64)
-        asked[: len(classes)] = classes
-        targets.append(asked.reshape(blocks, STEP))
-        owners.append(np.full(blocks, n))
-    return np.concatenate(inputs), np.concatenate(targets), np.concatenate(owners)
-
-
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    sizes = np.array([len(text) for text in texts], np.int64)
+    blocks = -(-sizes // STEP)
+    ends = np.cumsum(blocks)
+    asked = np.full((int(blocks.sum()) + 1) * STEP, -1, np.int32)
+    begins = (ends - blocks) * STEP
+    spread = np.arange(int(sizes.sum())) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)
+    asked[spread] = np.concatenate(texts)
+    read = np.full(len(asked), PAD, np.int32)
+    read[spread[:-1] + 1] = asked[spread[:-1]]
+    behind = begins + sizes  # where a full last block runs over into the next text
+    read[behind[behind < len(read)]] = PAD
+    read[begins] = START
+    later = read[:-STEP].reshape(-1, STEP)
+    before = np.concatenate([np.full((1, STEP), PAD, np.int32), later[:-1]])
+    before[ends - blocks] = PAD
+    return np.concatenate([before, later], axis=1), asked[:-STEP].reshape(-1, STEP), np.repeat(np.arange(len(texts)), blocks)
+
+
+def huffman(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The forks on the way to each subword, the side taken there (1 or -1), where each
+    subword's forks begin, and each fork's log odds of side 1."""
+    n = len(shares)
+    heap = sorted(zip(shares.tolist(), range(n)))
+    above, side, odds = np.zeros(2 * n - 1, np.int64), np.ones(2 * n - 1, np.int8), np.zeros(n - 1, np.float32)
+    for fork in range(n, 2 * n - 1):
+        rare, one = heapq.heappop(heap)
+        common, other = heap[0]
+        heapq.heapreplace(heap, (rare + common, fork))
+        above[one] = above[other] = fork
+        side[one], odds[fork - n] = -1, np.log(common / rare)
+    subwords, at, found = np.arange(n), np.arange(n), []
+    while len(at):
+        found.append((subwords, above[at] - n, side[at]))
+        at = above[at]
+        subwords, at = subwords[at < 2 * n - 2], at[at < 2 * n - 2]
+    subwords, forks, sides = map(np.concatenate, zip(*found))
+    order = np.argsort(subwords, kind="stable")
+    return forks[order].astype(np.int32), sides[order].astype(np.float32), np.r_[0, np.cumsum(np.bincount(subwords))], odds
+
+
+def _summed(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the slopes that belong to the same row."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    return rows[starts], np.add.reduceat(slopes[order], starts, axis=0)
 
 
 class AttentionModel:
-    """``class_shares`` are the classes' frequencies. ``tail_shares`` (groups x members) are
-    those of the subwords in the last class; without it, that class is one subword."""
+    """``shares`` are the subwords' frequencies, all above zero; there are two at least."""
 
-    def __init__(self, class_shares: np.ndarray, tail_shares: np.ndarray | None = None, seed: int = 7):
+    def __init__(self, shares: np.ndarray, seed: int = 7):
         rng = np.random.default_rng(seed)
         normal = lambda *shape: (rng.standard_normal(shape) * 0.3).astype(np.float32)
+        self.forks, self.sides, self.starts, odds = huffman(shares)
         self.parts = {
-            "embed": normal(CLASSES + 2, WIDTH),
+            "embed": normal(len(shares) + 2, WIDTH),
             "place": normal(CONTEXT, WIDTH),
             "query": normal(WIDTH, WIDTH),
             "key": normal(WIDTH, WIDTH),
             "value": normal(WIDTH, WIDTH),
-            "out": normal(WIDTH, CLASSES) * np.float32(0.1),
-            "bias": np.log(class_shares).astype(np.float32),
+            "fork": np.zeros((len(odds), WIDTH), np.float32),
+            "odds": odds,
         }
-        if tail_shares is not None:
-            groups, members = tail_shares.shape
-            totals = tail_shares.sum(axis=1, keepdims=True)
-            rare = np.zeros((groups * members - 1, WIDTH), np.float32)
-            self.parts |= {
-                "embed": np.concatenate([self.parts["embed"][:CLASSES], rare, self.parts["embed"][CLASSES:]]),
-                "group_out": normal(WIDTH, groups) * np.float32(0.1),
-                "group_bias": np.log(totals[:, 0]).astype(np.float32),
-                "member_out": np.zeros((groups, WIDTH, members), np.float32),
-                "member_bias": np.log(tail_shares / totals).astype(np.float32),
-            }
-
-    def _tail(self, asked: np.ndarray) -> np.ndarray:
-        """Positions whose subword lies in the last class and needs a group and a member."""
-        return np.flatnonzero(asked >= CLASSES - 1) if "group_out" in self.parts else np.zeros(0, np.int64)
-
-    def _by_group(self, hidden: np.ndarray, asked: np.ndarray):
-        """For each group: its number, the rows that ask for it, their members, and the log
-        probabilities of all its members."""
-        group, member = np.divmod(asked - (CLASSES - 1), self.parts["member_bias"].shape[1])
-        order = np.argsort(group, kind="stable")
-        numbers, starts = np.unique(group[order], return_index=True)
-        for number, rows in zip(numbers.tolist(), np.split(order, starts[1:])):
-            yield number, rows, member[rows], _log_softmax(hidden[rows] @ self.parts["member_out"][number] + self.parts["member_bias"][number])
-
-    def _tail_log_probabilities(self, hidden: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(asked))
-        for number, rows, member, logs in self._by_group(hidden, asked) if len(asked) else ():
-            found[rows] = logs[np.arange(len(rows)), member]
-        group = (asked - (CLASSES - 1)) // self.parts["member_bias"].shape[1] if len(asked) else asked
-        for i in range(0, len(asked), 1_000):
-            logs = _log_softmax(hidden[i : i + 1_000] @ self.parts["group_out"] + self.parts["group_bias"])
-            found[i : i + 1_000] += logs[np.arange(len(logs)), group[i : i + 1_000]]
-        return found
-
-    def _tail_gradients(self, hidden: np.ndarray, asked: np.ndarray, weight: np.float32) -> tuple[float, np.ndarray, dict[str, np.ndarray]]:
-        p = self.parts
-        group = (asked - (CLASSES - 1)) // p["member_bias"].shape[1]
-        logs = _log_softmax(hidden @ p["group_out"] + p["group_bias"])
-        loss, rows = -float(logs[np.arange(len(group)), group].sum()) * weight, np.arange(len(group))
-        slope = np.exp(logs)
-        slope[rows, group] -= 1
-        slope *= weight
-        d_hidden = slope @ p["group_out"].T
-        found = {"group_out": hidden.T @ slope, "group_bias": slope.sum(axis=0), "member_out": np.zeros_like(p["member_out"]), "member_bias": np.zeros_like(p["member_bias"])}
-        for number, rows, member, logs in self._by_group(hidden, asked):
-            loss -= float(logs[np.arange(len(rows)), member].sum()) * weight
-            slope = np.exp(logs)
-            slope[np.arange(len(rows)), member] -= 1
-            slope *= weight
-            d_hidden[rows] += slope @ p["member_out"][number].T
-            found["member_out"][number] = hidden[rows].T @ slope
-            found["member_bias"][number] = slope.sum(axis=0)
-        return loss, d_hidden, found
+        self.squares = {name: np.full_like(part, 1e-8) for name, part in self.parts.items()}
+
+    def copy(self) -> AttentionModel:
+        """A model with weights of its own, to train apart."""
+        own = copy.copy(self)
+        own.parts, own.squares = ({name: part.copy() for name, part in parts.items()} for parts in (self.parts, self.squares))
+        return own
 
     def _attend(self, windows: np.ndarray) -> tuple:
         p = self.parts
         x = p["embed"][windows] + p["place"]
         flat = x.reshape(-1, WIDTH)  # one large product is faster than one for each window
         k, v = (flat @ p["key"]).reshape(x.shape), (flat @ p["value"]).reshape(x.shape)
-        q = (x[:, STEP:].reshape(-1, WIDTH) @ p["query"]).reshape(-1, STEP, WIDTH)
+        q = (x[:, STEP:].reshape(-1, WIDTH) @ (p["query"] * np.float32(WIDTH**-0.5))).reshape(-1, STEP, WIDTH)
         scores = q @ k.transpose(0, 2, 1)
-        scores *= np.float32(WIDTH**-0.5)
         scores += _LATER
-        scores += np.where(windows == PAD, np.float32(-1e9), np.float32(0))[:, None, :]
-        scores -= scores.max(axis=2, keepdims=True)
+        if len(begun := np.flatnonzero(windows[:, 0] == PAD)):  # a text's first window
+            scores[begun] += np.where(windows[begun] == PAD, np.float32(-1e9), np.float32(0))[:, None, :]
+        np.minimum(scores, 60, out=scores)  # far beyond what training reaches; keeps sums finite
         weights = np.exp(scores, out=scores)
-        weights /= weights.sum(axis=2, keepdims=True)
-        hidden = x[:, STEP:] + weights @ v
-        logits = hidden.reshape(-1, WIDTH) @ p["out"]
-        logits += p["bias"]
-        return x, q, k, v, weights, hidden, logits
+        weights *= 1 / (weights.reshape(-1, CONTEXT) @ np.ones(CONTEXT, x.dtype)).reshape(-1, STEP, 1)
+        return x, q, k, v, weights, x[:, STEP:] + weights @ v
+
+    def _paths(self, hidden: np.ndarray, asked: np.ndarray) -> tuple:
+        """The forks on the ways to the asked subwords: where each way begins, its position,
+        fork and side, which forks are not busy, and how far the context leads astray there."""
+        p, first = self.parts, self.starts[asked]
+        sizes = self.starts[asked + 1] - first
+        begins = np.cumsum(sizes) - sizes
+        owners = np.repeat(np.arange(len(asked)), sizes)
+        steps = np.arange(len(owners)) + (first - begins)[owners]
+        forks, sides = self.forks[steps], self.sides[steps]
+        busy = max(0, len(p["odds"]) - BUSY)  # forks are numbered by rising use
+        products = hidden @ p["fork"][busy:].T + p["odds"][busy:]
+        leads = products.ravel()[np.maximum(owners * products.shape[1] + forks - busy, 0)]
+        rare = np.flatnonzero(forks < busy)
+        leads[rare] = np.einsum("ij,ij->i", hidden[owners[rare]], p["fork"][forks[rare]]) + p["odds"][forks[rare]]
+        return begins, owners, forks, sides, rare, np.exp(np.minimum(-leads * sides, 80))
 
     def log_probabilities(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each window's scored subwords together."""
-        sums, rare = np.empty(len(windows)), []
-        for i in range(0, len(windows), BATCH):
-            hidden, logits = self._attend(windows[i : i + BATCH])[-2:]
-            asked = targets[i : i + BATCH].ravel()
-            tail = self._tail(asked)
-            rare.append((i + tail // STEP, hidden.reshape(-1, WIDTH)[tail], asked[tail]))
-            chosen = logits[np.arange(len(asked)), np.clip(asked, 0, CLASSES - 1)]
-            top = logits.max(axis=1)
-            logits -= top[:, None]
-            total = np.log(np.exp(logits, out=logits).sum(axis=1)) + top
-            sums[i : i + BATCH] = np.where(asked >= 0, chosen - total, 0).reshape(-1, STEP).sum(axis=1, dtype=np.float64)
-        if rare:
-            owners, hidden, asked = map(np.concatenate, zip(*rare))
-            sums += np.bincount(owners, self._tail_log_probabilities(hidden, asked), len(sums))
+        sums = np.zeros(len(windows))
+        for i in range(0, len(windows), SCORED):
+            asked = targets[i : i + SCORED].ravel()
+            at = np.flatnonzero(asked >= 0)
+            if len(at):
+                hidden = self._attend(windows[i : i + SCORED])[-1].reshape(-1, WIDTH)[at]
+                begins, *_, wrong = self._paths(hidden, asked[at])
+                sums[i : i + SCORED] -= np.bincount(at // STEP, np.add.reduceat(np.log(1 + wrong), begins), len(asked) // STEP)
         return sums
 
-    def gradients(self, windows: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean loss a subword, and its gradient for every part."""
+    def gradients(self, windows: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, tuple]]:
+        """Mean loss a subword, and for every part the rows it depends on and their gradients."""
         p = self.parts
-        x, q, k, v, weights, hidden, logits = self._attend(windows)
-        asked, rows = targets.ravel(), np.arange(targets.size)
-        logits -= logits.max(axis=1, keepdims=True)
-        shares = np.exp(logits)
-        shares /= shares.sum(axis=1, keepdims=True)
-        valid = (asked >= 0).astype(np.float32) / max(1, (asked >= 0).sum())
-        classes = np.clip(asked, 0, CLASSES - 1)
-        loss = -float((np.log(shares[rows, classes] + 1e-30) * valid).sum())
-        shares[rows, classes] -= 1
-        shares *= valid[:, None]
-        d_hidden, more = shares @ p["out"].T, {}
-        if len(tail := self._tail(asked)):
-            rare, slope, more = self._tail_gradients(hidden.reshape(-1, WIDTH)[tail], asked[tail], valid.max())
-            loss += rare
-            d_hidden[tail] += slope
+        x, q, k, v, weights, hidden = self._attend(windows)
+        asked = targets.ravel()
+        at = np.flatnonzero(asked >= 0)
+        states = hidden.reshape(-1, WIDTH)[at]
+        begins, owners, forks, sides, rare, wrong = self._paths(states, asked[at])
+        loss = float(np.log(1 + wrong).sum()) / len(at)
+        slope = -sides * wrong / (1 + wrong) / np.float32(len(at))
+        first = max(0, len(p["odds"]) - BUSY)
+        busy = np.zeros((len(at), len(p["odds"]) - first), x.dtype)
+        often = np.flatnonzero(forks >= first)
+        busy[owners[often], forks[often] - first] = slope[often]
+        d_states = busy @ p["fork"][first:]
+        rows, found = np.arange(first, len(p["odds"])), np.concatenate([busy.T @ states, busy.sum(axis=0)[:, None]], axis=1)
+        if len(rare):
+            own, steep = owners[rare], slope[rare, None]
+            starts = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+            d_states[own[starts]] += np.add.reduceat(steep * p["fork"][forks[rare]], starts, axis=0)
+            seldom, more = _summed(forks[rare], np.concatenate([steep * states[own], steep], axis=1))
+            rows, found = np.r_[seldom, rows], np.concatenate([more, found])
+        d_hidden = np.zeros((len(asked), WIDTH), x.dtype)
+        d_hidden[at] = d_states
         d_hidden = d_hidden.reshape(hidden.shape)
         d_weights = d_hidden @ v.transpose(0, 2, 1)
-        d_scores = weights * (d_weights - (d_weights * weights).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
+        d_scores = weights * (d_weights - (d_weights * weights).sum(axis=2, keepdims=True))
         d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, weights.transpose(0, 2, 1) @ d_hidden
+        d_q *= np.float32(WIDTH**-0.5)
         d_x = d_k @ p["key"].T + d_v @ p["value"].T
         d_x[:, STEP:] += d_hidden + d_q @ p["query"].T
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        embed = np.zeros_like(p["embed"])
-        np.add.at(embed, windows.ravel(), flat(d_x))
+        flat, whole = lambda a: a.reshape(-1, a.shape[-1]), slice(None)
         return loss, {
-            "embed": embed,
-            "place": d_x.sum(axis=0),
-            "query": flat(x[:, STEP:]).T @ flat(d_q),
-            "key": flat(x).T @ flat(d_k),
-            "value": flat(x).T @ flat(d_v),
-            "out": flat(hidden).T @ shares,
-            "bias": shares.sum(axis=0),
-            **more,
+            "embed": _summed(windows.ravel() % len(p["embed"]), flat(d_x)),
+            "place": (whole, d_x.sum(axis=0)),
+            "query": (whole, flat(x[:, STEP:]).T @ flat(d_q)),
+            "key": (whole, flat(x).T @ flat(d_k)),
+            "value": (whole, flat(x).T @ flat(d_v)),
+            "fork": (rows, found[:, :-1]),
+            "odds": (rows, found[:, -1]),
         }
 
-    def train(self, windows: np.ndarray, targets: np.ndarray, steps: int = 600, batch: int = 128, rate: float = 0.01) -> None:
-        """Adam over random batches, always in the same order."""
-        rng = np.random.default_rng(11)
-        first = {name: np.zeros_like(part) for name, part in self.parts.items()}
-        second = {name: np.zeros_like(part) for name, part in self.parts.items()}
-        for step in range(1, steps + 1 if len(windows) else 1):
-            picked = rng.integers(0, len(windows), batch)
-            pace = rate * (1 - step / (steps + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for name, slope in self.gradients(windows[picked], targets[picked])[1].items():
-                first[name] += 0.1 * (slope - first[name])
-                second[name] += 0.01 * (slope * slope - second[name])
-                self.parts[name] -= (pace * first[name] / (np.sqrt(second[name]) + 1e-8)).astype(np.float32)
+    def train(self, windows: np.ndarray, targets: np.ndarray, rate: float = 0.2) -> None:
+        """Go once through the windows in their order. Each weight's steps shrink as its
+        gradients add up (Adagrad), also over several calls."""
+        for i in range(0, len(windows), TRAINED):
+            for name, (rows, slope) in self.gradients(windows[i : i + TRAINED], targets[i : i + TRAINED])[1].items():
+                self.squares[name][rows] += slope * slope
+                self.parts[name][rows] -= np.float32(rate) * slope / np.sqrt(self.squares[name][rows])
