@@ -15,6 +15,14 @@ def test_unlabelled_documents_pass_language_identification(spark):
     assert {tuple(row) for row in kept.collect()} == {rows[0], rows[3]}
 
 
+def test_unlabelled_documents_take_the_predicted_language(spark):
+    texts = {"en": "the cat and the dog went home", "fr": "le chat et le chien sont ici"}
+    rows = [(i, texts[lang], lang) for i, lang in enumerate(["en", "fr"] * 10)]
+    asked = [(50, "the dog and the cat", None), (51, "le chien et le chat", None), (52, "le chien et le chat", "en")]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows + asked, COLUMNS), "")
+    assert {row["doc_id"]: row["lang"] for row in kept.where("doc_id >= 50").collect()} == {50: "en", 51: "fr", 52: "en"}
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     texts = [" ".join(f"{name}{n}" for n in range(40)) for name in ("red", "blue", "green", "grey")]
     rows = [(7, texts[0], "a"), (3, texts[0], "b"), (None, texts[0], "c"), (5, texts[1], "a"), (5, texts[1], "a")]
