@@ -25,6 +25,8 @@ __all__ = [
     "month_start",
     "month_first_day",
     "to_day",
+    "packed",
+    "unpacked",
     "time_part",
     "weekday_name",
     "ratio",
@@ -54,6 +56,22 @@ def to_numeric(c: Column | str) -> Column:
     return _col(c).cast(MONEY)
 
 
+def packed(c: Column | str) -> Column:
+    """A text as bytes, for rows that move between tasks. Lower-case hex digits, as in trip and
+    taxi ids, take half their length. Equal texts give equal bytes and others don't, but bytes
+    sort differently. ``unpacked`` gives the text back."""
+    c = _col(c)
+    digits = F.unhex(c)
+    return F.when(F.lower(F.hex(digits)) == c, F.concat(F.lit(b"\x01"), digits)).otherwise(F.concat(F.lit(b"\x00"), c.cast("binary")))
+
+
+def unpacked(c: Column | str) -> Column:
+    """The text that ``packed`` made bytes of."""
+    c = _col(c)
+    rest = F.substring(c, 2, 2**31 - 1)
+    return F.when(F.substring(c, 1, 1) == F.lit(b"\x01"), F.lower(F.hex(rest))).otherwise(rest.cast("string"))
+
+
 def default_area(c: Column | str, default: int = 0) -> Column:
     """A missing community area becomes ``default`` (0 means outside the city)."""
     return F.coalesce(_col(c).cast(LongType()), F.lit(default).cast(LongType()))

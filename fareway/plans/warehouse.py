@@ -43,6 +43,7 @@ from fareway.sources.tables import (
     read_company_spellings,
     read_raw_trips,
     read_table_version,
+    rebalanced,
     register_table,
     replace_partitions,
     write_table,
@@ -132,9 +133,9 @@ def write_dimension(dim: DataFrame, path: str, name: str = "dim_community_areas"
 
 def write_fact(fact: DataFrame, path: str, name: str = "fact_trips") -> DataFrame:
     """Rebuild the fact table in full, partitioned by the first day of the pickup
-    month. ``rebalance`` lets adaptive execution split a heavy month over several
+    month. ``rebalanced`` lets adaptive execution split a heavy month over several
     tasks and files instead of sending it to one writer."""
-    out = with_fact_partition(fact.select(*FACT_COLUMNS)).hint("rebalance", FACT_PARTITION_COLUMN)
+    out = rebalanced(with_fact_partition(fact.select(*FACT_COLUMNS)), FACT_PARTITION_COLUMN)
     write_table(out, path, name, partition_by=[FACT_PARTITION_COLUMN])
     return fact.sparkSession.table(name)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from fareway.functions.expressions import packed, unpacked
+from fareway.sources.tables import rebalanced
 from fareway.operators.aggregates import bucket_totals, count_active_taxis, count_taxis_and_trips, count_trips, mean_of_counts
 from fareway.operators.filters import filter_companies, filter_years, project_rename
 from fareway.operators.joins import join_group_total, join_periods
@@ -63,3 +65,20 @@ def test_filters(spark):
     assert filter_years(df, 2022).count() == 3
     assert filter_companies(df, ["x"]).count() == 3
     assert project_rename(df, {"c": "company_name"}).columns == ["c"]
+
+
+def test_texts_are_packed_without_loss(spark):
+    texts = ["", "0", "00", "ab", "AB", "aB", "abc", "é", "ab\n", "\x01", "\x00ab", "zz", "ab" * 64, None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed("t").alias("p"))
+    rows = df.select("t", "p", unpacked("p").alias("back")).collect()
+    assert [r.back for r in rows] == [r.t for r in rows] == texts
+    assert len({bytes(r.p) for r in rows if r.p is not None}) == len(texts) - 1
+    assert len(rows[-2].p) == 65
+
+
+def test_ids_move_as_bytes_before_a_write(spark):
+    df = spark.createDataFrame([("ab12", "T1", 1), (None, "cd", 2)], "trip_id string, taxi_id string, month int")
+    moved = rebalanced(df, "month")
+    assert sorted(moved.collect(), key=lambda r: r.month) == df.collect() and moved.columns == df.columns
+    plan = moved._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex(trip_id" in plan[plan.index("RebalancePartitions"):]
