@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fareway.session import configure, run_folder
-from fareway.sources.tables import checked_broadcast, long_keys
+from fareway.sources.tables import checked_broadcast, long_keys, rebalanced
 
 # Markers of a missing value in non-text columns of the extracts.
 NULL_MARKERS = ("", "NA")
@@ -68,7 +68,7 @@ def write_partitioned(df: DataFrame, root: str, keys: tuple[str, ...] = ("year",
     only the partitions present in ``df``; ``rebalance`` spreads heavy partitions."""
     configure(df.sparkSession)
     (
-        df.hint("rebalance", *keys)
+        rebalanced(df, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
