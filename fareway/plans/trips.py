@@ -12,21 +12,41 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareway.functions.expressions import ratio, to_day
+from fareway.functions.expressions import packed, ratio, to_day, unpacked
 from fareway.sources.schemas import FACT_COLUMNS
+from fareway.sources.tables import checked_broadcast
 
 LONGEST_BREAK = dt.timedelta(hours=4)
 LONGEST_WAIT = dt.timedelta(hours=4)
+#: Repeated trip ids that are sent to all tasks at most, as one number each.
+MOST_REPEATED = 3_000_000
 
 
 def _micros(span: dt.timedelta) -> int:
     return span // dt.timedelta(microseconds=1)
 
 
+def _repeated(fact: DataFrame) -> DataFrame:
+    """``key``, the hashes of all trip ids that more than one row has. Few other ids share one."""
+    return fact.groupBy(F.xxhash64("trip_id").alias("key")).agg(F.count("*").alias("n")).where("n > 1").select("key")
+
+
 def latest_versions(fact: DataFrame) -> DataFrame:
     """One row per trip id, the version delivered last. Versions of one delivery are compared
     column by column in the order of the fact's columns; the greater value wins, and null is the
-    lowest. The order is total, so neither copies nor the order of rows change the result."""
+    lowest. The order is total, so neither copies nor the order of rows change the result.
+
+    Most trips have one version. Only rows whose trip id repeats are brought together, unless
+    there are too many such ids to tell all tasks."""
+    repeated = _repeated(fact)
+    if repeated.count() > MOST_REPEATED:
+        return _latest(fact)
+    keyed = fact.select(*FACT_COLUMNS, F.xxhash64("trip_id").alias("key"))
+    single, several = (keyed.join(F.broadcast(repeated), "key", how).select(*FACT_COLUMNS) for how in ("left_anti", "left_semi"))
+    return single.union(_latest(several))
+
+
+def _latest(fact: DataFrame) -> DataFrame:
     version = F.struct("pickup_year", "pickup_month", F.struct(*FACT_COLUMNS).alias("trip"))
     return fact.groupBy("trip_id").agg(F.max(version).alias("latest")).select("latest.trip.*")
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from fareway.plans import jobs, reports_sql
+from fareway.plans import jobs, reports_sql, trips
 from fareway.plans.models import dim_areas, fact_trips, stage_trips
 from fareway.plans.trips import latest_versions, next_pickup_moves, taxi_shifts
 from tests.compare import assert_same
@@ -106,3 +106,17 @@ def test_moves_match_a_plain_version(spark, many_trips):
 def test_empty_fact(spark):
     fact = fact_of(spark, [trip()]).where("false")
     assert latest_versions(fact).count() == taxi_shifts(fact).count() == next_pickup_moves(fact).count() == 0
+
+
+def test_many_repeated_ids_give_the_same_results(spark, many_trips, monkeypatch):
+    fact = fact_of(spark, many_trips)
+    few = [sorted(map(str, f(fact).collect())) for f in (latest_versions, taxi_shifts)]
+    monkeypatch.setattr(trips, "MOST_REPEATED", 0)
+    assert few == [sorted(map(str, f(fact).collect())) for f in (latest_versions, taxi_shifts)]
+
+
+def test_only_repeated_trips_are_brought_together(spark):
+    rows = [trip(trip_id=f"t{n}") for n in range(50)] + [trip(trip_id="t7", fare=9.0)]
+    plan = latest_versions(fact_of(spark, rows))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+    assert latest_versions(fact_of(spark, rows)).count() == 50
