@@ -67,20 +67,29 @@ def taxi_shifts(fact: DataFrame, longest_break: dt.timedelta = LONGEST_BREAK) ->
     starts is an instant at its pickup.
     """
     start = F.unix_micros("pickup_datetime")
-    trips = fact.select("taxi_id", "trip_id", to_day("pickup_datetime").alias("day"), start.alias("start"), F.greatest(start, F.unix_micros("dropoff_datetime")).alias("end"))
+    # A trip id that no other row has counts where it stands; only the others need comparing.
+    repeated = checked_broadcast(_repeated(fact), MOST_REPEATED).withColumn("repeats", F.lit(True))
+    trips = fact.where("taxi_id is not null").withColumn("key", F.xxhash64("trip_id")).join(repeated, "key", "left").select(
+        packed("taxi_id").alias("taxi_id"),
+        F.when(F.col("repeats"), packed("trip_id")).alias("trip_id"),
+        (F.col("repeats").isNull() & F.col("trip_id").isNotNull()).cast("long").alias("single"),
+        to_day("pickup_datetime").alias("day"),
+        start.alias("start"),
+        F.greatest(start, F.unix_micros("dropoff_datetime")).alias("end"),
+    )
     # Trips of one day without idle time between them form a stretch; stretches form shifts.
-    stretched = _chained(trips, ["taxi_id", "day"], 0).select("taxi_id", F.col("chain").alias("stretch"), "trip_id", "end")
-    stretches = stretched.groupBy("taxi_id", "stretch").agg(F.max("end").alias("end")).withColumnRenamed("stretch", "start")
+    stretched = _chained(trips, ["taxi_id", "day"], 0).select("taxi_id", "day", F.col("chain").alias("stretch"), "trip_id", "single", "end")
+    stretches = stretched.groupBy("taxi_id", "day", F.col("stretch").alias("start")).agg(F.max("end").alias("end"), F.sum("single").alias("single"))
     added = F.greatest(F.lit(0), F.col("end") - F.greatest("start", "reached"))
-    placed = _chained(stretches, ["taxi_id"], _micros(longest_break)).select("taxi_id", "start", "end", F.col("chain").alias("shift"), added.alias("occupied"))
-    times = placed.groupBy("taxi_id", "shift").agg(F.max("end").alias("end"), F.sum("occupied").alias("occupied"))
-    members = stretched.select("taxi_id", F.col("stretch").alias("start"), "trip_id").join(placed.select("taxi_id", "start", "shift"), ["taxi_id", "start"])
-    counted = members.groupBy("taxi_id", "shift").agg(F.count_distinct("trip_id").alias("trips"))
-    return times.join(counted, ["taxi_id", "shift"]).select(
-        "taxi_id",
+    placed = _chained(stretches, ["taxi_id"], _micros(longest_break)).select("taxi_id", "start", "end", F.col("chain").alias("shift"), added.alias("occupied"), "single")
+    times = placed.groupBy("taxi_id", "shift").agg(F.max("end").alias("end"), F.sum("occupied").alias("occupied"), F.sum("single").alias("single"))
+    members = stretched.where("trip_id is not null").select("taxi_id", F.col("stretch").alias("start"), "trip_id").join(placed.select("taxi_id", "start", "shift"), ["taxi_id", "start"])
+    counted = members.groupBy("taxi_id", "shift").agg(F.count_distinct("trip_id").alias("others"))
+    return times.join(counted, ["taxi_id", "shift"], "left").select(
+        unpacked("taxi_id").alias("taxi_id"),
         F.timestamp_micros("shift").alias("shift_start"),
         F.timestamp_micros("end").alias("shift_end"),
-        "trips",
+        (F.col("single") + F.coalesce("others", F.lit(0))).alias("trips"),
         F.expr("occupied div 1000000").alias("occupied_seconds"),
     )
 
