@@ -103,6 +103,7 @@ def next_pickup_moves(trips: DataFrame, longest_wait: dt.timedelta = LONGEST_WAI
     order = ["pickup_datetime", "dropoff_datetime", "trip_id"]
     following = F.struct(F.col("pickup_datetime").alias("at"), F.col("pickup_community_area_name").alias("to_area"))
     rows = trips.select("taxi_id", to_day("pickup_datetime").alias("day"), *order, "pickup_community_area_name", F.col("dropoff_community_area_name").alias("from_area"))
+    rows = rows.withColumns({name: packed(name) for name in ("taxi_id", "trip_id")}).repartition("taxi_id", "day").withColumn("trip_id", unpacked("trip_id"))  # ids sort as texts
     in_day = Window.partitionBy("taxi_id", "day").orderBy(*order)
     rows = rows.withColumn("next", F.lead(following).over(in_day)).withColumn("first", F.row_number().over(in_day) == 1)
     # The last trip of a day is followed by the first trip of the taxi's next day with trips.
