@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareway.functions.expressions import size_bucket
+from fareway.functions.expressions import packed, size_bucket
 
 
 def count_trips(df: DataFrame, keys: Sequence[str | Column], alias: str = "trips", id_col: str = "trip_id") -> DataFrame:
@@ -23,7 +23,7 @@ def count_trips(df: DataFrame, keys: Sequence[str | Column], alias: str = "trips
 
 def count_active_taxis(df: DataFrame, keys: Sequence[str | Column], alias: str = "taxis", taxi_col: str = "taxi_id") -> DataFrame:
     """Exact number of distinct taxis per group."""
-    return df.groupBy(*keys).agg(F.count_distinct(taxi_col).alias(alias))
+    return df.groupBy(*keys).agg(F.count_distinct(packed(taxi_col)).alias(alias))
 
 
 def count_taxis_and_trips(

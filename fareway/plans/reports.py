@@ -18,6 +18,7 @@ from fareway.functions.expressions import (
     keep_or_others,
     month_first_day,
     month_start,
+    packed,
     percent_change,
     ratio,
     time_part,
@@ -92,14 +93,14 @@ def active_taxis_per_day(fact: DataFrame, since: int = 2019, rows: int = 30) ->
     daily = (
         filter_years(fact, since)
         .groupBy(to_day("pickup_datetime").alias("date"))
-        .agg(F.count_distinct("taxi_id").alias("taxis"))
+        .agg(F.count_distinct(packed("taxi_id")).alias("taxis"))
     )
     return rolling_mean(daily, "taxis", "date", rows, alias=f"rolling_avg_taxis_{rows}")
 
 
 def trips_per_taxi_per_day(fact: DataFrame, since: int = 2019, rows: int = 30) -> DataFrame:
     """Unweighted mean of trips per active taxi per day, with a trailing mean."""
-    kept = filter_years(fact, since).select(to_day("pickup_datetime").alias("date"), "taxi_id", "trip_id")
+    kept = filter_years(fact, since).select(to_day("pickup_datetime").alias("date"), packed("taxi_id").alias("taxi_id"), "trip_id")
     daily = mean_of_counts(kept, ["date"], ["taxi_id"], alias="avg_trips")
     return rolling_mean(daily, "avg_trips", "date", rows, alias=f"rolling_avg_trips_{rows}")
 

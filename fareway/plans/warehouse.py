@@ -169,7 +169,7 @@ def add_delivery(rows: DataFrame, year: int, month: int, path: str, name: str =
     if not touched:
         return stored
     kept = stored.where(F.col(FACT_PARTITION_COLUMN).isin(touched) & ~own)
-    written = write_table(kept.unionByName(incoming).hint("rebalance", FACT_PARTITION_COLUMN), f"{path}/months", partition_by=[FACT_PARTITION_COLUMN])
+    written = write_table(rebalanced(kept.unionByName(incoming), FACT_PARTITION_COLUMN), f"{path}/months", partition_by=[FACT_PARTITION_COLUMN])
     return replace_partitions(spark, name, FACT_PARTITION_COLUMN, written, {str(day) for day in touched})
 
 
