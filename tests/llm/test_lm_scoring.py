@@ -112,17 +112,22 @@ def test_empty_tables(spark):
     assert lm_scoring.score(docs, docs.limit(0), path).first()["n_known"] == 0
 
 
+def vocabulary_of(docs):
+    counts = lm_scoring.count_words(docs)
+    return lm_scoring.Vocabulary(counts, *counts.selectExpr("sum(n)", "count(*)").first())
+
+
 def test_windows_come_from_all_positions_and_grow_with_the_corpus(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    start = lm_scoring.Subwords(path).of([b"start"])[0][0]
     sizes = []
     for n in (20, 80):
         docs = spark.createDataFrame([(i, "start " * 3_000 + f"end{i} " * 3_000) for i in range(n)], "doc_id long, text string")
-        windows, asked = lm_scoring._unpacked([bytes(row["window"]) for row in lm_scoring.sample_windows(docs, path, 0.1).collect()])
+        vocabulary = vocabulary_of(docs)
+        start = vocabulary.find([b"start"])[0][0]
+        windows, asked = vocabulary.windows([row["text"] for row in docs.collect()])
         sizes.append(len(asked))
-        assert 0 < (asked == start).all(axis=1).sum() < len(asked)
+        assert (asked >= 0).sum() == n * 6_001 and (asked == start).sum() == n * 3_000
         assert ((windows == attention_lm.START).sum(axis=1) <= 1).all()
-    assert sizes[1] > 2 * sizes[0]
+    assert sizes[1] == 4 * sizes[0]
 
 
 def test_parts_go_on_from_the_first_fit_and_file_layout_changes_nothing(spark, monkeypatch):
@@ -138,13 +143,30 @@ def test_parts_go_on_from_the_first_fit_and_file_layout_changes_nothing(spark, m
     ]
     assert all(math.isclose(scores[0][i], scores[1][i], rel_tol=1e-4) for i in range(60))
 
-    counts = lm_scoring.count_subwords(lm_scoring.count_words(docs), path) + 0.1
-    windows = lm_scoring.sample_windows(docs, path, 1.0)
-    sample = lm_scoring._unpacked([bytes(row["window"]) for row in windows.collect()])
+    vocabulary = vocabulary_of(docs)
+    sample = vocabulary.windows([text for _, text in rows])
     found = []
     for first in (0, 300, len(sample[0])):  # no fit, the first alone, all parts
-        model = attention_lm.AttentionModel(counts / counts.sum())
+        model = attention_lm.AttentionModel(vocabulary.totals / vocabulary.totals.sum())
         if first:
-            lm_scoring.fit(model, windows if first > 300 else windows.orderBy("place").limit(first))
+            own = docs if first > 300 else docs.where("doc_id < 10")
+            fitted = lm_scoring.fit(model, own, vocabulary)
+            assert fitted == len(vocabulary.windows([row["text"] for row in own.collect()])[0])
         found.append(model.log_probabilities(*sample).sum())
     assert found[0] < found[1] < found[2]
+
+
+def test_every_window_of_a_large_corpus_fits_the_weights_once(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "FIRST_WINDOWS", 1_000)
+    monkeypatch.setattr(lm_scoring, "PART_WINDOWS", 20_000)
+    docs = spark.range(600).selectExpr("id AS doc_id", "repeat(concat('a b w', id, ' '), 500) AS text")
+    vocabulary = vocabulary_of(docs)
+    model = attention_lm.AttentionModel(vocabulary.totals / vocabulary.totals.sum())
+    assert lm_scoring.fit(model, docs, vocabulary) == 600 * math.ceil(1_501 / attention_lm.STEP)
+
+
+def test_new_words_are_spelled(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.createDataFrame([(1, "one two one"), (2, "one house"), (3, "one xqzjvkwpfgh")], "doc_id long, text string")
+    found = {row["doc_id"]: row for row in lm_scoring.score(docs, docs.where("doc_id = 1"), path).collect()}
+    assert found[2]["base_score"] == found[3]["base_score"] and found[3]["score"] < found[2]["score"] < 0
