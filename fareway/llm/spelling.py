@@ -6,7 +6,7 @@ up to ``LONGEST`` characters, so that common syllables don't make long lists of
 changes only the grams that cover its place. If it can affect ``k`` of a word's grams, some other
 one remains among the ``k + 1`` rarest, so the word needs to be listed under those only. Within a
 list, words that lack more of each other's grams than an edit can affect are left out, and the
-rest is compared character by character.
+rest is compared by the letters at both ends, and at last character by character.
 """
 
 from __future__ import annotations
@@ -128,10 +128,23 @@ def one_edit_apart(a: str, b: str) -> bool:
     return len(b) - len(a) <= 1 and a != b and a[at + (len(a) == len(b)) :] == b[at + 1 :]
 
 
+def _ends(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first eight letters of each word and, from its end, the last eight, a byte a letter."""
+    sides = words, [word[::-1] for word in words]
+    return tuple(np.array(side, "U8").view(np.uint32).astype(np.uint8).view(np.uint64) for side in sides)
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many letters two ends share before they first differ."""
+    apart = a ^ b
+    return np.bitwise_count((apart & -apart) - np.uint64(1)) >> 3
+
+
 def _pairs(columns: list[np.ndarray]) -> Iterator[tuple[str, int, str, int]]:
     """Near words in a run of rows sorted by list. Rows one apart are compared first, then those
     two apart, and so on while any two belong to the same list."""
     keys, sides, sizes, bits, most, words, counts = columns
+    begins, ends = _ends(words)
     left, step = np.arange(len(keys)), 0
     while len(left):
         step += 1
@@ -141,6 +154,10 @@ def _pairs(columns: list[np.ndarray]) -> Iterator[tuple[str, int, str, int]]:
         near = (np.abs(sizes[left] - sizes[right]) <= 1) & ((sides[left] != sides[right]) | (sides[left] == 0))
         i, j = left[near], right[near]
         alike = (np.bitwise_count(bits[i] & ~bits[j]) <= most[i]) & (np.bitwise_count(bits[j] & ~bits[i]) <= most[j])
+        i, j = i[alike], j[alike]
+        # What lies before and behind an edit is the same in both words.
+        shared = np.minimum(sizes[i], sizes[j]) - (sizes[i] == sizes[j])
+        alike = _alike(begins[i], begins[j]) + _alike(ends[i], ends[j]) >= np.minimum(shared, 8)
         for a, b in zip(i[alike].tolist(), j[alike].tolist()):
             if one_edit_apart(words[a], words[b]):
                 yield words[a], counts[a], words[b], counts[b]

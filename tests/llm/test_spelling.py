@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from fareway.llm import spelling
@@ -81,3 +83,13 @@ def test_every_edit_leaves_one_of_the_chosen_grams(spark):
                 for other in (word[:at] + word[at + 1 :], word[:at] + "q" + word[at:], word[:at] + "q" + word[at + 1 :], word + "q"):
                     if len(other) >= 6:
                         assert {x[:2] for x in lists} & {x[:2] for x in spelling.lists_of(other, frequent, 1)[2]}
+
+
+def test_only_words_with_alike_ends_are_compared_by_character(monkeypatch):
+    words = sorted(made_up_words(3))
+    compared, plain = [], spelling.one_edit_apart
+    monkeypatch.setattr(spelling, "one_edit_apart", lambda a, b: compared.append((a, b)) or plain(a, b))
+    sizes, zeros, held = np.array([len(word) for word in words]), np.zeros(len(words), np.int64), np.array(words, object)
+    found = {(a, b) for a, _, b, _ in spelling._pairs([zeros, zeros, sizes, zeros.view(np.uint64), zeros, held, zeros])}
+    assert found == {(a, b) for a, b in combinations(words, 2) if distance_one(a, b)}
+    assert len(compared) < 2 * len(found)
