@@ -16,12 +16,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     """Drop documents that have no language because they hold no letters. All others stay,
     also when no document is labelled and so no language is known. Documents without a
     ``lang`` take the predicted one."""
-    whole = docs.withColumn("doc_id", F.struct(*docs.columns))  # each row is judged by itself, whatever its id
-    found = language_id.identify(whole, language_id.train(docs)).where("has_letters")
-    predicted = F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))
-    return found.select("doc_id.*", predicted.alias(" predicted")).select(
-        *(F.coalesce("lang", "` predicted`").alias("lang") if name == "lang" else F.col(f"`{name}`") for name in docs.columns)
-    )
+    model = spark.sparkContext.broadcast(language_id.train(docs))
+    found = docs.select(F.struct(*docs.columns).alias("row"), language_id.predicted(F.col("text"), model).alias("found"))
+    lang = F.coalesce("row.lang", F.nullif("found.lang_pred", F.lit(language_id.UNDETERMINED))).alias("lang")
+    return found.where("found.has_letters").select(*(lang if name == "lang" else F.col(f"row.`{name}`") for name in docs.columns))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
