@@ -170,3 +170,8 @@ def test_new_words_are_spelled(spark):
     docs = spark.createDataFrame([(1, "one two one"), (2, "one house"), (3, "one xqzjvkwpfgh")], "doc_id long, text string")
     found = {row["doc_id"]: row for row in lm_scoring.score(docs, docs.where("doc_id = 1"), path).collect()}
     assert found[2]["base_score"] == found[3]["base_score"] and found[3]["score"] < found[2]["score"] < 0
+
+
+def test_a_prediction_weighs_few_ways():
+    model = attention_lm.AttentionModel(np.full(lm_scoring.CELLS, 1 / lm_scoring.CELLS))
+    assert sum(part.shape[-2] for part in model.parts.values() if part.shape[-1] == attention_lm.WIDTH + 1) <= 100
