@@ -195,3 +195,14 @@ def test_rows_that_share_an_id_keep_their_own_lines(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = sorted(map(tuple, line_dedup.drop_duplicate_lines(docs).collect()), key=str)
     assert found == sorted([(1, "first line\nshared line"), (1, "other line"), (1, "other line"), (2, "new"), (None, "shared line"), (3, None)], key=str)
+
+
+def test_lines_are_cut_by_column_functions(spark):
+    many = "\n".join(map(str, range(100_000)))
+    rows = [(1, "a\nb\n\nb\n", [1, 3]), (2, "a\nb", [0, 1]), (3, "a\r\n b ", []), (4, "a\nb", None), (5, None, None), (6, many, list(range(1, 100_000)))]
+    table = spark.createDataFrame(rows, "id int, text string, numbers array<int>")
+    cut = table.select("id", line_dedup.without_lines(table.text, table.numbers).alias("text"))
+    assert dict(cut.collect()) == {1: "a\n\n", 2: "", 3: "a\r\n b ", 4: "a\nb", 5: None, 6: "0"}
+    docs = spark.createDataFrame([(1, "one line\nshared line"), (2, "shared line\nother")], "doc_id long, text string")
+    plan = line_dedup.drop_duplicate_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan
